@@ -116,20 +116,30 @@ def unit_commission(sums: DataFrame | None = None) -> Column:
     return F.try_divide(commission, sold)
 
 
-def product_netting(sums: DataFrame, owners: DataFrame) -> DataFrame:
-    """Netted measures per product text whose integer value is a product post."""
+SUM_COLUMNS = ("sale_rows", "refund_rows", "qty_sum", "total_sum", "commission_sum", "qty_refunded", "total_refunded")
+
+
+def product_netting(sums: DataFrame, owners: DataFrame, keep_sums: bool = False) -> DataFrame:
+    """Netted measures per product text whose integer value is a product post.
+
+    ``owners`` is (product_id bigint, vendor_id).  With ``keep_sums`` the raw
+    sums stay as extra columns (the commission split needs the sale side).
+    """
     m = netted(sums)
     owners = owners.withColumnRenamed("product_id", "product_key")
     joined = sums.join(owners, F.col("product_id").try_cast("bigint") == F.col("product_key"))
+    extra = list(SUM_COLUMNS) if keep_sums else []
     return joined.select(
         "product_id",
         "vendor_id",
         *[m[name].cast(NUMBER).alias(name) for name in m],
+        *extra,
     )
 
 
-def commission_split(netting: DataFrame) -> DataFrame:
+def commission_split(sums: DataFrame, owners: DataFrame) -> DataFrame:
     """Unit commission and the split of the net total into vendor and store payout."""
+    netting = product_netting(sums, owners, keep_sums=True)
     u = unit_commission()
     vendor = u * to_double("resulting_quantity")
     return netting.select(

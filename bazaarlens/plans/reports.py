@@ -90,8 +90,25 @@ def product_rows(
     ``product_report_dim``).
     """
     vendor = _vendor_id(vendor)
+    products = product_report_dim(shop, vendor).select("product_id") if vendor else None
+    lines = distinct_lines(shop, parents, products=products)
+    return product_rows_from_lines(shop, lines, vendor, by)
+
+
+def product_rows_from_lines(
+    shop: Shop,
+    lines: DataFrame,
+    vendor: int | str | None = None,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Unrounded product measures from distinct lines.
+
+    ``lines`` has kind, product_id, qty, total, commission (texts), parent_post
+    and the ``by`` columns, one row per distinct line; it may come straight
+    from the shop tables or from the persisted line table.
+    """
+    vendor = _vendor_id(vendor)
     dim = product_report_dim(shop, vendor)
-    lines = distinct_lines(shop, parents, products=dim.select("product_id") if vendor else None)
     sums = product_line_sums(lines, by)
     dim = dim.withColumnRenamed("product_id", "product_key")
     joined = sums.join(dim, F.col("product_id").try_cast("bigint") == F.col("product_key"))
@@ -127,6 +144,17 @@ def _round_product_rows(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return rows.select(*cols)
 
 
+# Product payouts are doubles; they are summed as exact decimals (10 places, far
+# below a cent and above double noise) so a vendor's total does not depend on how
+# its products are spread over partitions, then rounded half-even exactly.
+PAYOUT_SUM = "decimal(38,10)"
+
+
+def round2_exact(c) -> "F.Column":
+    """Round an exact decimal to cents, halves to even, as a double."""
+    return F.bround(F.col(c) if isinstance(c, str) else c, 2).cast("double")
+
+
 def _vendor_rollup(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum unrounded product rows per vendor, then round money to cents."""
     agg = rows.groupBy(*by, "vendor_id").agg(
@@ -137,15 +165,15 @@ def _vendor_rollup(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.sum("total_sold").alias("total_sold"),
         F.sum("total_refunded").alias("total_refunded"),
         F.sum("resulting_total").alias("resulting_total_sold"),
-        F.sum("vendor_payout").alias("vendor_payout"),
-        F.sum("store_payout").alias("store_payout"),
+        F.sum(F.col("vendor_payout").cast(PAYOUT_SUM)).alias("vendor_payout"),
+        F.sum(F.col("store_payout").cast(PAYOUT_SUM)).alias("store_payout"),
     )
     return agg.select(
         *by,
         "vendor_id",
         "vendor_name",
         *[to_double(c).alias(c) for c in ("items_sold", "items_refunded", "resulting_items_sold")],
-        *[round2(c).alias(c) for c in ("total_sold", "total_refunded", "resulting_total_sold", "vendor_payout", "store_payout")],
+        *[round2_exact(c).alias(c) for c in ("total_sold", "total_refunded", "resulting_total_sold", "vendor_payout", "store_payout")],
     )
 
 

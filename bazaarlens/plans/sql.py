@@ -100,15 +100,20 @@ def _basic_report(rows: str) -> str:
     )
 
 
+# Round an exact decimal to cents, halves to even, as a double.
+ROUND2_EXACT = "CAST(round_even({x}, 2) AS DOUBLE)"
+
+
 def _vendor_report(rows: str, month: str = "") -> str:
-    r = ROUND2.format
+    e = ROUND2_EXACT.format
     return (
         f"SELECT {month}vendor_id, MIN(vendor_name) AS vendor_name, CAST(SUM(quantity_sold) AS DOUBLE) AS items_sold, "
         "CAST(SUM(quantity_refunded) AS DOUBLE) AS items_refunded, "
         "CAST(SUM(resulting_quantity) AS DOUBLE) AS resulting_items_sold, "
-        f"{r(x='SUM(total_sold)')} AS total_sold, {r(x='SUM(total_refunded)')} AS total_refunded, "
-        f"{r(x='SUM(resulting_total)')} AS resulting_total_sold, {r(x='SUM(vendor_payout)')} AS vendor_payout, "
-        f"{r(x='SUM(store_payout)')} AS store_payout FROM ({rows}) p GROUP BY {month}vendor_id"
+        f"{e(x='SUM(total_sold)')} AS total_sold, {e(x='SUM(total_refunded)')} AS total_refunded, "
+        f"{e(x='SUM(resulting_total)')} AS resulting_total_sold, "
+        f"{e(x='SUM(CAST(vendor_payout AS DECIMAL(38,10)))')} AS vendor_payout, "
+        f"{e(x='SUM(CAST(store_payout AS DECIMAL(38,10)))')} AS store_payout FROM ({rows}) p GROUP BY {month}vendor_id"
     )
 
 
