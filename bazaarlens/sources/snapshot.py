@@ -23,11 +23,14 @@ def _with_source_types(df: DataFrame, table: str) -> DataFrame:
 
 
 def snapshot_shop_tables(shop: Shop, lake_dir: str) -> DataFrame:
-    """Write each table to ``lake_dir/<table>`` (replacing an earlier copy); return (table_name, rows)."""
+    """Write each table to ``lake_dir/<table>.parquet`` (replacing an earlier copy); return (table_name, rows).
+
+    The copy has the layout ``read_shop_parquet`` reads, so every job can run on it.
+    """
     spark = shop.posts.sparkSession
     results = []
     for table in TABLES:
-        path = f"{lake_dir.rstrip('/')}/{table}"
+        path = f"{lake_dir.rstrip('/')}/{table}.parquet"
         seen = Observation(f"snapshot_{table}")
         source = _with_source_types(shop.table(table), table)
         source.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
