@@ -82,9 +82,8 @@ def orphan_order_items(shop: Shop) -> DataFrame:
     orphans = shop.order_items.join(posts, "order_id", "left_anti").select(
         "order_item_id", "order_id", "order_item_type"
     )
-    counts = shop.order_itemmeta.join(orphans.select("order_item_id"), "order_item_id", "left_semi").groupBy(
-        "order_item_id"
-    ).agg(F.count(F.lit(1)).alias("meta_rows"))
+    # Counting before the join lets partial aggregation absorb repeated rows map-side.
+    counts = shop.order_itemmeta.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("meta_rows"))
     return orphans.join(counts, "order_item_id", "left").select(
         "order_item_id", "order_id", "order_item_type", F.coalesce("meta_rows", F.lit(0)).alias("meta_rows")
     )
@@ -92,25 +91,23 @@ def orphan_order_items(shop: Shop) -> DataFrame:
 
 def report_excluded_sales(shop: Shop, period: Period) -> DataFrame:
     """Sale lines of the period the product report drops: product gone, or owner not a vendor."""
-    lines = sale_lines_distinct(shop, period)
+    # Lines are summed per product first (a best-selling product collapses
+    # map-side), then the per-product rows meet the product and vendor tables.
+    per_product = sale_lines_distinct(shop, period).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(num("total")).cast("decimal(38,6)").alias("total")
+    )
     products = shop.posts.where(F.col("post_type") == PRODUCT).select(
         F.col("ID").alias("product_key"), F.col("post_author").alias("owner")
     )
     vendors = vendor_dim(shop).select(F.col("vendor_id").alias("owner")).distinct().withColumn("is_vendor", F.lit(True))
-    tagged = (
-        lines.join(products, F.col("product_id").try_cast("bigint") == F.col("product_key"), "left")
-        .join(vendors, "owner", "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("product_key").isNull(), F.lit("no_product")).when(
-                F.col("is_vendor").isNull(), F.lit("not_vendor")
-            ),
-        )
+    reason = F.when(F.col("product_key").isNull(), F.lit("no_product")).when(
+        F.col("is_vendor").isNull(), F.lit("not_vendor")
     )
     return (
-        tagged.where(F.col("reason").isNotNull())
-        .groupBy("product_id", "reason")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(num("total")).cast("decimal(38,6)").alias("total"))
+        per_product.join(products, F.col("product_id").try_cast("bigint") == F.col("product_key"), "left")
+        .join(vendors, "owner", "left")
+        .select("product_id", reason.alias("reason"), "lines", "total")
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -118,7 +115,7 @@ def report_excluded_orders(shop: Shop, period: Period) -> DataFrame:
     """Completed orders of the period missing from the order report: no payment method title."""
     orders = completed_orders(shop, period)
     meta = shop.postmeta.select("post_id", "meta_key")
-    titled = meta.where(F.col("meta_key") == PAYMENT_TITLE).select("post_id")
+    titled = meta.where(F.col("meta_key") == PAYMENT_TITLE).select("post_id").distinct()
     totals = meta.where(F.col("meta_key") == ORDER_TOTAL).select("post_id").distinct().withColumn(
         "has_order_total", F.lit(True)
     )
