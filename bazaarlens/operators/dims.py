@@ -41,11 +41,25 @@ def vendor_dim(shop: Shop, vendor: int | None = None) -> DataFrame:
     caps = _capabilities(shop).where(mentions_vendor(F.col("meta_value"))).select("user_id")
     users = shop.users.select(F.col("ID").alias("vendor_id"), F.col("display_name").alias("vendor_name"))
     dim = users.join(caps, users.vendor_id == caps.user_id).select("vendor_id", "vendor_name")
-    if vendor:
-        dim = dim.where(F.col("vendor_id") == F.lit(int(vendor)))
+    chosen = vendor_id_param(vendor)
+    if chosen is not None:
+        dim = dim.where(F.col("vendor_id") == F.lit(chosen))
     return dim
 
 
+def vendor_id_param(vendor: int | str | None) -> int | None:
+    """The vendor filter's value: None, 0 or blank mean every vendor."""
+    if vendor is None:
+        return None
+    text = str(vendor).strip()
+    if not text or text == "0":
+        return None
+    try:
+        return int(text)
+    except ValueError as exc:
+        raise ValueError(f"vendor {vendor!r} is not a user id") from exc
+
+
 def vendor_filter_choices(shop: Shop) -> DataFrame:
     """Users holding exactly the vendor role, each once: (vendor_id, display_name)."""
     caps = _capabilities(shop).where(holds_vendor_role(F.col("meta_value"))).select(F.col("user_id").alias("ID"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.dates import Period, parse_day, parse_month
 from bazaarlens.functions.numbers import NUMBER, round2, to_double
-from bazaarlens.operators.dims import product_report_dim
+from bazaarlens.operators.dims import product_report_dim, vendor_id_param
 from bazaarlens.operators.eav import Link, attribute_bags, expand_counts, explode_chain
 from bazaarlens.operators.lines import (
     completed_orders,
@@ -56,16 +56,7 @@ PRODUCT_QUANTITIES = ("quantity_sold", "quantity_refunded", "resulting_quantity"
 
 
 def _vendor_id(vendor: int | str | None) -> int | None:
-    """0, blank or None mean every vendor."""
-    if vendor is None:
-        return None
-    text = str(vendor).strip()
-    if not text or text == "0":
-        return None
-    try:
-        return int(text)
-    except ValueError as exc:
-        raise ValueError(f"vendor {vendor!r} is not a user id") from exc
+    return vendor_id_param(vendor)
 
 
 def name_order(*cols: str) -> list:

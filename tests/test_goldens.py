@@ -40,6 +40,7 @@ POSTS = [
     (105, 9, IN, "shop_order", "wc-completed", 0),
     (106, 9, IN, "shop_order", "wc-completed", 0),
     (107, 9, IN, "shop_order", "wc-completed", 0),
+    (108, 9, IN, "shop_order", "wc-completed", 0),
     # vendor sub-orders (own status never checked)
     (200, 1, None, "shop_order_vendor", "wc-processing", 100),
     (201, 1, None, "shop_order_vendor", "wc-completed", 101),
@@ -99,7 +100,8 @@ POSTMETA = [
     (106, "_payment_method_title", "Cash"), (106, "_billing_first_name", "Cy"),
     (106, "_billing_last_name", "Ho"), (106, "_order_total", "12.5"),
     (107, "_payment_method_title", "Card"), (107, "_billing_first_name", "Di"),
-    (107, "_order_total", "95"),
+    (107, "_billing_last_name", "Ma"), (107, "_order_total", "95"),
+    (108, "_payment_method_title", "Card"), (108, "_billing_first_name", "Ed"), (108, "_order_total", "10"),
 ]
 
 
@@ -156,7 +158,7 @@ def test_vendor_filter(shop):
 def test_order_report_rules(shop):
     rows = {r.post_id: r.asDict() for r in reports.report_by_order(shop, PERIOD).collect()}
     # order 101 has no payment title; 102-104 are outside or not completed
-    assert sorted(rows) == [100, 105, 106, 107]
+    assert sorted(rows) == [100, 105, 106, 107, 108]
     assert rows[100] == dict(
         post_id=100, customer_name="Ann Lee", payment_method="Card", order_total=48.0, product_total=40.0,
         fee=8.0, refund_total=20.4, net_sale=27.6,
@@ -165,8 +167,10 @@ def test_order_report_rules(shop):
     assert rows[105]["product_total"] is None and rows[105]["net_sale"] is None and rows[105]["fee"] is None
     # product total 0: ratio undefined, fee is the order total
     assert (rows[106]["fee"], rows[106]["refund_total"], rows[106]["net_sale"]) == (12.5, None, None)
-    # missing last name: NULL customer; order total below product total: negative fee
-    assert rows[107]["customer_name"] is None and rows[107]["fee"] == -5.0
+    # order total below product total: negative fee
+    assert rows[107]["customer_name"] == "Di Ma" and rows[107]["fee"] == -5.0
+    # missing last name: NULL customer, and the order total after it in the chain is NULL too
+    assert rows[108]["customer_name"] is None and rows[108]["order_total"] is None
 
 
 def test_order_report_counts_identical_lines_twice(spark):
