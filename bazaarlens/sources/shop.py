@@ -63,9 +63,13 @@ class Shop:
 
 
 def read_shop_parquet(spark: SparkSession, folder: str, prefix: str = "wp_") -> Shop:
-    """Read ``<folder>/<table>.parquet`` for the six tables (lazy; pruned per query)."""
+    """Read ``<folder>/<table>.parquet`` for the six tables (lazy; pruned per query).
+
+    The tables are read with their declared schemas, so no file footer is
+    opened to infer them and a table missing a column fails at once.
+    """
     folder = folder.rstrip("/")
-    frames = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in TABLES}
+    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in TABLES}
     return Shop(prefix=prefix, **frames)
 
 
