@@ -67,6 +67,28 @@ def attribute_bags(
     )
 
 
+# Most entity ids broadcast to prune an attribute scan (8-byte ids: a few tens
+# of MB per executor at this bound).
+PRUNE_BROADCAST_LIMIT = 2_000_000
+
+
+def prune_to_entities(meta: DataFrame, entity: str, wanted: DataFrame, limit: int | None = None) -> DataFrame:
+    """Attribute rows of the ``wanted`` entities only, when few enough to broadcast.
+
+    The wanted ids are counted first; only a count within ``limit`` is
+    broadcast, which filters the attribute scan before anything is gathered or
+    shuffled (a one-month report then touches one month of attributes).  Above
+    the limit the rows are returned as they are, and the caller's later join
+    with ``wanted`` does the filtering after the gathering, where repeated rows
+    have already collapsed.
+    """
+    limit = PRUNE_BROADCAST_LIMIT if limit is None else limit
+    ids = wanted.select(entity)
+    if limit <= 0 or ids.count() > limit:
+        return meta
+    return meta.join(F.broadcast(ids), entity, "left_semi")
+
+
 def values_of(attrs: Column, key: str) -> Column:
     """The elements of an attribute array that carry ``key``."""
     return F.filter(attrs, lambda x: x["meta_key"] == F.lit(key))

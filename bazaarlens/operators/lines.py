@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.dates import Period
 from bazaarlens.functions.numbers import num
-from bazaarlens.operators.eav import Link, attribute_bags, attribute_sets, expand_counts, explode_chain
+from bazaarlens.operators.eav import (
+    Link,
+    attribute_bags,
+    attribute_sets,
+    expand_counts,
+    explode_chain,
+    prune_to_entities,
+)
 from bazaarlens.sources.shop import COMPLETED, ORDER, REFUND, VENDOR_ORDER, Shop
 
 # Item attribute keys the reports read.
@@ -101,21 +108,27 @@ def vendor_lines(
     kinds: Iterable[str] = (SALE, REFUND_LINE),
     parents: DataFrame | None = None,
     weighted: bool = False,
+    prune_limit: int | None = None,
 ) -> DataFrame:
     """Sale lines (product, qty, total, commission) and refund lines (product, qty, total).
 
     Columns: order_item_id, post_id, kind, parent_post, [extra parent columns],
     product_id, qty, total, commission (NULL for refunds) and, if ``weighted``,
-    ``weight`` = how many times the row is stored.
+    ``weight`` = how many times the row is stored.  With ``parents`` the
+    attribute scan is pruned to the items of those parents when they are few
+    enough to broadcast (``prune_to_entities``).
     """
     kinds = list(kinds)
     post_types = [t for t, k in KIND_OF_POST_TYPE.items() if k in kinds]
     gather = attribute_bags if weighted else attribute_sets
-    attrs = gather(shop.order_itemmeta, "order_item_id", LINE_KEYS)
     kind = F.lit(None).cast("string")
     for post_type, label in KIND_OF_POST_TYPE.items():
         kind = F.when(F.col("post_type") == post_type, F.lit(label)).otherwise(kind)
     ctx = line_context(shop, post_types, parents).withColumn("kind", kind).drop("post_type")
+    meta = shop.order_itemmeta
+    if parents is not None:
+        meta = prune_to_entities(meta, "order_item_id", ctx, prune_limit)
+    attrs = gather(meta, "order_item_id", LINE_KEYS)
     return explode_chain(attrs.join(ctx, "order_item_id"), _vendor_line_links(), weighted=weighted)
 
 
@@ -187,7 +200,7 @@ def refund_lines_by_order(shop: Shop) -> DataFrame:
     return expand_counts(rows).select("order_item_id", "parent_post", "product_id", "total")
 
 
-def item_product_totals(shop: Shop) -> DataFrame:
+def item_product_totals(shop: Shop, meta: DataFrame | None = None) -> DataFrame:
     """Per item: how many product rows it has and the exact sum of its line totals.
 
     Summing the rows of "each product row times each line total row" equals
@@ -196,8 +209,9 @@ def item_product_totals(shop: Shop) -> DataFrame:
     Items without a product row are dropped (they give no line).
     """
     key = F.col("meta_key")
+    meta = shop.order_itemmeta if meta is None else meta
     return (
-        shop.order_itemmeta.where(key.isin(list(ORDER_LINE_KEYS)))
+        meta.where(key.isin(list(ORDER_LINE_KEYS)))
         .groupBy("order_item_id")
         .agg(
             F.count(F.when(key == PRODUCT_ID, F.lit(1))).alias("n_products"),
@@ -207,21 +221,30 @@ def item_product_totals(shop: Shop) -> DataFrame:
     )
 
 
-def order_product_totals(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+def _item_totals_for(shop: Shop, ctx: DataFrame, restricted: bool, prune_limit: int | None) -> DataFrame:
+    meta = prune_to_entities(shop.order_itemmeta, "order_item_id", ctx, prune_limit) if restricted else None
+    return item_product_totals(shop, meta).join(ctx, "order_item_id")
+
+
+def order_product_totals(
+    shop: Shop, orders: DataFrame | None = None, prune_limit: int | None = None
+) -> DataFrame:
     """Per customer order: the exact sum of its product line totals (repeats count)."""
     ctx = line_context(shop, (ORDER,))
     if orders is not None:
         ctx = ctx.join(orders.select("post_id"), "post_id", "left_semi")
-    rows = item_product_totals(shop).join(ctx, "order_item_id")
+    rows = _item_totals_for(shop, ctx, orders is not None, prune_limit)
     return rows.groupBy("post_id").agg(
         F.sum(F.col("n_products") * F.col("total_sum")).cast("decimal(38,6)").alias("product_total")
     )
 
 
-def order_refund_totals(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+def order_refund_totals(
+    shop: Shop, orders: DataFrame | None = None, prune_limit: int | None = None
+) -> DataFrame:
     """Per refunded order: the exact sum of its refund line totals over all its refunds."""
     ctx = line_context(shop, (REFUND,), None if orders is None else orders.select("post_id"))
-    rows = item_product_totals(shop).join(ctx, "order_item_id")
+    rows = _item_totals_for(shop, ctx, orders is not None, prune_limit)
     return rows.groupBy("parent_post").agg(
         F.sum(F.col("n_products") * F.col("total_sum")).cast("decimal(38,6)").alias("refund_total")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.dates import Period, parse_day, parse_month
 from bazaarlens.functions.numbers import NUMBER, round2, to_double
 from bazaarlens.operators.dims import product_report_dim, vendor_id_param
-from bazaarlens.operators.eav import Link, attribute_bags, expand_counts, explode_chain
+from bazaarlens.operators.eav import Link, attribute_bags, expand_counts, explode_chain, prune_to_entities
 from bazaarlens.operators.lines import (
     completed_orders,
     distinct_lines,
@@ -242,7 +242,8 @@ def order_attributes(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
     payment_method, first_name, last_name, order_total (text), customer_name,
     weight.
     """
-    bags = attribute_bags(shop.postmeta, "post_id", ORDER_ATTRIBUTE_KEYS, within=orders)
+    meta = shop.postmeta if orders is None else prune_to_entities(shop.postmeta, "post_id", orders)
+    bags = attribute_bags(meta, "post_id", ORDER_ATTRIBUTE_KEYS, within=orders)
     links = [
         Link("payment_method", PAYMENT_TITLE),
         Link("first_name", FIRST_NAME),

@@ -87,3 +87,15 @@ def test_snapshot_copies_every_row(spark, small_shop, tmp_path):
         assert rows_of_spark(copy.table(table)) == rows_of_spark(small_shop.table(table))
     again = dict(snapshot_shop_tables(small_shop, str(tmp_path)).collect())
     assert again == result
+
+
+def test_pruned_and_unpruned_attribute_scans_agree(small_shop, monkeypatch):
+    from bazaarlens.operators import eav
+
+    pruned = {build.__name__: rows_of_spark(build(small_shop, PERIOD))
+              for build in (reports.report_by_product, reports.report_by_order)}
+    plan = reports.report_by_product(small_shop, PERIOD)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    monkeypatch.setattr(eav, "PRUNE_BROADCAST_LIMIT", 0)
+    for build in (reports.report_by_product, reports.report_by_order):
+        assert rows_of_spark(build(small_shop, PERIOD)) == pruned[build.__name__]
