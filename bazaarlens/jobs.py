@@ -402,6 +402,15 @@ def report_by_product_from_line_facts(
     return facts.report_by_product_from_facts(shop, table, _period(start, end))
 
 
+def report_by_vendor_monthly_from_line_facts(
+    spark: SparkSession, source: str, table_dir: str | None = None, first_month=FIRST_MONTH, last_month=LAST_MONTH
+) -> DataFrame:
+    """Monthly vendor statements read from the persisted line table (built first if no folder is given)."""
+    shop = read_shop_parquet(spark, source)
+    table = facts.read_line_facts(spark, table_dir) if table_dir else line_facts_build(spark, source)
+    return facts.report_by_vendor_monthly_from_facts(shop, table, first_month, last_month)
+
+
 # --- streaming -----------------------------------------------------------------------------
 
 

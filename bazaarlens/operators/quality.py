@@ -46,9 +46,11 @@ def eav_duplicate_keys(shop: Shop) -> DataFrame:
     """(table, entity, key) stored more than once, with row and distinct-value counts."""
 
     def dupes(df: DataFrame, table: str, entity: str) -> DataFrame:
+        # Count each stored value first (copies collapse map-side), then per key.
+        per_value = df.groupBy(entity, "meta_key", "meta_value").agg(F.count(F.lit(1)).alias("copies"))
         return (
-            df.groupBy(entity, "meta_key")
-            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("meta_value").alias("distinct_values"))
+            per_value.groupBy(entity, "meta_key")
+            .agg(F.sum("copies").alias("rows"), F.count("meta_value").alias("distinct_values"))
             .where(F.col("rows") > 1)
             .select(F.lit(table).alias("table_name"), F.col(entity).alias("entity_id"), "meta_key", "rows",
                     "distinct_values")
