@@ -98,10 +98,22 @@ def product_rows_from_lines(
     and the ``by`` columns, one row per distinct line; it may come straight
     from the shop tables or from the persisted line table.
     """
+    return product_rows_from_sums(shop, product_line_sums(lines, by), vendor, by)
+
+
+def product_rows_from_sums(
+    shop: Shop,
+    sums: DataFrame,
+    vendor: int | str | None = None,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Unrounded product measures from per-product line sums (``product_line_sums``).
+
+    The sums are additive: sums of disjoint sets of lines (for example one set
+    per order month) can be added up before they come here.
+    """
     vendor = _vendor_id(vendor)
-    dim = product_report_dim(shop, vendor)
-    sums = product_line_sums(lines, by)
-    dim = dim.withColumnRenamed("product_id", "product_key")
+    dim = product_report_dim(shop, vendor).withColumnRenamed("product_id", "product_key")
     joined = sums.join(dim, F.col("product_id").try_cast("bigint") == F.col("product_key"))
     m = netted(joined)
     k = F.col("multiplier").cast("decimal(20,0)")

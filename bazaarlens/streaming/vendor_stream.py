@@ -1,40 +1,88 @@
 """The all-time vendor report kept current while item attribute rows arrive as a stream.
 
 Item attribute rows arrive as files.  Structured Streaming tracks which files
-each micro-batch took in its checkpoint; every batch lands its rows in a table
-partitioned by batch id (a replayed batch overwrites its own partition, so no
-row is counted twice) and then republishes the vendor report computed from
-everything landed so far.  A restart resumes from the checkpoint.  The result
-does not depend on how rows are cut into batches, because the report is always
-computed from the full landed set.
+each micro-batch took in its checkpoint, so a restart resumes where the saved
+progress ends.  Every batch
+
+1. lands its rows in a table partitioned by batch id (a replayed batch
+   overwrites its own partition, so no row is counted twice),
+2. finds the order months its rows touch (the month of each line's parent
+   order; undated parents form their own group),
+3. rebuilds the distinct lines of those months only, from all rows landed so
+   far, and replaces those months' per-product sums, and
+4. adds the per-month sums up (they are additive: every distinct line belongs
+   to exactly one parent order, hence one month) and republishes the vendor
+   report.
+
+Work per batch therefore grows with the months a batch touches, not with the
+whole history, and the result never depends on how rows are cut into batches
+or in which order they arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bazaarlens.functions.dates import Period
-from bazaarlens.operators.lines import LINE_KEYS
-from bazaarlens.plans.reports import report_by_vendor
-from bazaarlens.sources.shop import SCHEMAS, Shop
+from bazaarlens.operators.lines import LINE_KEYS, completed_orders, distinct_lines, line_context
+from bazaarlens.operators.measures import SUM_COLUMNS, product_line_sums
+from bazaarlens.plans.reports import _vendor_rollup, name_order, product_rows_from_sums
+from bazaarlens.sources.shop import REFUND, SCHEMAS, VENDOR_ORDER, Shop
+
+MONTH = "order_month"
+MONTH_SUMS_SCHEMA = (
+    "product_id string, sale_rows bigint, refund_rows bigint, qty_sum decimal(38,6), total_sum decimal(38,6), "
+    "commission_sum decimal(38,6), qty_refunded decimal(38,6), total_refunded decimal(38,6), order_month date"
+)
 
 
 class VendorReportStream:
-    """Folders of one running stream: landed rows, published result, progress."""
+    """Folders of one running stream: landed rows, per-month sums, published result, progress."""
 
     def __init__(self, state_dir: str):
         base = state_dir.rstrip("/")
         self.landed = f"{base}/landed"
+        self.month_sums = f"{base}/month_sums"
         self.result = f"{base}/result"
         self.checkpoint = f"{base}/checkpoint"
 
 
-def _publish(shop: Shop, folders: VendorReportStream) -> None:
-    spark = shop.posts.sparkSession
-    landed = spark.read.parquet(folders.landed).drop("batch_id")
-    report = report_by_vendor(shop.with_tables(order_itemmeta=landed), Period())
-    report.write.mode("overwrite").parquet(folders.result)
+def counted_parent_months(shop: Shop) -> DataFrame:
+    """(post_id, order_month) of every completed order; NULL month for undated orders."""
+    return completed_orders(shop, Period()).select(
+        "post_id", F.to_date(F.date_trunc("month", "post_date")).alias(MONTH)
+    )
+
+
+def _in_months(col: str, months: list) -> F.Column:
+    dated = [m for m in months if m is not None]
+    cond = F.col(col).isin(dated) if dated else F.lit(False)
+    if None in months:
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def touched_months(shop: Shop, batch: DataFrame) -> list:
+    """Order months whose lines the batch's rows can change (few: bounded by the history's months)."""
+    items = batch.select("order_item_id").distinct()
+    ctx = line_context(shop, (VENDOR_ORDER, REFUND), counted_parent_months(shop))
+    return [r[0] for r in ctx.join(items, "order_item_id", "left_semi").select(MONTH).distinct().collect()]
+
+
+def month_product_sums(shop: Shop, landed: DataFrame, months: list) -> DataFrame:
+    """Per-product line sums of the given order months, from all landed rows."""
+    parents = counted_parent_months(shop).where(_in_months(MONTH, months))
+    lines = distinct_lines(shop.with_tables(order_itemmeta=landed), parents)
+    return product_line_sums(lines, (MONTH,))
+
+
+def vendor_report_from_month_sums(shop: Shop, month_sums: DataFrame) -> DataFrame:
+    """The all-time vendor report from per-month product sums."""
+    totals = month_sums.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    rows = _vendor_rollup(product_rows_from_sums(shop, totals))
+    return rows.orderBy(*name_order("vendor_name"), "vendor_id")
 
 
 def vendor_sales_stream(
@@ -61,7 +109,7 @@ def vendor_sales_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(meta_dir).where(F.col("meta_key").isin(list(LINE_KEYS)))
 
-    def land_and_publish(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -69,10 +117,22 @@ def vendor_sales_stream(
             .partitionBy("batch_id")
             .parquet(folders.landed)
         )
-        _publish(shop, folders)
+        landed = spark.read.schema(SCHEMAS["order_itemmeta"] + ", batch_id bigint").parquet(folders.landed)
+        months = touched_months(shop, landed.where(F.col("batch_id") == batch_id))
+        sums = month_product_sums(shop, landed.drop("batch_id"), months)
+        (
+            sums.select(*StructType.fromDDL(MONTH_SUMS_SCHEMA).fieldNames())
+            .repartition(MONTH)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH)
+            .parquet(folders.month_sums)
+        )
+        month_sums = spark.read.schema(MONTH_SUMS_SCHEMA).parquet(folders.month_sums)
+        vendor_report_from_month_sums(shop, month_sums).write.mode("overwrite").parquet(folders.result)
 
     query = (
-        rows.writeStream.foreachBatch(land_and_publish)
+        rows.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", folders.checkpoint)
         .trigger(availableNow=True)
         .start()

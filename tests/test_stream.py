@@ -53,3 +53,12 @@ def test_stream_one_batch_equals_many(spark, small_shop, tmp_path):
     one = vendor_sales_stream(small_shop, incoming, str(tmp_path / "one"))
     many = vendor_sales_stream(small_shop, incoming, str(tmp_path / "many"), max_files_per_trigger=1)
     assert rows_of_spark(one) == rows_of_spark(many)
+
+
+def test_stream_without_line_rows_publishes_an_empty_report(spark, small_shop, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    shipping_only = small_shop.order_itemmeta.where(F.col("meta_key") == "method_id")
+    shipping_only.coalesce(1).write.parquet(incoming)
+    result = vendor_sales_stream(small_shop, incoming, str(tmp_path / "state"))
+    assert result.count() == 0
+    assert result.columns[:2] == ["vendor_id", "vendor_name"]
