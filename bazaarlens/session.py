@@ -47,15 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, taken from ``spark.checkpoint.dir``.
 
     Jobs that need scratch space or a lineage cut use this folder, never a
-    machine-local temporary directory.
+    machine-local temporary directory.  When no checkpoint folder is set, a
+    folder under the session's warehouse (``spark.sql.warehouse.dir``, shared
+    storage on a cluster) is used.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        base = f"{warehouse.rstrip('/')}/_work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

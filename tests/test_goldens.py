@@ -198,3 +198,22 @@ def test_repeated_attribute_rows_repeat_the_order(spark):
         users=[], usermeta=[],
     )
     assert reports.report_by_order(shop, PERIOD).count() == 2
+
+
+def test_bursts_of_copied_rows(spark):
+    copies = 5000
+    shop = make_shop(
+        spark,
+        posts=[(1, 9, IN, "shop_order", "wc-completed", 0), (2, 1, None, "shop_order_vendor", "wc-completed", 1),
+               (11, 1, None, "product", "publish", 0, "Kettle")],
+        items=[(10, 1), (20, 2)],
+        itemmeta=line(10, 11, "2", "20") + line(20, 11, "2", "20", "16") + [(20, "_qty", "2")] * copies,
+        postmeta=[(1, "_payment_method_title", "Card")] * copies
+        + [(1, "_billing_first_name", "Ed"), (1, "_billing_last_name", "Wu"), (1, "_order_total", "20")],
+        users=[(1, "Alpha")], usermeta=[(1, "wp_capabilities", 'a:1:{s:6:"vendor";b:1;}')],
+    )
+    product = reports.report_by_product(shop, PERIOD).collect()
+    assert [(r.quantity_sold, r.total_sold, r.vendor_payout) for r in product] == [(2.0, 20.0, 16.0)]
+    orders = reports.report_by_order(shop, PERIOD)
+    assert orders.count() == copies
+    assert orders.distinct().collect()[0].net_sale == 20.0
