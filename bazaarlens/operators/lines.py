@@ -149,15 +149,18 @@ def distinct_lines(
     parents: DataFrame,
     kinds: Iterable[str] = (SALE, REFUND_LINE),
     products: DataFrame | None = None,
+    prune_limit: int | None = None,
 ) -> DataFrame:
     """Distinct lines of counted parent orders, compared as text.
 
     Two identical lines of one order count once.  ``parents`` holds the
     counted orders' ``post_id`` (plus e.g. ``month``, which then joins the
     distinct key).  ``products`` (optional, one column ``product_id`` bigint)
-    drops lines of other products before the shuffle.
+    drops lines of other products before the shuffle.  ``prune_limit`` 0
+    skips the attribute-scan pruning (for whole-history runs, where it cannot
+    pay off).
     """
-    lines = vendor_lines(shop, kinds, parents)
+    lines = vendor_lines(shop, kinds, parents, prune_limit=prune_limit)
     if products is not None:
         keep = products.select(F.col("product_id").alias("__pid"))
         lines = lines.join(keep, F.col("product_id").try_cast("bigint") == F.col("__pid"), "left_semi")

@@ -72,17 +72,19 @@ def product_rows(
     parents: DataFrame,
     vendor: int | str | None = None,
     by: tuple[str, ...] = (),
+    whole_history: bool = False,
 ) -> DataFrame:
     """Unrounded product measures for lines of the given counted parent orders.
 
     ``parents`` holds ``post_id`` (plus the ``by`` columns, e.g. ``month``).
     Quantities and totals are exact decimals; payouts are doubles.
     Every measure is multiplied by the product's row multiplier (see
-    ``product_report_dim``).
+    ``product_report_dim``).  ``whole_history`` says the parents are every
+    completed order, so the attribute scan is not pruned.
     """
     vendor = _vendor_id(vendor)
     products = product_report_dim(shop, vendor).select("product_id") if vendor else None
-    lines = distinct_lines(shop, parents, products=products)
+    lines = distinct_lines(shop, parents, products=products, prune_limit=0 if whole_history else None)
     return product_rows_from_lines(shop, lines, vendor, by)
 
 
@@ -186,13 +188,13 @@ def _parents(shop: Shop, period: Period) -> DataFrame:
 
 def report_by_product(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """Per-product sales, refunds, net totals and payout split, sorted by vendor and product name."""
-    rows = _round_product_rows(product_rows(shop, _parents(shop, period), vendor))
+    rows = _round_product_rows(product_rows(shop, _parents(shop, period), vendor, whole_history=period.unbounded))
     return rows.orderBy(*name_order("vendor_name", "product_name"), "product_id")
 
 
 def report_basic_by_product(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """Net quantity sold per product with name, SKU and vendor name."""
-    rows = product_rows(shop, _parents(shop, period), vendor)
+    rows = product_rows(shop, _parents(shop, period), vendor, whole_history=period.unbounded)
     return rows.orderBy(*name_order("vendor_name", "product_name"), "product_id").select(
         "product_name", "product_sku", "vendor_name", to_double("resulting_quantity").alias("quantity_sold")
     )
@@ -200,7 +202,7 @@ def report_basic_by_product(shop: Shop, period: Period = Period(), vendor: int |
 
 def report_by_vendor(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """Per-vendor totals of the product report, sorted by vendor name."""
-    rows = _vendor_rollup(product_rows(shop, _parents(shop, period), vendor))
+    rows = _vendor_rollup(product_rows(shop, _parents(shop, period), vendor, whole_history=period.unbounded))
     return rows.orderBy(*name_order("vendor_name"), "vendor_id")
 
 
@@ -246,7 +248,7 @@ ORDER_TOTAL = "_order_total"
 ORDER_ATTRIBUTE_KEYS = (PAYMENT_TITLE, FIRST_NAME, LAST_NAME, ORDER_TOTAL)
 
 
-def order_attributes(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+def order_attributes(shop: Shop, orders: DataFrame | None = None, prune_limit: int | None = None) -> DataFrame:
     """Order attributes made wide, with the number of times each row is stored.
 
     The payment title drives (posts without one give no row), then the first
@@ -254,7 +256,7 @@ def order_attributes(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
     payment_method, first_name, last_name, order_total (text), customer_name,
     weight.
     """
-    meta = shop.postmeta if orders is None else prune_to_entities(shop.postmeta, "post_id", orders)
+    meta = shop.postmeta if orders is None else prune_to_entities(shop.postmeta, "post_id", orders, prune_limit)
     bags = attribute_bags(meta, "post_id", ORDER_ATTRIBUTE_KEYS, within=orders)
     links = [
         Link("payment_method", PAYMENT_TITLE),
@@ -278,9 +280,10 @@ def order_attributes_wide(shop: Shop) -> DataFrame:
 def order_rows(shop: Shop, period: Period = Period()) -> DataFrame:
     """Unrounded order measures, one weighted row per order and attribute row."""
     orders = completed_orders(shop, period).select("post_id")
-    attrs = order_attributes(shop, orders).withColumnRenamed("order_total", "order_total_text")
-    products = order_product_totals(shop, orders)
-    refunds = order_refund_totals(shop, orders).select(
+    limit = 0 if period.unbounded else None
+    attrs = order_attributes(shop, orders, limit).withColumnRenamed("order_total", "order_total_text")
+    products = order_product_totals(shop, orders, limit)
+    refunds = order_refund_totals(shop, orders, limit).select(
         F.col("parent_post").alias("post_id"), F.col("refund_total").alias("refund_sum")
     )
     rows = attrs.join(products, "post_id", "left").join(refunds, "post_id", "left")
