@@ -94,7 +94,7 @@ def order_item_scan(shop: Shop) -> DataFrame:
     )
 
 
-def _vendor_line_links() -> list[Link]:
+def vendor_line_links() -> list[Link]:
     return [
         Link("product_id", PRODUCT_ID),
         Link("qty", QTY),
@@ -129,7 +129,7 @@ def vendor_lines(
     if parents is not None:
         meta = prune_to_entities(meta, "order_item_id", ctx, prune_limit)
     attrs = gather(meta, "order_item_id", LINE_KEYS)
-    return explode_chain(attrs.join(ctx, "order_item_id"), _vendor_line_links(), weighted=weighted)
+    return explode_chain(attrs.join(ctx, "order_item_id"), vendor_line_links(), weighted=weighted)
 
 
 def sale_lines_wide(shop: Shop) -> DataFrame:
