@@ -55,10 +55,6 @@ PRODUCT_MONEY = ("total_sold", "total_refunded", "resulting_total", "vendor_payo
 PRODUCT_QUANTITIES = ("quantity_sold", "quantity_refunded", "resulting_quantity")
 
 
-def _vendor_id(vendor: int | str | None) -> int | None:
-    return vendor_id_param(vendor)
-
-
 def name_order(*cols: str) -> list:
     """Sort keys comparing names case- and accent-insensitively, like the shop's database."""
     return [F.collate(F.col(c), "UNICODE_CI_AI") for c in cols]
@@ -82,7 +78,7 @@ def product_rows(
     ``product_report_dim``).  ``whole_history`` says the parents are every
     completed order, so the attribute scan is not pruned.
     """
-    vendor = _vendor_id(vendor)
+    vendor = vendor_id_param(vendor)
     products = product_report_dim(shop, vendor).select("product_id") if vendor else None
     lines = distinct_lines(shop, parents, products=products, prune_limit=0 if whole_history else None)
     return product_rows_from_lines(shop, lines, vendor, by)
@@ -114,7 +110,7 @@ def product_rows_from_sums(
     The sums are additive: sums of disjoint sets of lines (for example one set
     per order month) can be added up before they come here.
     """
-    vendor = _vendor_id(vendor)
+    vendor = vendor_id_param(vendor)
     dim = product_report_dim(shop, vendor).withColumnRenamed("product_id", "product_key")
     joined = sums.join(dim, F.col("product_id").try_cast("bigint") == F.col("product_key"))
     m = netted(joined)
@@ -142,7 +138,7 @@ def product_rows_from_sums(
     )
 
 
-def _round_product_rows(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def round_product_rows(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     cols = [F.col(c) for c in by] + [F.col(c) for c in PRODUCT_REPORT_COLUMNS[:5]]
     cols += [to_double(c).alias(c) for c in PRODUCT_QUANTITIES]
     cols += [round2(c).alias(c) for c in PRODUCT_MONEY]
@@ -160,7 +156,7 @@ def round2_exact(c) -> "F.Column":
     return F.bround(F.col(c) if isinstance(c, str) else c, 2).cast("double")
 
 
-def _vendor_rollup(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def vendor_rollup(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum unrounded product rows per vendor, then round money to cents."""
     agg = rows.groupBy(*by, "vendor_id").agg(
         F.min("vendor_name").alias("vendor_name"),
@@ -182,19 +178,25 @@ def _vendor_rollup(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _parents(shop: Shop, period: Period) -> DataFrame:
+def period_parents(shop: Shop, period: Period) -> DataFrame:
+    """The counted parent orders of a period: (post_id)."""
     return completed_orders(shop, period).select("post_id")
 
 
+def product_report_rows(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
+    """The product report's rows, rounded, in no particular order."""
+    parents = periodperiod_parents(shop, period)
+    return round_product_rows(product_rows(shop, parents, vendor, whole_history=period.unbounded))
+
+
 def report_by_product(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """Per-product sales, refunds, net totals and payout split, sorted by vendor and product name."""
-    rows = _round_product_rows(product_rows(shop, _parents(shop, period), vendor, whole_history=period.unbounded))
-    return rows.orderBy(*name_order("vendor_name", "product_name"), "product_id")
+    return product_report_rows(shop, period, vendor).orderBy(*name_order("vendor_name", "product_name"), "product_id")
 
 
 def report_basic_by_product(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """Net quantity sold per product with name, SKU and vendor name."""
-    rows = product_rows(shop, _parents(shop, period), vendor, whole_history=period.unbounded)
+    rows = product_rows(shop, period_parents(shop, period), vendor, whole_history=period.unbounded)
     return rows.orderBy(*name_order("vendor_name", "product_name"), "product_id").select(
         "product_name", "product_sku", "vendor_name", to_double("resulting_quantity").alias("quantity_sold")
     )
@@ -202,11 +204,11 @@ def report_basic_by_product(shop: Shop, period: Period = Period(), vendor: int |
 
 def report_by_vendor(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """Per-vendor totals of the product report, sorted by vendor name."""
-    rows = _vendor_rollup(product_rows(shop, _parents(shop, period), vendor, whole_history=period.unbounded))
+    rows = vendor_rollup(product_rows(shop, period_parents(shop, period), vendor, whole_history=period.unbounded))
     return rows.orderBy(*name_order("vendor_name"), "vendor_id")
 
 
-def _month_range(first_month: str | dt.date, last_month: str | dt.date) -> tuple[dt.date, dt.date]:
+def month_range(first_month: str | dt.date, last_month: str | dt.date) -> tuple[dt.date, dt.date]:
     first = parse_month(first_month, "first_month")
     last = parse_month(last_month, "last_month")
     if last < first:
@@ -216,7 +218,7 @@ def _month_range(first_month: str | dt.date, last_month: str | dt.date) -> tuple
 
 def monthly_parents(shop: Shop, first_month: str | dt.date, last_month: str | dt.date) -> DataFrame:
     """(post_id, month) for every counted order and report month it falls in."""
-    first, last = _month_range(first_month, last_month)
+    first, last = month_range(first_month, last_month)
     last_day = last.replace(day=calendar.monthrange(last.year, last.month)[1])
     orders = completed_orders(shop, Period(first, last_day))
     months = order_months(orders)
@@ -228,7 +230,7 @@ def report_by_product_monthly(
 ) -> DataFrame:
     """The product report of every calendar month in one run, with a ``month`` column."""
     rows = product_rows(shop, monthly_parents(shop, first_month, last_month), by=("month",))
-    return _round_product_rows(rows, ("month",))
+    return round_product_rows(rows, ("month",))
 
 
 def report_by_vendor_monthly(
@@ -236,7 +238,7 @@ def report_by_vendor_monthly(
 ) -> DataFrame:
     """Monthly vendor statements: the vendor report of every calendar month in one run."""
     rows = product_rows(shop, monthly_parents(shop, first_month, last_month), by=("month",))
-    return _vendor_rollup(rows, ("month",))
+    return vendor_rollup(rows, ("month",))
 
 
 # --- order report -------------------------------------------------------------
@@ -335,7 +337,7 @@ def report(
     first = parse_day(start, "start") or today.replace(day=1)
     last = parse_day(end, "end") or today
     period = Period(first, last)
-    vendor_id = _vendor_id(vendor)
+    vendor_id = vendor_id_param(vendor)
     if method == "by_product":
         return report_by_product(shop, period, vendor_id)
     if method == "basic_by_product":

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from bazaarlens.functions.dates import Period
 from bazaarlens.operators.lines import LINE_KEYS, completed_orders, distinct_lines, line_context
 from bazaarlens.operators.measures import SUM_COLUMNS, product_line_sums
-from bazaarlens.plans.reports import _vendor_rollup, name_order, product_rows_from_sums
+from bazaarlens.plans.reports import vendor_rollup, name_order, product_rows_from_sums
 from bazaarlens.sources.shop import REFUND, SCHEMAS, VENDOR_ORDER, Shop
 
 MONTH = "order_month"
@@ -81,7 +81,7 @@ def month_product_sums(shop: Shop, landed: DataFrame, months: list) -> DataFrame
 def vendor_report_from_month_sums(shop: Shop, month_sums: DataFrame) -> DataFrame:
     """The all-time vendor report from per-month product sums."""
     totals = month_sums.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    rows = _vendor_rollup(product_rows_from_sums(shop, totals))
+    rows = vendor_rollup(product_rows_from_sums(shop, totals))
     return rows.orderBy(*name_order("vendor_name"), "vendor_id")
 
 

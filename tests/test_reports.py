@@ -41,7 +41,7 @@ def test_vendor_filter_equals_filtering_the_full_report(small_shop):
 
 
 def test_payout_split_and_rollup(small_shop):
-    rows = reports.product_rows(small_shop, reports._parents(small_shop, PERIOD)).collect()
+    rows = reports.product_rows(small_shop, reports.period_parents(small_shop, PERIOD)).collect()
     for r in rows:
         if r.vendor_payout is not None:
             assert r.vendor_payout + r.store_payout == pytest.approx(float(r.resulting_total), abs=1e-6)
