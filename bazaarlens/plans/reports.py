@@ -185,7 +185,7 @@ def period_parents(shop: Shop, period: Period) -> DataFrame:
 
 def product_report_rows(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
     """The product report's rows, rounded, in no particular order."""
-    parents = periodperiod_parents(shop, period)
+    parents = period_parents(shop, period)
     return round_product_rows(product_rows(shop, parents, vendor, whole_history=period.unbounded))
 
 
