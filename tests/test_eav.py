@@ -75,3 +75,11 @@ def test_large_copy_counts_expand_exactly(spark):
     df = spark.createDataFrame([("x", 10000), ("y", 3), ("z", 0)], "k string, weight bigint")
     got = dict(expand_counts(df, chunk=64).groupBy("k").count().collect())
     assert got == {"x": 10000, "y": 3}
+
+
+def test_large_copy_counts_are_spread_over_tasks(spark):
+    df = spark.createDataFrame([("hot", 200000)], "k string, weight bigint")
+    expanded = expand_counts(df, chunk=1000)
+    per_task = [n for n in expanded.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    assert sum(per_task) == 200000
+    assert len(per_task) > 1 and max(per_task) < 200000
