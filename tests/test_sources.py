@@ -49,3 +49,14 @@ def test_quality_report_writes_rows_for_review(small_shop, tmp_path):
         assert os.path.isdir(tmp_path / name)
     assert summary["orphan_order_items"] == quality.orphan_order_items(small_shop).count()
     assert summary["late_refunds"] == quality.late_refunds(small_shop).count()
+
+
+def test_command_line_lists_jobs_and_checks_parameters():
+    from bazaarlens.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"report_by_product", "report_dispatch", "vendor_sales_stream", "line_facts_refresh"} <= set(names)
+    with pytest.raises(SystemExit):
+        main(["vendor_dim", "--source", "unused", "--start", "2023-01-01", "--show", "1"])
+    with pytest.raises(SystemExit):
+        main(["report_by_vendor", "--source", "unused"])
