@@ -6,6 +6,8 @@ writes every check's rows for review and returns one count per check.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,18 +164,28 @@ def quality_checks(shop: Shop, period: Period) -> dict[str, tuple[DataFrame, str
     }
 
 
+def _keep_for_review(rows: DataFrame, summed: str | None, path: str) -> int:
+    rows.write.mode("overwrite").parquet(path)
+    written = rows.sparkSession.read.parquet(path)
+    value = written.agg(F.sum(summed)).first()[0] if summed else written.count()
+    return int(value or 0)
+
+
 def shop_data_quality_report(shop: Shop, period: Period, review_dir: str) -> DataFrame:
     """Write each check's offending rows under ``review_dir/<check>`` and count them.
 
-    Counts are taken from the written files, so the summary describes exactly
-    what was kept for review.  Returns (check_name, offending), one row per check.
+    The checks are independent Spark jobs and are submitted together from
+    several driver threads, so the cluster runs them side by side.  Counts are
+    taken from the written files, so the summary describes exactly what was
+    kept for review.  Returns (check_name, offending), one row per check.
     """
     spark = shop.posts.sparkSession
-    counts = []
-    for name, (rows, summed) in quality_checks(shop, period).items():
-        path = f"{review_dir.rstrip('/')}/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        value = written.agg(F.sum(summed)).first()[0] if summed else written.count()
-        counts.append((name, int(value or 0)))
+    checks = quality_checks(shop, period)
+    base = review_dir.rstrip("/")
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        futures = {
+            name: pool.submit(_keep_for_review, rows, summed, f"{base}/{name}")
+            for name, (rows, summed) in checks.items()
+        }
+        counts = [(name, future.result()) for name, future in futures.items()]
     return spark.createDataFrame(counts, "check_name string, offending bigint")
