@@ -4,28 +4,33 @@ Item attribute rows arrive as files.  Structured Streaming tracks which files
 each micro-batch took in its checkpoint, so a restart resumes where the saved
 progress ends.  Every batch
 
-1. lands its rows in a table partitioned by batch id (a replayed batch
-   overwrites its own partition, so no row is counted twice),
-2. finds the order months its rows touch (the month of each line's parent
-   order; undated parents form their own group),
-3. rebuilds the distinct lines of those months only, from all rows landed so
-   far, and replaces those months' per-product sums, and
+1. tags its rows with the order month of their line's parent order (from an
+   item-to-month map written once per stream state; rows of items outside the
+   report, such as shipping lines or lines of orders that are not completed,
+   are tagged ``none``),
+2. lands them partitioned by that month and by batch id (a replayed batch
+   overwrites its own partitions, so no row is counted twice),
+3. rebuilds the distinct lines of the touched months only, from those months'
+   landed partitions, and replaces those months' per-product sums, and
 4. adds the per-month sums up (they are additive: every distinct line belongs
    to exactly one parent order, hence one month) and republishes the vendor
    report.
 
-Work per batch therefore grows with the months a batch touches, not with the
-whole history, and the result never depends on how rows are cut into batches
-or in which order they arrive.
+Work per batch therefore follows the months a batch touches, not the whole
+history, and the result never depends on how rows are cut into batches or in
+which order they arrive.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaarlens.functions.dates import Period
+from bazaarlens.operators.eav import prune_to_entities
 from bazaarlens.operators.lines import LINE_KEYS, completed_orders, distinct_lines, line_context
 from bazaarlens.operators.measures import SUM_COLUMNS, product_line_sums
 from bazaarlens.plans.reports import vendor_rollup, name_order, product_rows_from_sums
@@ -38,11 +43,17 @@ MONTH_SUMS_SCHEMA = (
 )
 
 
+MONTH_KEY = "month_key"
+UNDATED = "undated"
+OUTSIDE = "none"
+
+
 class VendorReportStream:
-    """Folders of one running stream: landed rows, per-month sums, published result, progress."""
+    """Folders of one running stream: item months, landed rows, per-month sums, result, progress."""
 
     def __init__(self, state_dir: str):
         base = state_dir.rstrip("/")
+        self.item_months = f"{base}/item_months"
         self.landed = f"{base}/landed"
         self.month_sums = f"{base}/month_sums"
         self.result = f"{base}/result"
@@ -64,11 +75,36 @@ def _in_months(col: str, months: list) -> F.Column:
     return cond
 
 
-def touched_months(shop: Shop, batch: DataFrame) -> list:
-    """Order months whose lines the batch's rows can change (few: bounded by the history's months)."""
-    items = batch.select("order_item_id").distinct()
+def item_month_keys(shop: Shop) -> DataFrame:
+    """(order_item_id, month_key) of every sale and refund item of a completed order."""
     ctx = line_context(shop, (VENDOR_ORDER, REFUND), counted_parent_months(shop))
-    return [r[0] for r in ctx.join(items, "order_item_id", "left_semi").select(MONTH).distinct().collect()]
+    key = F.when(F.col(MONTH).isNull(), F.lit(UNDATED)).otherwise(F.date_format(MONTH, "yyyy-MM-dd"))
+    return ctx.select("order_item_id", key.alias(MONTH_KEY))
+
+
+def month_of_key(key: str):
+    return None if key == UNDATED else dt.date.fromisoformat(key)
+
+
+def _ensure_item_months(shop: Shop, folders: VendorReportStream) -> DataFrame:
+    """The item-to-month map of this stream state, written on first use (the other tables are fixed)."""
+    spark = shop.posts.sparkSession
+    if not _exists(spark, f"{folders.item_months}/_SUCCESS"):
+        item_month_keys(shop).write.mode("overwrite").parquet(folders.item_months)
+    return spark.read.schema("order_item_id bigint, month_key string").parquet(folders.item_months)
+
+
+def _exists(spark, path_text: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(path_text)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def tag_rows(batch: DataFrame, item_months: DataFrame) -> DataFrame:
+    """The batch's rows with the month key of their item (``none`` outside the report)."""
+    keys = prune_to_entities(item_months, "order_item_id", batch.select("order_item_id").distinct())
+    tagged = batch.join(keys, "order_item_id", "left")
+    return tagged.withColumn(MONTH_KEY, F.coalesce(F.col(MONTH_KEY), F.lit(OUTSIDE)))
 
 
 def month_product_sums(shop: Shop, landed: DataFrame, months: list) -> DataFrame:
@@ -109,17 +145,26 @@ def vendor_sales_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(meta_dir).where(F.col("meta_key").isin(list(LINE_KEYS)))
 
+    item_months = _ensure_item_months(shop, folders)
+    landed_schema = SCHEMAS["order_itemmeta"] + ", month_key string, batch_id bigint"
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            tag_rows(batch, item_months)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(MONTH_KEY, "batch_id")
             .parquet(folders.landed)
         )
-        landed = spark.read.schema(SCHEMAS["order_itemmeta"] + ", batch_id bigint").parquet(folders.landed)
-        months = touched_months(shop, landed.where(F.col("batch_id") == batch_id))
-        sums = month_product_sums(shop, landed.drop("batch_id"), months)
+        landed = spark.read.schema(landed_schema).parquet(folders.landed)
+        keys = [
+            r[0]
+            for r in landed.where(F.col("batch_id") == batch_id).select(MONTH_KEY).distinct().collect()
+            if r[0] != OUTSIDE
+        ]
+        touched = landed.where(F.col(MONTH_KEY).isin(keys)).drop(MONTH_KEY, "batch_id")
+        sums = month_product_sums(shop, touched, [month_of_key(k) for k in keys])
         (
             sums.select(*StructType.fromDDL(MONTH_SUMS_SCHEMA).fieldNames())
             .repartition(MONTH)

@@ -62,3 +62,14 @@ def test_stream_without_line_rows_publishes_an_empty_report(spark, small_shop, t
     result = vendor_sales_stream(small_shop, incoming, str(tmp_path / "state"))
     assert result.count() == 0
     assert result.columns[:2] == ["vendor_id", "vendor_name"]
+
+
+def test_landed_rows_are_kept_by_parent_order_month(spark, small_shop, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    small_shop.order_itemmeta.coalesce(1).write.parquet(incoming)
+    vendor_sales_stream(small_shop, incoming, str(tmp_path / "state"))
+    landed = spark.read.parquet(str(tmp_path / "state" / "landed"))
+    keys = {r[0] for r in landed.select("month_key").distinct().collect()}
+    assert "none" in keys and any(k[:4].isdigit() for k in keys)
+    # every item's rows sit under one month key
+    assert landed.groupBy("order_item_id").agg(F.countDistinct("month_key").alias("k")).where("k > 1").count() == 0
