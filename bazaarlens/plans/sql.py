@@ -195,3 +195,18 @@ DISPLAY_BY_ORDER_SQL = (
     f"{MONEY.format(x='fee')} AS fee, {REFUND_MONEY.format(x='refund_total')} AS refund_total, "
     f"{MONEY.format(x='net_sale')} AS net_sale FROM ({REPORT_BY_ORDER_SQL}) r"
 )
+
+# The persisted line table: distinct sale lines and distinct refund lines, each
+# with its parent post's date, status and month and the numbers read from the texts.
+LINE_FACTS_SQL = (
+    "SELECT l.kind, l.parent_post, p.post_date AS order_date, p.post_status AS order_status, "
+    "CAST(date_trunc('month', p.post_date) AS DATE) AS order_month, l.product_id, l.qty, l.total, l.commission, "
+    f"CAST({NUM.format(x='l.qty')} AS DECIMAL(26,6)) AS qty_num, "
+    f"CAST({NUM.format(x='l.total')} AS DECIMAL(26,6)) AS total_num, "
+    f"CAST({NUM.format(x='l.commission')} AS DECIMAL(26,6)) AS commission_num "
+    "FROM (SELECT DISTINCT 'sale' AS kind, product_id, qty, total, commission, parent_post "
+    f"FROM ({SALE_LINES_WIDE_SQL}) s "
+    "UNION ALL SELECT DISTINCT 'refund', product_id, qty, total, CAST(NULL AS VARCHAR), parent_post "
+    f"FROM ({REFUND_LINES_WIDE_SQL}) r) l "
+    "LEFT JOIN posts p ON p.ID = l.parent_post"
+)

@@ -67,6 +67,7 @@ CASES = [
     (jobs.display_by_order, report_sql.DISPLAY_BY_ORDER_SQL),
     (jobs.report_by_product_from_line_facts, report_sql.REPORT_BY_PRODUCT_SQL),
     (jobs.report_by_vendor_monthly_from_line_facts, report_sql.REPORT_BY_VENDOR_MONTHLY_SQL),
+    (jobs.line_facts_build, report_sql.LINE_FACTS_SQL),
 ]
 
 # The reports, also run on the table copy with NULLs, repeated rows and repeated keys.
@@ -74,7 +75,7 @@ ODD_CASES = {
     jobs.sale_lines_wide, jobs.order_attributes_wide, jobs.report_by_product, jobs.report_by_vendor,
     jobs.report_by_order, jobs.report_by_product_monthly, jobs.report_by_vendor_monthly,
     jobs.shop_data_quality_report, jobs.display_by_product, jobs.display_by_order,
-    jobs.report_by_vendor_monthly_from_line_facts,
+    jobs.report_by_vendor_monthly_from_line_facts, jobs.line_facts_build,
 }
 
 
