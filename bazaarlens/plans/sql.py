@@ -210,3 +210,11 @@ LINE_FACTS_SQL = (
     f"FROM ({REFUND_LINES_WIDE_SQL}) r) l "
     "LEFT JOIN posts p ON p.ID = l.parent_post"
 )
+
+# What the exports return for the standard run: the default report's file and its row
+# count, and one row count per vendor with product rows.
+EXPORT_REPORT_CSV_SQL = (
+    "SELECT 'Export basic_by_product 2023-01-01 to 2023-12-31.csv' AS file_name, COUNT(*) AS data_rows "
+    f"FROM ({REPORT_BASIC_BY_PRODUCT_SQL}) r HAVING COUNT(*) > 0"
+)
+VENDOR_STATEMENT_ROWS_SQL = f"SELECT vendor_id, COUNT(*) AS data_rows FROM ({REPORT_BY_PRODUCT_SQL}) r GROUP BY vendor_id"

@@ -13,6 +13,7 @@ from compare import assert_same_rows, duck
 from bazaarlens import jobs
 from bazaarlens.operators import sql as line_sql
 from bazaarlens.plans import sql as report_sql
+from bazaarlens.sources import sql as source_sql
 
 CASES = [
     (jobs.completed_orders_in_range, line_sql.COMPLETED_ORDERS_IN_RANGE_SQL),
@@ -68,6 +69,9 @@ CASES = [
     (jobs.report_by_product_from_line_facts, report_sql.REPORT_BY_PRODUCT_SQL),
     (jobs.report_by_vendor_monthly_from_line_facts, report_sql.REPORT_BY_VENDOR_MONTHLY_SQL),
     (jobs.line_facts_build, report_sql.LINE_FACTS_SQL),
+    (jobs.shop_tables_snapshot, source_sql.SHOP_TABLE_COUNTS_SQL),
+    (jobs.export_report_csv, report_sql.EXPORT_REPORT_CSV_SQL),
+    (jobs.vendor_statements_export, report_sql.VENDOR_STATEMENT_ROWS_SQL),
 ]
 
 # The reports, also run on the table copy with NULLs, repeated rows and repeated keys.
