@@ -125,8 +125,8 @@ def product_report_dim(shop: Shop, vendor: int | None = None) -> DataFrame:
     )
     vendors = (
         vendor_dim(shop, vendor)
-        .groupBy("vendor_id")
-        .agg(F.min("vendor_name").alias("vendor_name"), F.count(F.lit(1)).alias("vendor_rows"))
+        .groupBy("vendor_id", "vendor_name")
+        .agg(F.count(F.lit(1)).alias("vendor_rows"))
     )
     return (
         _products(shop)

@@ -158,8 +158,9 @@ def round2_exact(c) -> "F.Column":
 
 def vendor_rollup(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum unrounded product rows per vendor, then round money to cents."""
-    agg = rows.groupBy(*by, "vendor_id").agg(
-        F.min("vendor_name").alias("vendor_name"),
+    # vendor_name depends on vendor_id alone (one users row per id); grouping by
+    # both keeps a hash aggregate instead of a sort-based one for a string min.
+    agg = rows.groupBy(*by, "vendor_id", "vendor_name").agg(
         F.sum("quantity_sold").alias("items_sold"),
         F.sum("quantity_refunded").alias("items_refunded"),
         F.sum("resulting_quantity").alias("resulting_items_sold"),
