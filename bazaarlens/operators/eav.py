@@ -153,29 +153,17 @@ def explode_chain(
 def expand_counts(df: DataFrame, weight: str = "weight", chunk: int = 4096) -> DataFrame:
     """Repeat each row ``weight`` times and drop the weight column.
 
-    Rows with a modest weight are repeated in place.  Rows with a huge weight
-    (a burst of stored copies) are first cut into chunks, the chunks are spread
-    over the cluster by a round-robin shuffle, and only then repeated, so no
-    single task produces all the copies.
+    Each row is first cut into chunks of at most ``chunk`` copies, the chunks
+    are hash-partitioned by (chunk number, row) so the chunks of a huge weight
+    (a burst of stored copies) land in different tasks, and only then repeated.
+    The shuffle carries the compact weighted rows, not the copies, and the
+    input is computed once.
     """
     w = F.col(weight)
     cols = [c for c in df.columns if c != weight]
-    small = (
-        df.where(w <= chunk)
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), w.cast("int"))))
-        .select(*cols)
-    )
+    last_chunk = F.floor((w - 1) / chunk).cast("long")
+    chunks = df.where(w > 0).withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    large = (
-        df.where(w > chunk)
-        .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / chunk))))
-        .repartition(parts)
-        .withColumn(
-            "__copy",
-            F.explode(
-                F.array_repeat(F.lit(0), F.least(F.lit(chunk).cast("long"), w - F.col("__chunk") * chunk).cast("int"))
-            ),
-        )
-        .select(*cols)
-    )
-    return small.unionByName(large)
+    spread = chunks.repartition(parts, F.col("__chunk"), F.xxhash64(*[F.col(c) for c in cols]))
+    size = F.least(F.lit(chunk).cast("long"), w - F.col("__chunk") * chunk).cast("int")
+    return spread.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), size))).select(*cols)

@@ -251,3 +251,27 @@ def order_refund_totals(
     return rows.groupBy("parent_post").agg(
         F.sum(F.col("n_products") * F.col("total_sum")).cast("decimal(38,6)").alias("refund_total")
     )
+
+
+def order_line_totals(shop: Shop, orders: DataFrame, prune_limit: int | None = None) -> DataFrame:
+    """Per counted order: its product line total and its refund line total, in one attribute pass.
+
+    Items of the orders themselves and of their refunds are gathered together,
+    so the attribute table is scanned and aggregated once.  Columns: post_id,
+    product_total (NULL without product lines or line totals), refund_sum
+    (signed; NULL without refund lines or totals).
+    """
+    order_items = line_context(shop, (ORDER,)).join(orders.select("post_id"), "post_id", "left_semi").select(
+        "order_item_id", F.lit(ORDER).alias("post_type"), F.col("post_id").alias("order_key")
+    )
+    refund_items = line_context(shop, (REFUND,), orders.select("post_id")).select(
+        "order_item_id", F.lit(REFUND).alias("post_type"), F.col("parent_post").alias("order_key")
+    )
+    ctx = order_items.unionByName(refund_items)
+    restricted = prune_to_entities(shop.order_itemmeta, "order_item_id", ctx, prune_limit)
+    rows = item_product_totals(shop, restricted).join(ctx, "order_item_id")
+    amount = F.col("n_products") * F.col("total_sum")
+    return rows.groupBy(F.col("order_key").alias("post_id")).agg(
+        F.sum(F.when(F.col("post_type") == ORDER, amount)).cast("decimal(38,6)").alias("product_total"),
+        F.sum(F.when(F.col("post_type") == REFUND, amount)).cast("decimal(38,6)").alias("refund_sum"),
+    )

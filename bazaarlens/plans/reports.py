@@ -28,8 +28,7 @@ from bazaarlens.operators.lines import (
     completed_orders,
     distinct_lines,
     order_months,
-    order_product_totals,
-    order_refund_totals,
+    order_line_totals,
 )
 from bazaarlens.operators.measures import netted, order_money, product_line_sums, unit_commission
 from bazaarlens.sources.shop import Shop
@@ -285,11 +284,8 @@ def order_rows(shop: Shop, period: Period = Period()) -> DataFrame:
     orders = completed_orders(shop, period).select("post_id")
     limit = 0 if period.unbounded else None
     attrs = order_attributes(shop, orders, limit).withColumnRenamed("order_total", "order_total_text")
-    products = order_product_totals(shop, orders, limit)
-    refunds = order_refund_totals(shop, orders, limit).select(
-        F.col("parent_post").alias("post_id"), F.col("refund_total").alias("refund_sum")
-    )
-    rows = attrs.join(products, "post_id", "left").join(refunds, "post_id", "left")
+    totals = order_line_totals(shop, orders, limit)
+    rows = attrs.join(totals, "post_id", "left")
     m = order_money()
     return rows.select(
         "post_id", "customer_name", "payment_method", *[m[name].alias(name) for name in m], "weight"
