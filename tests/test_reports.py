@@ -99,3 +99,10 @@ def test_pruned_and_unpruned_attribute_scans_agree(small_shop, monkeypatch):
     monkeypatch.setattr(eav, "PRUNE_BROADCAST_LIMIT", 0)
     for build in (reports.report_by_product, reports.report_by_order):
         assert rows_of_spark(build(small_shop, PERIOD)) == pruned[build.__name__]
+
+
+def test_order_report_plan_reads_item_attributes_once(small_shop):
+    plan = reports.report_by_order(small_shop, PERIOD)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Scan parquet" in line and "order_itemmeta" in line]
+    assert len(scans) == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan and "Python" not in plan
