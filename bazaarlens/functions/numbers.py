@@ -21,6 +21,9 @@ NUMBER = DecimalType(38, 6)
 # with an optional point and digits (or a point and digits), optional exponent.
 NUMBER_PREFIX_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
+# The digits before any exponent of such a prefix; without a nonzero digit the value is 0.
+MANTISSA_PATTERN = r"^[+-]?([0-9]*\.?[0-9]*)"
+
 # A clean number text: optional minus, digits, optionally a point and digits.
 CLEAN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -33,12 +36,17 @@ def num(c: Column | str) -> Column:
     """Text to exact number: leading numeric prefix, else 0; NULL stays NULL.
 
     '12abc' -> 12, ' 3' -> 3, '' -> 0, 'N/A' -> 0, '1,299.00' -> 1,
-    '12.5 EUR' -> 12.5.  Rounded to 6 decimals, halves away from zero.
+    '12.5 EUR' -> 12.5, '0e46' -> 0.  Rounded to 6 decimals, halves away from
+    zero.  A prefix too large for 32 integer digits (such as '5e99') gives NULL
+    rather than a wrong number.
     """
     text = _col(c)
     prefix = F.regexp_extract(text, NUMBER_PREFIX_PATTERN, 1)
-    return F.when(text.isNull(), F.lit(None).cast(NUMBER)).otherwise(
-        F.coalesce(prefix.try_cast(NUMBER), F.lit(0).cast(NUMBER))
+    mantissa = F.regexp_extract(prefix, MANTISSA_PATTERN, 1)
+    return (
+        F.when(text.isNull(), F.lit(None).cast(NUMBER))
+        .when(~mantissa.rlike("[1-9]"), F.lit(0).cast(NUMBER))
+        .otherwise(prefix.try_cast(NUMBER))
     )
 
 

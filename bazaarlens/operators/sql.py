@@ -9,9 +9,12 @@ in DuckDB and compares with the Spark jobs, so they check the one-pass rewrite.
 """
 
 # Text to number: leading numeric prefix after white space, else 0; NULL stays NULL.
+_PREFIX = "regexp_extract({x}, '^\\s*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1)"
 NUM = (
-    "(CASE WHEN {x} IS NULL THEN NULL ELSE COALESCE(TRY_CAST(regexp_extract({x}, "
-    "'^\\s*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1) AS DECIMAL(38,6)), 0) END)"
+    "(CASE WHEN {x} IS NULL THEN NULL "
+    f"WHEN NOT regexp_matches(regexp_extract({_PREFIX}, '^[+-]?([0-9]*\\.?[0-9]*)', 1), '[1-9]') "
+    "THEN CAST(0 AS DECIMAL(38,6)) "
+    f"ELSE TRY_CAST({_PREFIX} AS DECIMAL(38,6)) END)"
 )
 
 # Round a double to cents, halves to even.

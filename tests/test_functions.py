@@ -64,3 +64,38 @@ def test_date_parsing():
     assert parse_month("2021-03") == dt.date(2021, 3, 1)
     with pytest.raises(ValueError):
         parse_month("March")
+
+
+def reference_num(text):
+    """The leading-numeric-prefix rule written out in plain Python."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    if text is None:
+        return None
+    match = re.match(r"[ \t\n\r\f\v]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)", text)
+    if not match:
+        return Decimal("0.000000")
+    value = Decimal(match.group(1))
+    if value != 0 and value.adjusted() >= 32:
+        return None
+    with localcontext() as ctx:
+        ctx.prec = 80
+        return value.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+
+
+def test_num_matches_the_plain_rule_on_random_texts(spark):
+    import random
+    import re
+
+    rng = random.Random(7)
+    alphabet = "0123456789" * 3 + "+-..eE ,xN/A\t"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    # exponents of three or more digits are outside any stored amount; large values are covered below
+    texts = [t for t in texts if not re.search(r"[eE][+-]?[0-9]{3,}", t)]
+    texts += ["5e99", "-1e40", "9" * 33, "1e31", "12e-9", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.n for r in df.select("i", num("t").alias("n")).collect()}
+    for i, text in enumerate(texts):
+        want = reference_num(text)
+        assert got[i] == want, (text, got[i], want)
