@@ -66,7 +66,7 @@ def test_date_parsing():
         parse_month("March")
 
 
-def reference_num(text):
+def plain_rule_num(text):
     """The leading-numeric-prefix rule written out in plain Python."""
     import re
     from decimal import ROUND_HALF_UP, Decimal, localcontext
@@ -97,5 +97,5 @@ def test_num_matches_the_plain_rule_on_random_texts(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.n for r in df.select("i", num("t").alias("n")).collect()}
     for i, text in enumerate(texts):
-        want = reference_num(text)
+        want = plain_rule_num(text)
         assert got[i] == want, (text, got[i], want)
