@@ -5,7 +5,7 @@ each micro-batch took in its checkpoint, so a restart resumes where the saved
 progress ends.  Every batch
 
 1. tags its rows with the order month of their line's parent order (from an
-   item-to-month map written once per stream state; rows of items outside the
+   item-to-month map built when the stream starts; rows of items outside the
    report, such as shipping lines or lines of orders that are not completed,
    are tagged ``none``),
 2. lands them partitioned by that month and by batch id (a replayed batch
@@ -34,6 +34,7 @@ from bazaarlens.operators.eav import prune_to_entities
 from bazaarlens.operators.lines import LINE_KEYS, completed_orders, distinct_lines, line_context
 from bazaarlens.operators.measures import SUM_COLUMNS, product_line_sums
 from bazaarlens.plans.reports import vendor_rollup, name_order, product_rows_from_sums
+from bazaarlens.session import shared_dir
 from bazaarlens.sources.shop import REFUND, SCHEMAS, VENDOR_ORDER, Shop
 
 MONTH = "order_month"
@@ -49,11 +50,10 @@ OUTSIDE = "none"
 
 
 class VendorReportStream:
-    """Folders of one running stream: item months, landed rows, per-month sums, result, progress."""
+    """Folders of one running stream: landed rows, per-month sums, published result, progress."""
 
     def __init__(self, state_dir: str):
         base = state_dir.rstrip("/")
-        self.item_months = f"{base}/item_months"
         self.landed = f"{base}/landed"
         self.month_sums = f"{base}/month_sums"
         self.result = f"{base}/result"
@@ -86,20 +86,6 @@ def month_of_key(key: str):
     return None if key == UNDATED else dt.date.fromisoformat(key)
 
 
-def _ensure_item_months(shop: Shop, folders: VendorReportStream) -> DataFrame:
-    """The item-to-month map of this stream state, written on first use (the other tables are fixed)."""
-    spark = shop.posts.sparkSession
-    if not _exists(spark, f"{folders.item_months}/_SUCCESS"):
-        item_month_keys(shop).write.mode("overwrite").parquet(folders.item_months)
-    return spark.read.schema("order_item_id bigint, month_key string").parquet(folders.item_months)
-
-
-def _exists(spark, path_text: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(path_text)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def tag_rows(batch: DataFrame, item_months: DataFrame) -> DataFrame:
     """The batch's rows with the month key of their item (``none`` outside the report)."""
     keys = prune_to_entities(item_months, "order_item_id", batch.select("order_item_id").distinct())
@@ -145,7 +131,10 @@ def vendor_sales_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(meta_dir).where(F.col("meta_key").isin(list(LINE_KEYS)))
 
-    item_months = _ensure_item_months(shop, folders)
+    # The map is rebuilt at every start (orders added to the shop since the last
+    # run are then known) and checkpointed so each batch reads one copy.
+    shared_dir(spark)
+    item_months = item_month_keys(shop).checkpoint(eager=True)
     landed_schema = SCHEMAS["order_itemmeta"] + ", month_key string, batch_id bigint"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
