@@ -109,7 +109,7 @@ def netted(sums: DataFrame) -> dict[str, Column]:
     }
 
 
-def unit_commission(sums: DataFrame | None = None) -> Column:
+def unit_commission() -> Column:
     """Sale-side commission per unit; NULL without sale rows, NULL or zero quantity."""
     sold = F.when(F.col("sale_rows") > 0, to_double("qty_sum"))
     commission = F.when(F.col("sale_rows") > 0, to_double("commission_sum"))
