@@ -183,28 +183,49 @@ def period_parents(shop: Shop, period: Period) -> DataFrame:
     return completed_orders(shop, period).select("post_id")
 
 
-def product_report_rows(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
-    """The product report's rows, rounded, in no particular order."""
-    parents = period_parents(shop, period)
-    return round_product_rows(product_rows(shop, parents, vendor, whole_history=period.unbounded))
+def _period_product_rows(
+    shop: Shop, period: Period, vendor: int | str | None, lines: DataFrame | None
+) -> DataFrame:
+    if lines is not None:
+        return product_rows_from_lines(shop, lines, vendor)
+    return product_rows(shop, period_parents(shop, period), vendor, whole_history=period.unbounded)
+
+
+def product_report_rows(
+    shop: Shop, period: Period = Period(), vendor: int | str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
+    """The product report's rows, rounded, in no particular order.
+
+    ``lines`` (optional) are the period's distinct lines already built, for
+    example read from the persisted line table; otherwise they are rebuilt
+    from the attribute table.
+    """
+    return round_product_rows(_period_product_rows(shop, period, vendor, lines))
 
 
-def report_by_product(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
+def report_by_product(
+    shop: Shop, period: Period = Period(), vendor: int | str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Per-product sales, refunds, net totals and payout split, sorted by vendor and product name."""
-    return product_report_rows(shop, period, vendor).orderBy(*name_order("vendor_name", "product_name"), "product_id")
+    rows = product_report_rows(shop, period, vendor, lines)
+    return rows.orderBy(*name_order("vendor_name", "product_name"), "product_id")
 
 
-def report_basic_by_product(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
+def report_basic_by_product(
+    shop: Shop, period: Period = Period(), vendor: int | str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Net quantity sold per product with name, SKU and vendor name."""
-    rows = product_rows(shop, period_parents(shop, period), vendor, whole_history=period.unbounded)
+    rows = _period_product_rows(shop, period, vendor, lines)
     return rows.orderBy(*name_order("vendor_name", "product_name"), "product_id").select(
         "product_name", "product_sku", "vendor_name", to_double("resulting_quantity").alias("quantity_sold")
     )
 
 
-def report_by_vendor(shop: Shop, period: Period = Period(), vendor: int | str | None = None) -> DataFrame:
+def report_by_vendor(
+    shop: Shop, period: Period = Period(), vendor: int | str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Per-vendor totals of the product report, sorted by vendor name."""
-    rows = vendor_rollup(product_rows(shop, period_parents(shop, period), vendor, whole_history=period.unbounded))
+    rows = vendor_rollup(_period_product_rows(shop, period, vendor, lines))
     return rows.orderBy(*name_order("vendor_name"), "vendor_id")
 
 
@@ -318,14 +339,17 @@ def report(
     end: str | dt.date | None = None,
     vendor: int | str | None = None,
     today: dt.date | None = None,
+    line_table: DataFrame | None = None,
 ) -> DataFrame:
     """Run one report by name.
 
     ``method`` defaults to ``basic_by_product``; ``start`` to the first day of
     the current month and ``end`` to today; ``vendor`` 0 or blank means all
-    vendors (``by_order`` has no vendor filter).  An unknown method or an
-    unparsable date raises ``ValueError``; a report without rows is an empty
-    DataFrame with the report's schema.
+    vendors (``by_order`` has no vendor filter).  With ``line_table`` (the
+    persisted line table) the product and vendor reports read their lines
+    from it instead of rebuilding them.  An unknown method or an unparsable
+    date raises ``ValueError``; a report without rows is an empty DataFrame
+    with the report's schema.
     """
     method = (method or DEFAULT_METHOD).strip()
     if method not in REPORT_METHODS:
@@ -335,10 +359,15 @@ def report(
     last = parse_day(end, "end") or today
     period = Period(first, last)
     vendor_id = vendor_id_param(vendor)
+    lines = None
+    if line_table is not None and method != "by_order":
+        from bazaarlens.plans.line_facts import period_lines_from_facts
+
+        lines = period_lines_from_facts(shop, line_table, period)
     if method == "by_product":
-        return report_by_product(shop, period, vendor_id)
+        return report_by_product(shop, period, vendor_id, lines)
     if method == "basic_by_product":
-        return report_basic_by_product(shop, period, vendor_id)
+        return report_basic_by_product(shop, period, vendor_id, lines)
     if method == "by_vendor":
-        return report_by_vendor(shop, period, vendor_id)
+        return report_by_vendor(shop, period, vendor_id, lines)
     return report_by_order(shop, period)
