@@ -264,9 +264,15 @@ def report_dispatch(
     end=STANDARD_END,
     vendor=None,
     today: dt.date | None = None,
+    table_dir: str | None = None,
 ) -> DataFrame:
-    """Pick one of the four reports by name (default ``basic_by_product``)."""
-    return reports.report(read_shop_parquet(spark, source), method, start, end, vendor, today)
+    """Pick one of the four reports by name (default ``basic_by_product``).
+
+    With ``table_dir`` (a persisted line table) the product and vendor reports
+    read their lines from it.
+    """
+    table = facts.read_line_facts(spark, table_dir) if table_dir else None
+    return reports.report(read_shop_parquet(spark, source), method, start, end, vendor, today, line_table=table)
 
 
 # --- display and export ---------------------------------------------------------------
