@@ -80,3 +80,17 @@ def test_file_name_format():
     assert export.export_file_name("by_order", dt.date(2023, 1, 2), dt.date(2023, 3, 4)) == (
         "Export by_order 2023-01-02 to 2023-03-04.csv"
     )
+
+
+def test_export_keeps_display_order_and_values(spark, small_dir, tmp_path):
+    from bazaarlens.plans.display import display_by_vendor
+
+    result = jobs.export_report_csv(spark, small_dir, str(tmp_path), method="by_vendor").collect()
+    lines = read_csv(os.path.join(str(tmp_path), result[0].file_name))[1:]
+    shown = display_by_vendor(jobs.report_by_vendor(spark, small_dir)).collect()
+    assert [line[0] for line in lines] == [str(r.vendor_id) for r in shown]
+    assert [line[1] for line in lines] == [r.vendor_name for r in shown]
+    assert [line[5:] for line in lines] == [
+        [r.total_sold or "", r.total_refunded or "", r.resulting_total_sold or "", r.vendor_payout or "",
+         r.store_payout or ""] for r in shown
+    ]
