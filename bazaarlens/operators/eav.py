@@ -34,6 +34,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaarlens.session import shared_dir
+
 ATTRS = "attrs"
 
 
@@ -89,6 +91,24 @@ def prune_to_entities(meta: DataFrame, entity: str, wanted: DataFrame, limit: in
     return meta.join(F.broadcast(ids), entity, "left_semi")
 
 
+def prune_with_context(
+    meta: DataFrame, entity: str, context: DataFrame, limit: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``prune_to_entities`` for a context the caller joins again later.
+
+    When pruning applies, the context (e.g. the period's items) is checkpointed
+    to the shared folder first, so the size check, the broadcast and the later
+    join all read one materialised copy instead of recomputing its joins.
+    Returns (attribute rows, context to join with).
+    """
+    limit = PRUNE_BROADCAST_LIMIT if limit is None else limit
+    if limit <= 0:
+        return meta, context
+    shared_dir(context.sparkSession)
+    context = context.checkpoint(eager=True)
+    return prune_to_entities(meta, entity, context, limit), context
+
+
 def values_of(attrs: Column, key: str) -> Column:
     """The elements of an attribute array that carry ``key``."""
     return F.filter(attrs, lambda x: x["meta_key"] == F.lit(key))

@@ -26,6 +26,7 @@ from bazaarlens.operators.eav import (
     expand_counts,
     explode_chain,
     prune_to_entities,
+    prune_with_context,
 )
 from bazaarlens.sources.shop import COMPLETED, ORDER, REFUND, VENDOR_ORDER, Shop
 
@@ -127,7 +128,7 @@ def vendor_lines(
     ctx = line_context(shop, post_types, parents).withColumn("kind", kind).drop("post_type")
     meta = shop.order_itemmeta
     if parents is not None:
-        meta = prune_to_entities(meta, "order_item_id", ctx, prune_limit)
+        meta, ctx = prune_with_context(meta, "order_item_id", ctx, prune_limit)
     attrs = gather(meta, "order_item_id", LINE_KEYS)
     return explode_chain(attrs.join(ctx, "order_item_id"), vendor_line_links(), weighted=weighted)
 
@@ -268,7 +269,7 @@ def order_line_totals(shop: Shop, orders: DataFrame, prune_limit: int | None = N
         "order_item_id", F.lit(REFUND).alias("post_type"), F.col("parent_post").alias("order_key")
     )
     ctx = order_items.unionByName(refund_items)
-    restricted = prune_to_entities(shop.order_itemmeta, "order_item_id", ctx, prune_limit)
+    restricted, ctx = prune_with_context(shop.order_itemmeta, "order_item_id", ctx, prune_limit)
     rows = item_product_totals(shop, restricted).join(ctx, "order_item_id")
     amount = F.col("n_products") * F.col("total_sum")
     return rows.groupBy(F.col("order_key").alias("post_id")).agg(

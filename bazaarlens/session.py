@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints (lineage cuts in the shared folder) are removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
