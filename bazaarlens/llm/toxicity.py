@@ -41,12 +41,15 @@ def beginnings(text: str | None, known: dict | None = None) -> Counter:
     return Counter(f for w in words for f in {w[:n] for n in LENGTHS} if f in known)
 
 
-def fit_thresholds(features: np.ndarray, grades: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by gradient steps on the cumulative-link likelihood."""
     top = int(grades.max()) if len(grades) else 0
     share = np.array([(grades <= k).mean() for k in range(top)])
     weights, cuts = np.zeros(features.shape[1]), np.log(share / (1 - share))
     speeds = [np.zeros_like(weights), np.zeros_like(cuts)]
+    # Rare features take longer steps; as many as stand together in a text share one.
+    crowd = (features > 0).sum(1).max(initial=1)
+    reach = np.maximum((features**2).mean(0), 1e-4) * min(crowd, 20)
     bounds = lambda c: np.concatenate([[-np.inf], c, [np.inf]])
     for _ in range(steps):
         score = features @ weights
@@ -56,7 +59,7 @@ def fit_thresholds(features: np.ndarray, grades: np.ndarray, penalty: float = 1e
         up, down = upper * (1 - upper) / inside, lower * (1 - lower) / inside
         slope = features.T @ (down - up) / len(grades) - penalty * weights
         shift = np.array([up[grades == k].sum() - down[grades == k + 1].sum() for k in range(top)]) / len(grades)
-        for speed, gradient, value in zip(speeds, (slope, shift), (weights, cuts)):
+        for speed, gradient, value in zip(speeds, (slope / reach, shift), (weights, cuts)):
             speed *= 0.9
             speed += gradient
             value += 0.5 * speed
@@ -92,7 +95,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
     # Log odds with half a document added, in units of their standard error.
     clean, odds = F.col("all") - F.col("toxic"), lambda n, of: F.log((n + 0.5) / (of - n + 0.5))
     lead = (odds(F.col("toxic"), toxic) - odds(clean, every - toxic)) / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (clean + 0.5))
-    chosen = counted.withColumn("lead", lead).where("lead > 2").orderBy(F.desc("lead"), "feature").limit(most_features).collect()
+    chosen = counted.withColumn("lead", lead).where("lead > 3").orderBy(F.desc("lead"), "feature").limit(most_features).collect()
     known = {r["feature"]: i for i, r in enumerate(chosen)}
 
     def count_known(batch) -> list:
