@@ -26,6 +26,7 @@ COMMON_WORDS = {
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par"),
 }
 LISTED = sorted({w for words in COMMON_WORDS.values() for w in words})
+WORD_NOISE = 1.5
 CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other")
 
 
@@ -92,8 +93,8 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def score_quality(
     docs: DataFrame,
-    most_character_distance: float = 0.2,
-    most_word_distance: float = 0.5,
+    most_character_distance: float = 0.22,
+    most_word_distance: float = 0.15,
     least_characters: int = 200,
     least_words: int = 100,
     id_col: str = "doc_id",
@@ -129,7 +130,9 @@ def score_quality(
         columns = {c: batch.column(c).to_numpy() for c in counts}
         failed = (columns["n_words"] < 50) | (100 * columns["n_repeat_words"] > 50 * columns["n_words"])
         size = np.array([sum(x) for x in batch.column("characters").to_pylist()])
-        strange = (distances[0] > most_character_distance) & (size >= least_characters) | (distances[1] > most_word_distance) & (columns["n_words"] >= least_words)
+        # Few words stray from any reference by chance, in proportion to 1 / sqrt(n).
+        chance = WORD_NOISE / np.sqrt(np.maximum(columns["n_words"], 1))
+        strange = (distances[0] > most_character_distance) & (size >= least_characters) | (distances[1] - chance > most_word_distance) & (columns["n_words"] >= least_words)
         return [batch.column("doc_id"), *columns.values(), failed, *distances, ~failed & ~strange]
 
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in counts)}, base_failed boolean, character_distance double, word_distance double, kept boolean"
