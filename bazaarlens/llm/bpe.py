@@ -202,7 +202,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decode(batch) -> list:
         codec, column = _codec(name), batch.column("token_ids")
-        ids, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        ids, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()  # of the slice, into all values
         return [batch.column("doc_id"), column, [_text(codec, ids[a:b]) for a, b in zip(offsets, offsets[1:])]]
 
     return map_batches(encoded.select("doc_id", "token_ids"), decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, token_ids array<int>, text string")

@@ -14,6 +14,10 @@ from bazaarlens.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Text that a Python task splits into words at a time, in bytes.
+PART_BYTES = 6 << 20
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8; none for null."""
     return (text or "").encode("utf-8", "surrogatepass").split()
@@ -26,12 +30,14 @@ def cut(frame: DataFrame) -> DataFrame:
 
 
 def map_batches(frame: DataFrame, per_batch: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
-    """Apply ``per_batch`` to each Arrow batch; it returns the columns of ``schema`` in order."""
+    """Apply ``per_batch`` to slices of a few megabytes; it returns the columns of ``schema`` in order."""
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in per_batch(batch)], names=names)
+            rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, PART_BYTES))
+            for at in range(0, batch.num_rows, rows):
+                columns = per_batch(batch.slice(at, rows))
+                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=names)
 
     return frame.mapInArrow(run, schema)
