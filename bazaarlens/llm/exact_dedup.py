@@ -95,10 +95,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     same_bytes = suspects.join(repeated, "fingerprint", "left_semi").groupBy("text_sha256", "bytes").agg(F.count("*").alias("n"))
     verified = same_bytes.groupBy("text_sha256").agg(F.sum("n").alias("group_size"), F.count("*").alias("texts")).where("group_size > 1")
     last = digests.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("last"))
-    groups = verified.join(last, "text_sha256").select(
+    # A table of its own, so that Spark can split the rows of a large group in the last join.
+    groups = cut(verified.join(last, "text_sha256").select(
         "text_sha256", "last",
         F.when(F.col("texts") == 1, F.col("group_size")).otherwise(F.raise_error(F.lit("different texts share a SHA-256 digest"))).cast("long").alias("group_size"),
-    )
+    ))
     return digests.join(groups, "text_sha256", "left").select(
         "doc_id",
         F.when(F.col("last").isNull(), F.col("doc_id")).otherwise(F.col("last.doc_id")).alias("keep_id"),

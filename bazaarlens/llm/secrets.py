@@ -98,11 +98,11 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
     below = "sum(count) over (partition by size order by log_p)"
     limits = counts.selectExpr("size", "log_p", f"{below} as at_most", "sum(count) over (partition by size) as strings")
     limits = limits.where(F.pow(F.lit(10.0), F.col("log_p")) * F.col("strings") <= false_share * F.col("at_most")).groupBy("size").agg(F.max("log_p").alias("limit"))
-    # A few lengths at most: doublings of 20 characters.
-    passed = F.map_from_entries(F.collect_list(F.struct("size", "limit"))).alias("limits")
-    judged = tested.crossJoin(F.broadcast(limits.agg(passed)))
-    chosen = F.filter("random", lambda s: s["log_p"] <= F.coalesce(F.element_at("limits", s["size"]), F.lit(-1000)))
+    # One limit at most for each doubling of the length, of which there are a few dozen.
+    passed = [F.lit(x) for r in limits.collect() for x in (r["size"], r["limit"])]
+    limit = lambda s: F.coalesce(F.element_at(F.create_map(*passed), s["size"]), F.lit(-1000)) if passed else F.lit(-1000)
+    chosen = F.filter("random", lambda s: s["log_p"] <= limit(s))
     spans = F.concat("known", F.transform(chosen, lambda s: F.struct(s["kind"], s["start"], s["end"])))
     rank = lambda kind: F.array_position(F.array(*map(F.lit, ("assign", "access", "hex", "random"))), kind)
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], rank(s["kind"]).alias("rank"), s["end"], s["kind"])))
-    return judged.select("doc_id", F.transform(ordered, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("spans"))
+    return tested.select("doc_id", F.transform(ordered, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("spans"))

@@ -113,17 +113,27 @@ def pack(ids: np.ndarray, names: np.ndarray, buckets: int, one_sided: bool) -> I
     ids, names = ids[fresh], names[fresh]
     first = np.append(True, names[1:] != names[:-1])[: len(ids)]
     shared = ~first if one_sided else ~first | np.append(~first[1:], False)[: len(ids)]
+    numbers = ((names >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
     for settled, picked in ((False, first), (True, shared)):
-        some_ids, some_names = ids[picked], names[picked]
-        numbers = ((some_names >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
-        edges = np.searchsorted(numbers, np.arange(buckets + 1))
-        for bucket in np.unique(numbers).tolist():
-            part = slice(edges[bucket], edges[bucket + 1])
-            yield {"bucket": bucket, "settled": settled, "ids": some_ids[part].tobytes(), "names": some_names[part].tobytes()}
+        for bucket, *entries in by_part(numbers[picked], ids[picked], names[picked]):
+            yield {"bucket": bucket, "settled": settled, "ids": entries[0], "names": entries[1]}
 
 
-def answer(questions: DataFrame, one_sided: bool) -> DataFrame:
-    """(doc_id, names) of the names that another document holds too, or a smaller one if ``one_sided``."""
+def by_part(parts: np.ndarray, ids: np.ndarray, names: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """The entries of each part as bytes, by document: equal ids in a row compress to almost nothing."""
+    order = np.lexsort((ids, parts))
+    parts, ids, names = parts[order], ids[order], names[order]
+    found, begins = np.unique(parts, return_index=True)
+    for part, a, b in zip(found.tolist(), begins, [*begins[1:], len(parts)]):
+        yield part, ids[a:b].tobytes(), names[a:b].tobytes()
+
+
+def answer(questions: DataFrame, buckets: int, one_sided: bool) -> DataFrame:
+    """(doc_id, names) of the names that another document holds too, or a smaller one if ``one_sided``.
+
+    Answers travel back packed for parts of the documents, as a document's names
+    lie in many buckets.
+    """
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         read = lambda column, kind, settled: np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in rows[column][rows["settled"] == settled])])
@@ -135,13 +145,14 @@ def answer(questions: DataFrame, one_sided: bool) -> DataFrame:
         lowest, highest = np.repeat(ids[begins], counts), np.repeat(ids[begins + counts - 1], counts)
         repeats = ids > lowest if one_sided else lowest != highest
         ids, names = np.append(ids[repeats], read("ids", np.int64, True)), np.append(names[repeats], read("names", np.uint64, True))
-        order = np.argsort(ids, kind="stable")
-        ids, names = ids[order], names[order]
-        begins = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
-        return pd.DataFrame({"doc_id": ids[begins], "names": [x.tobytes() for x in np.split(names, begins[1:])] if len(ids) else []})
+        return pd.DataFrame(by_part(ids % buckets, ids, names), columns=["part", "ids", "names"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+        return pd.DataFrame(by_part(ids, ids, np.frombuffer(b"".join(rows["names"]), np.uint64)), columns=["doc_id", "ids", "names"])[["doc_id", "names"]]
 
-    found = questions.groupBy("bucket").applyInPandas(meet, "doc_id long, names binary")
-    return found.groupBy("doc_id").agg(F.collect_list("names").alias("names"))
+    found = questions.groupBy("bucket").applyInPandas(meet, "part int, ids binary, names binary")
+    return found.groupBy("part").applyInPandas(gather, "doc_id long, names binary")
 
 
 def _packed(ids: np.ndarray, names: np.ndarray, buckets: int, one_sided: bool) -> list:
@@ -155,7 +166,7 @@ def _batch_texts(batch) -> Texts:
 
 def _marked(texts: Texts, batch, places: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Which entries have a name that was listed for their document."""
-    lists = [np.frombuffer(b"".join(x or []), np.uint64) for x in batch.column("names").to_pylist()]
+    lists = [np.frombuffer(x or b"", np.uint64) for x in batch.column("names").to_pylist()]
     owners = texts.owners[places]
     edges = np.searchsorted(owners, np.arange(len(lists) + 1))
     hit = np.zeros(len(places), bool)
@@ -175,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     nothing.
     """
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.col(text_col).alias("text"))
 
     def ask_anchors(batch) -> list:
@@ -183,7 +194,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         places, names = found.anchors()
         return _packed(found.ids[found.owners[places]], names, buckets, False)
 
-    candidates = answer(map_batches(texts, ask_anchors, QUESTIONS), False)
+    candidates = answer(map_batches(texts, ask_anchors, QUESTIONS), buckets, False)
 
     def ask_windows(batch) -> list:
         found = _batch_texts(batch)
@@ -197,7 +208,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         open_ = before[at + WINDOW - REACH + 1] == before[at + REACH]
         return _packed(found.ids[found.owners[at[open_]]], windows[open_], buckets, True)
 
-    repeated = answer(map_batches(texts.join(candidates, "doc_id"), ask_windows, QUESTIONS), True)
+    repeated = answer(map_batches(texts.join(candidates, "doc_id"), ask_windows, QUESTIONS), buckets, True)
 
     def remove(batch) -> list:
         found = _batch_texts(batch)
