@@ -25,7 +25,7 @@ NUMBER_PREFIX_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9
 MANTISSA_PATTERN = r"^[+-]?([0-9]*\.?[0-9]*)"
 
 # A clean number text: optional minus, digits, optionally a point and digits.
-CLEAN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+CLEAN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -260,14 +260,15 @@ def report_dispatch(
     spark: SparkSession,
     source: str,
     method: str | None = None,
-    start=STANDARD_START,
-    end=STANDARD_END,
+    start=None,
+    end=None,
     vendor=None,
     today: dt.date | None = None,
     table_dir: str | None = None,
 ) -> DataFrame:
     """Pick one of the four reports by name (default ``basic_by_product``).
 
+    The period runs from the first of the current month to today unless given.
     With ``table_dir`` (a persisted line table) the product and vendor reports
     read their lines from it.
     """
@@ -275,6 +276,11 @@ def report_dispatch(
     return reports.report(read_shop_parquet(spark, source), method, start, end, vendor, today, line_table=table)
 
 
+def default_report(spark: SparkSession, source: str) -> DataFrame:
+    """The report picked when no method is named, over the standard period."""
+    return report_dispatch(spark, source, start=STANDARD_START, end=STANDARD_END)
+
+
 # --- display and export ---------------------------------------------------------------
 
 
@@ -305,15 +311,20 @@ def export_report_csv(
     source: str,
     out_dir: str | None = None,
     method: str | None = None,
-    start=STANDARD_START,
-    end=STANDARD_END,
+    start=None,
+    end=None,
     vendor=None,
 ) -> DataFrame:
-    """Write a report's display rows as 'Export <method> <start> to <end>.csv'."""
+    """Write a report's display rows as 'Export <method> <start> to <end>.csv'; the current month so far unless given dates."""
     out_dir = out_dir or fresh_dir(spark, "exports")
     return exp.export_report_csv(read_shop_parquet(spark, source), out_dir, method, start, end, vendor)
 
 
+def default_report_csv(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """The CSV file of the report picked when no method is named, over the standard period."""
+    return export_report_csv(spark, source, out_dir, start=STANDARD_START, end=STANDARD_END)
+
+
 def vendor_statements_export(
     spark: SparkSession, source: str, out_dir: str | None = None, start=STANDARD_START, end=STANDARD_END
 ) -> DataFrame:
@@ -424,4 +435,7 @@ def vendor_sales_stream(spark: SparkSession, source: str, state_dir: str | None
     """The all-time vendor report kept current while item attribute rows stream in."""
     state_dir = state_dir or fresh_dir(spark, "vendor-stream")
     shop = read_shop_parquet(spark, source)
+    table = f"{source.rstrip('/')}/order_itemmeta.parquet"
+    if facts.path_exists(spark, table, folder=True):
+        return run_vendor_stream(shop, table, state_dir)
     return run_vendor_stream(shop, source, state_dir, file_pattern="order_itemmeta.parquet")

@@ -34,8 +34,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.session import shared_dir
-
 ATTRS = "attrs"
 
 
@@ -69,44 +67,14 @@ def attribute_bags(
     )
 
 
-# Most entity ids broadcast to prune an attribute scan (8-byte ids: a few tens
-# of MB per executor at this bound).
-PRUNE_BROADCAST_LIMIT = 2_000_000
-
+def rows_of_entities(meta: DataFrame, entity: str, wanted: DataFrame) -> DataFrame:
+    """Attribute rows of the ``wanted`` entities only, filtered before anything is gathered.
 
-def prune_to_entities(meta: DataFrame, entity: str, wanted: DataFrame, limit: int | None = None) -> DataFrame:
-    """Attribute rows of the ``wanted`` entities only, when few enough to broadcast.
-
-    The wanted ids are counted first; only a count within ``limit`` is
-    broadcast, which filters the attribute scan before anything is gathered or
-    shuffled (a one-month report then touches one month of attributes).  Above
-    the limit the rows are returned as they are, and the caller's later join
-    with ``wanted`` does the filtering after the gathering, where repeated rows
-    have already collapsed.
-    """
-    limit = PRUNE_BROADCAST_LIMIT if limit is None else limit
-    ids = wanted.select(entity)
-    if limit <= 0 or ids.count() > limit:
-        return meta
-    return meta.join(F.broadcast(ids), entity, "left_semi")
-
-
-def prune_with_context(
-    meta: DataFrame, entity: str, context: DataFrame, limit: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """``prune_to_entities`` for a context the caller joins again later.
-
-    When pruning applies, the context (e.g. the period's items) is checkpointed
-    to the shared folder first, so the size check, the broadcast and the later
-    join all read one materialised copy instead of recomputing its joins.
-    Returns (attribute rows, context to join with).
+    Spark broadcasts the ids when their measured size allows and shuffles by
+    ``entity`` otherwise; the gathering that follows then reuses that
+    partitioning.
     """
-    limit = PRUNE_BROADCAST_LIMIT if limit is None else limit
-    if limit <= 0:
-        return meta, context
-    shared_dir(context.sparkSession)
-    context = context.checkpoint(eager=True)
-    return prune_to_entities(meta, entity, context, limit), context
+    return meta.join(wanted.select(entity), entity, "left_semi")
 
 
 def values_of(attrs: Column, key: str) -> Column:

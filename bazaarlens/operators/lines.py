@@ -25,8 +25,7 @@ from bazaarlens.operators.eav import (
     attribute_sets,
     expand_counts,
     explode_chain,
-    prune_to_entities,
-    prune_with_context,
+    rows_of_entities,
 )
 from bazaarlens.sources.shop import COMPLETED, ORDER, REFUND, VENDOR_ORDER, Shop
 
@@ -109,15 +108,15 @@ def vendor_lines(
     kinds: Iterable[str] = (SALE, REFUND_LINE),
     parents: DataFrame | None = None,
     weighted: bool = False,
-    prune_limit: int | None = None,
+    restrict: bool = True,
 ) -> DataFrame:
     """Sale lines (product, qty, total, commission) and refund lines (product, qty, total).
 
     Columns: order_item_id, post_id, kind, parent_post, [extra parent columns],
     product_id, qty, total, commission (NULL for refunds) and, if ``weighted``,
     ``weight`` = how many times the row is stored.  With ``parents`` the
-    attribute scan is pruned to the items of those parents when they are few
-    enough to broadcast (``prune_to_entities``).
+    attribute rows are filtered to the items of those parents before they are
+    gathered, unless ``restrict`` is off.
     """
     kinds = list(kinds)
     post_types = [t for t, k in KIND_OF_POST_TYPE.items() if k in kinds]
@@ -127,8 +126,8 @@ def vendor_lines(
         kind = F.when(F.col("post_type") == post_type, F.lit(label)).otherwise(kind)
     ctx = line_context(shop, post_types, parents).withColumn("kind", kind).drop("post_type")
     meta = shop.order_itemmeta
-    if parents is not None:
-        meta, ctx = prune_with_context(meta, "order_item_id", ctx, prune_limit)
+    if parents is not None and restrict:
+        meta = rows_of_entities(meta, "order_item_id", ctx)
     attrs = gather(meta, "order_item_id", LINE_KEYS)
     return explode_chain(attrs.join(ctx, "order_item_id"), vendor_line_links(), weighted=weighted)
 
@@ -150,18 +149,18 @@ def distinct_lines(
     parents: DataFrame,
     kinds: Iterable[str] = (SALE, REFUND_LINE),
     products: DataFrame | None = None,
-    prune_limit: int | None = None,
+    restrict: bool = True,
 ) -> DataFrame:
     """Distinct lines of counted parent orders, compared as text.
 
     Two identical lines of one order count once.  ``parents`` holds the
     counted orders' ``post_id`` (plus e.g. ``month``, which then joins the
     distinct key).  ``products`` (optional, one column ``product_id`` bigint)
-    drops lines of other products before the shuffle.  ``prune_limit`` 0
-    skips the attribute-scan pruning (for whole-history runs, where it cannot
-    pay off).
+    drops lines of other products before the shuffle.  ``restrict``
+    off reads the attributes of all items (for whole-history runs, where
+    filtering them first cannot pay off).
     """
-    lines = vendor_lines(shop, kinds, parents, prune_limit=prune_limit)
+    lines = vendor_lines(shop, kinds, parents, restrict=restrict)
     if products is not None:
         keep = products.select(F.col("product_id").alias("__pid"))
         lines = lines.join(keep, F.col("product_id").try_cast("bigint") == F.col("__pid"), "left_semi")
@@ -225,36 +224,36 @@ def item_product_totals(shop: Shop, meta: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _item_totals_for(shop: Shop, ctx: DataFrame, restricted: bool, prune_limit: int | None) -> DataFrame:
-    meta = prune_to_entities(shop.order_itemmeta, "order_item_id", ctx, prune_limit) if restricted else None
+def _item_totals_for(shop: Shop, ctx: DataFrame, restrict: bool) -> DataFrame:
+    meta = rows_of_entities(shop.order_itemmeta, "order_item_id", ctx) if restrict else None
     return item_product_totals(shop, meta).join(ctx, "order_item_id")
 
 
 def order_product_totals(
-    shop: Shop, orders: DataFrame | None = None, prune_limit: int | None = None
+    shop: Shop, orders: DataFrame | None = None, restrict: bool = True
 ) -> DataFrame:
     """Per customer order: the exact sum of its product line totals (repeats count)."""
     ctx = line_context(shop, (ORDER,))
     if orders is not None:
         ctx = ctx.join(orders.select("post_id"), "post_id", "left_semi")
-    rows = _item_totals_for(shop, ctx, orders is not None, prune_limit)
+    rows = _item_totals_for(shop, ctx, restrict and orders is not None)
     return rows.groupBy("post_id").agg(
         F.sum(F.col("n_products") * F.col("total_sum")).cast("decimal(38,6)").alias("product_total")
     )
 
 
 def order_refund_totals(
-    shop: Shop, orders: DataFrame | None = None, prune_limit: int | None = None
+    shop: Shop, orders: DataFrame | None = None, restrict: bool = True
 ) -> DataFrame:
     """Per refunded order: the exact sum of its refund line totals over all its refunds."""
     ctx = line_context(shop, (REFUND,), None if orders is None else orders.select("post_id"))
-    rows = _item_totals_for(shop, ctx, orders is not None, prune_limit)
+    rows = _item_totals_for(shop, ctx, restrict and orders is not None)
     return rows.groupBy("parent_post").agg(
         F.sum(F.col("n_products") * F.col("total_sum")).cast("decimal(38,6)").alias("refund_total")
     )
 
 
-def order_line_totals(shop: Shop, orders: DataFrame, prune_limit: int | None = None) -> DataFrame:
+def order_line_totals(shop: Shop, orders: DataFrame, restrict: bool = True) -> DataFrame:
     """Per counted order: its product line total and its refund line total, in one attribute pass.
 
     Items of the orders themselves and of their refunds are gathered together,
@@ -269,8 +268,7 @@ def order_line_totals(shop: Shop, orders: DataFrame, prune_limit: int | None = N
         "order_item_id", F.lit(REFUND).alias("post_type"), F.col("parent_post").alias("order_key")
     )
     ctx = order_items.unionByName(refund_items)
-    restricted, ctx = prune_with_context(shop.order_itemmeta, "order_item_id", ctx, prune_limit)
-    rows = item_product_totals(shop, restricted).join(ctx, "order_item_id")
+    rows = _item_totals_for(shop, ctx, restrict)
     amount = F.col("n_products") * F.col("total_sum")
     return rows.groupBy(F.col("order_key").alias("post_id")).agg(
         F.sum(F.when(F.col("post_type") == ORDER, amount)).cast("decimal(38,6)").alias("product_total"),

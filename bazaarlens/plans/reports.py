@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.dates import Period, parse_day, parse_month
 from bazaarlens.functions.numbers import NUMBER, round2, to_double
 from bazaarlens.operators.dims import product_report_dim, vendor_id_param
-from bazaarlens.operators.eav import Link, attribute_bags, expand_counts, explode_chain, prune_to_entities
+from bazaarlens.operators.eav import Link, attribute_bags, expand_counts, explode_chain, rows_of_entities
 from bazaarlens.operators.lines import (
     completed_orders,
     distinct_lines,
@@ -75,11 +75,11 @@ def product_rows(
     Quantities and totals are exact decimals; payouts are doubles.
     Every measure is multiplied by the product's row multiplier (see
     ``product_report_dim``).  ``whole_history`` says the parents are every
-    completed order, so the attribute scan is not pruned.
+    completed order, so attribute rows are not filtered first.
     """
     vendor = vendor_id_param(vendor)
     products = product_report_dim(shop, vendor).select("product_id") if vendor else None
-    lines = distinct_lines(shop, parents, products=products, prune_limit=0 if whole_history else None)
+    lines = distinct_lines(shop, parents, products=products, restrict=not whole_history)
     return product_rows_from_lines(shop, lines, vendor, by)
 
 
@@ -271,7 +271,7 @@ ORDER_TOTAL = "_order_total"
 ORDER_ATTRIBUTE_KEYS = (PAYMENT_TITLE, FIRST_NAME, LAST_NAME, ORDER_TOTAL)
 
 
-def order_attributes(shop: Shop, orders: DataFrame | None = None, prune_limit: int | None = None) -> DataFrame:
+def order_attributes(shop: Shop, orders: DataFrame | None = None, restrict: bool = True) -> DataFrame:
     """Order attributes made wide, with the number of times each row is stored.
 
     The payment title drives (posts without one give no row), then the first
@@ -279,8 +279,9 @@ def order_attributes(shop: Shop, orders: DataFrame | None = None, prune_limit: i
     payment_method, first_name, last_name, order_total (text), customer_name,
     weight.
     """
-    meta = shop.postmeta if orders is None else prune_to_entities(shop.postmeta, "post_id", orders, prune_limit)
-    bags = attribute_bags(meta, "post_id", ORDER_ATTRIBUTE_KEYS, within=orders)
+    before, after = (orders, None) if restrict else (None, orders)
+    meta = shop.postmeta if before is None else rows_of_entities(shop.postmeta, "post_id", before)
+    bags = attribute_bags(meta, "post_id", ORDER_ATTRIBUTE_KEYS, within=after)
     links = [
         Link("payment_method", PAYMENT_TITLE),
         Link("first_name", FIRST_NAME),
@@ -303,9 +304,9 @@ def order_attributes_wide(shop: Shop) -> DataFrame:
 def order_rows(shop: Shop, period: Period = Period()) -> DataFrame:
     """Unrounded order measures, one weighted row per order and attribute row."""
     orders = completed_orders(shop, period).select("post_id")
-    limit = 0 if period.unbounded else None
-    attrs = order_attributes(shop, orders, limit).withColumnRenamed("order_total", "order_total_text")
-    totals = order_line_totals(shop, orders, limit)
+    restrict = not period.unbounded
+    attrs = order_attributes(shop, orders, restrict).withColumnRenamed("order_total", "order_total_text")
+    totals = order_line_totals(shop, orders, restrict)
     rows = attrs.join(totals, "post_id", "left")
     m = order_money()
     return rows.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,19 +50,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, taken from ``spark.checkpoint.dir``.
 
     Jobs that need scratch space or a lineage cut use this folder, never a
-    machine-local temporary directory.  When no checkpoint folder is set, a
-    folder under the session's warehouse (``spark.sql.warehouse.dir``, shared
-    storage on a cluster) is used.
+    machine-local temporary directory.  A local session, where driver and
+    executors are one machine, may leave it unset and gets a folder under its
+    warehouse; on a cluster that is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        base = f"{warehouse.rstrip('/')}/_work"
+    base = work_folder(base, spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse"))
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    return base
+
+
+def work_folder(checkpoint_dir: str | None, master: str, warehouse: str) -> str:
+    """``checkpoint_dir`` if set; else a folder beside the warehouse, for local masters only."""
+    if checkpoint_dir:
+        return checkpoint_dir.rstrip("/")
+    if not re.fullmatch(r"local(\[[^]]*\])?", master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    return f"{warehouse.rstrip('/')}/_work"
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES = ("posts", "order_items", "order_itemmeta", "postmeta", "users", "usermeta")
 
@@ -27,6 +29,9 @@ SCHEMAS = {
     "usermeta": "user_id bigint, meta_key string, meta_value string",
 }
 
+# What the database calls a table, after the prefix, where that differs.
+DATABASE_NAMES = {"order_items": "woocommerce_order_items", "order_itemmeta": "woocommerce_order_itemmeta"}
+
 # Record kinds in posts.
 PRODUCT = "product"
 ORDER = "shop_order"
@@ -92,7 +97,7 @@ def jdbc_table_options(
     """
     if table not in TABLES:
         raise ValueError(f"unknown shop table {table!r}")
-    options = {"url": url, "dbtable": f"{prefix}{table}", "fetchsize": str(fetch_size)}
+    options = {"url": url, "dbtable": prefix + DATABASE_NAMES.get(table, table), "fetchsize": str(fetch_size)}
     if partition_column is not None:
         if None in (lower_bound, upper_bound, num_partitions):
             raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
@@ -109,6 +114,12 @@ def jdbc_table_options(
     return options
 
 
+def with_declared_types(frame: DataFrame, table: str) -> DataFrame:
+    """The table's declared columns, cast to their declared types (dates become wall-clock times)."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 # The integer column each table is split on when read over JDBC.
 JDBC_PARTITION_COLUMNS = {
     "posts": "ID",
@@ -137,5 +148,5 @@ def read_shop_jdbc(
             url, name, prefix, JDBC_PARTITION_COLUMNS[name], low, high, num_partitions,
             user=user, password=password,
         )
-        frames[name] = spark.read.format("jdbc").options(**options).load()
+        frames[name] = with_declared_types(spark.read.format("jdbc").options(**options).load(), name)
     return Shop(prefix=prefix, **frames)

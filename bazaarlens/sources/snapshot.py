@@ -12,14 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bazaarlens.sources.shop import SCHEMAS, TABLES, Shop
-
-
-def _with_source_types(df: DataFrame, table: str) -> DataFrame:
-    schema = StructType.fromDDL(SCHEMAS[table])
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+from bazaarlens.sources.shop import TABLES, Shop, with_declared_types
 
 
 def snapshot_shop_tables(shop: Shop, lake_dir: str) -> DataFrame:
@@ -32,7 +26,7 @@ def snapshot_shop_tables(shop: Shop, lake_dir: str) -> DataFrame:
     for table in TABLES:
         path = f"{lake_dir.rstrip('/')}/{table}.parquet"
         seen = Observation(f"snapshot_{table}")
-        source = _with_source_types(shop.table(table), table)
+        source = with_declared_types(shop.table(table), table)
         source.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         read = int(seen.get["rows"])
         written = spark.read.parquet(path).count()

@@ -2,109 +2,26 @@
 
 Item attribute rows arrive as files.  Structured Streaming tracks which files
 each micro-batch took in its checkpoint, so a restart resumes where the saved
-progress ends.  Every batch
-
-1. tags its rows with the order month of their line's parent order (from an
-   item-to-month map built when the stream starts; rows of items outside the
-   report, such as shipping lines or lines of orders that are not completed,
-   are tagged ``none``),
-2. lands them partitioned by that month and by batch id (a replayed batch
-   overwrites its own partitions, so no row is counted twice),
-3. rebuilds the distinct lines of the touched months only, from those months'
-   landed partitions, and replaces those months' per-product sums, and
-4. adds the per-month sums up (they are additive: every distinct line belongs
-   to exactly one parent order, hence one month) and republishes the vendor
-   report.
-
-Work per batch therefore follows the months a batch touches, not the whole
-history, and the result never depends on how rows are cut into batches or in
-which order they arrive.
+progress ends.  A batch only lands its rows, in a partition of its own that a
+replay overwrites.  They carry nothing of their order's state, which may still
+change.
+
+After the files at hand are landed, the line table over all landed rows is
+refreshed: it compares every order month with what its lines were built from and
+rebuilds the months that differ.  That covers new rows as well as orders that
+were completed, reopened or dated anew since the last run, also when no file
+arrived.  The report is then read from the line table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from bazaarlens.functions.dates import Period
-from bazaarlens.operators.eav import prune_to_entities
-from bazaarlens.operators.lines import LINE_KEYS, completed_orders, distinct_lines, line_context
-from bazaarlens.operators.measures import SUM_COLUMNS, product_line_sums
-from bazaarlens.plans.reports import vendor_rollup, name_order, product_rows_from_sums
-from bazaarlens.session import shared_dir
-from bazaarlens.sources.shop import REFUND, SCHEMAS, VENDOR_ORDER, Shop
-
-MONTH = "order_month"
-MONTH_SUMS_SCHEMA = (
-    "product_id string, sale_rows bigint, refund_rows bigint, qty_sum decimal(38,6), total_sum decimal(38,6), "
-    "commission_sum decimal(38,6), qty_refunded decimal(38,6), total_refunded decimal(38,6), order_month date"
-)
-
-
-MONTH_KEY = "month_key"
-UNDATED = "undated"
-OUTSIDE = "none"
-
-
-class VendorReportStream:
-    """Folders of one running stream: landed rows, per-month sums, published result, progress."""
-
-    def __init__(self, state_dir: str):
-        base = state_dir.rstrip("/")
-        self.landed = f"{base}/landed"
-        self.month_sums = f"{base}/month_sums"
-        self.result = f"{base}/result"
-        self.checkpoint = f"{base}/checkpoint"
-
-
-def counted_parent_months(shop: Shop) -> DataFrame:
-    """(post_id, order_month) of every completed order; NULL month for undated orders."""
-    return completed_orders(shop, Period()).select(
-        "post_id", F.to_date(F.date_trunc("month", "post_date")).alias(MONTH)
-    )
-
 
-def _in_months(col: str, months: list) -> F.Column:
-    dated = [m for m in months if m is not None]
-    cond = F.col(col).isin(dated) if dated else F.lit(False)
-    if None in months:
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
-def item_month_keys(shop: Shop) -> DataFrame:
-    """(order_item_id, month_key) of every sale and refund item of a completed order."""
-    ctx = line_context(shop, (VENDOR_ORDER, REFUND), counted_parent_months(shop))
-    key = F.when(F.col(MONTH).isNull(), F.lit(UNDATED)).otherwise(F.date_format(MONTH, "yyyy-MM-dd"))
-    return ctx.select("order_item_id", key.alias(MONTH_KEY))
-
-
-def month_of_key(key: str):
-    return None if key == UNDATED else dt.date.fromisoformat(key)
-
-
-def tag_rows(batch: DataFrame, item_months: DataFrame) -> DataFrame:
-    """The batch's rows with the month key of their item (``none`` outside the report)."""
-    keys = prune_to_entities(item_months, "order_item_id", batch.select("order_item_id").distinct())
-    tagged = batch.join(keys, "order_item_id", "left")
-    return tagged.withColumn(MONTH_KEY, F.coalesce(F.col(MONTH_KEY), F.lit(OUTSIDE)))
-
-
-def month_product_sums(shop: Shop, landed: DataFrame, months: list) -> DataFrame:
-    """Per-product line sums of the given order months, from all landed rows."""
-    parents = counted_parent_months(shop).where(_in_months(MONTH, months))
-    lines = distinct_lines(shop.with_tables(order_itemmeta=landed), parents)
-    return product_line_sums(lines, (MONTH,))
-
-
-def vendor_report_from_month_sums(shop: Shop, month_sums: DataFrame) -> DataFrame:
-    """The all-time vendor report from per-month product sums."""
-    totals = month_sums.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    rows = vendor_rollup(product_rows_from_sums(shop, totals))
-    return rows.orderBy(*name_order("vendor_name"), "vendor_id")
+from bazaarlens.operators.lines import LINE_KEYS
+from bazaarlens.plans.line_facts import path_exists, period_lines_from_facts, refresh_line_facts
+from bazaarlens.plans.reports import report_by_vendor
+from bazaarlens.sources.shop import SCHEMAS, Shop
 
 
 def vendor_sales_stream(
@@ -114,7 +31,7 @@ def vendor_sales_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the stream over every file available in ``meta_dir`` and return the result table.
+    """Take in every file available in ``meta_dir`` and return the current report.
 
     ``shop`` supplies the other five tables as they are; its own
     ``order_itemmeta`` is ignored.  ``file_pattern`` (a glob on file names)
@@ -123,7 +40,8 @@ def vendor_sales_stream(
     progress ends.
     """
     spark = shop.posts.sparkSession
-    folders = VendorReportStream(state_dir)
+    state = state_dir.rstrip("/")
+    landed_dir = f"{state}/landed"
     reader = spark.readStream.schema(SCHEMAS["order_itemmeta"])
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -131,45 +49,14 @@ def vendor_sales_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(meta_dir).where(F.col("meta_key").isin(list(LINE_KEYS)))
 
-    # The map is rebuilt at every start (orders added to the shop since the last
-    # run are then known) and checkpointed so each batch reads one copy.
-    shared_dir(spark)
-    item_months = item_month_keys(shop).checkpoint(eager=True)
-    landed_schema = SCHEMAS["order_itemmeta"] + ", month_key string, batch_id bigint"
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            tag_rows(batch, item_months)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH_KEY, "batch_id")
-            .parquet(folders.landed)
-        )
-        landed = spark.read.schema(landed_schema).parquet(folders.landed)
-        keys = [
-            r[0]
-            for r in landed.where(F.col("batch_id") == batch_id).select(MONTH_KEY).distinct().collect()
-            if r[0] != OUTSIDE
-        ]
-        touched = landed.where(F.col(MONTH_KEY).isin(keys)).drop(MONTH_KEY, "batch_id")
-        sums = month_product_sums(shop, touched, [month_of_key(k) for k in keys])
-        (
-            sums.select(*StructType.fromDDL(MONTH_SUMS_SCHEMA).fieldNames())
-            .repartition(MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(folders.month_sums)
-        )
-        month_sums = spark.read.schema(MONTH_SUMS_SCHEMA).parquet(folders.month_sums)
-        vendor_report_from_month_sums(shop, month_sums).write.mode("overwrite").parquet(folders.result)
-
-    query = (
-        rows.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", folders.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(folders.result)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{landed_dir}/batch_id={batch_id}")
+
+    rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    if path_exists(spark, landed_dir):
+        landed = spark.read.schema(SCHEMAS["order_itemmeta"] + ", batch_id bigint").parquet(landed_dir).drop("batch_id")
+    else:
+        landed = spark.createDataFrame([], SCHEMAS["order_itemmeta"])
+    lines, _ = refresh_line_facts(shop.with_tables(order_itemmeta=landed), f"{state}/lines")
+    report_by_vendor(shop, lines=period_lines_from_facts(shop, lines)).write.mode("overwrite").parquet(f"{state}/result")
+    return spark.read.parquet(f"{state}/result")

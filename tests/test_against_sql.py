@@ -61,7 +61,7 @@ CASES = [
     (jobs.report_by_vendor_monthly, report_sql.REPORT_BY_VENDOR_MONTHLY_SQL),
     (jobs.report_by_order, report_sql.REPORT_BY_ORDER_SQL),
     (jobs.report_by_order_all_time, report_sql.REPORT_BY_ORDER_ALL_TIME_SQL),
-    (jobs.report_dispatch, report_sql.REPORT_BASIC_BY_PRODUCT_SQL),
+    (jobs.default_report, report_sql.REPORT_BASIC_BY_PRODUCT_SQL),
     (jobs.display_by_product, report_sql.DISPLAY_BY_PRODUCT_SQL),
     (jobs.display_basic_by_product, report_sql.DISPLAY_BASIC_BY_PRODUCT_SQL),
     (jobs.display_by_vendor, report_sql.DISPLAY_BY_VENDOR_SQL),
@@ -70,7 +70,7 @@ CASES = [
     (jobs.report_by_vendor_monthly_from_line_facts, report_sql.REPORT_BY_VENDOR_MONTHLY_SQL),
     (jobs.line_facts_build, report_sql.LINE_FACTS_SQL),
     (jobs.shop_tables_snapshot, source_sql.SHOP_TABLE_COUNTS_SQL),
-    (jobs.export_report_csv, report_sql.EXPORT_REPORT_CSV_SQL),
+    (jobs.default_report_csv, report_sql.EXPORT_REPORT_CSV_SQL),
     (jobs.vendor_statements_export, report_sql.VENDOR_STATEMENT_ROWS_SQL),
 ]
 

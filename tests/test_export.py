@@ -7,6 +7,8 @@ import datetime as dt
 import glob
 import os
 
+from small_shops import T, make_shop
+
 from bazaarlens import jobs
 from bazaarlens.functions.dates import Period
 from bazaarlens.plans import export
@@ -42,13 +44,13 @@ def test_fields_read_back_unchanged(spark, tmp_path):
 
 def test_export_report_file_name_and_rows(spark, small_dir, tmp_path):
     out = str(tmp_path)
-    result = jobs.export_report_csv(spark, small_dir, out, method="by_vendor").collect()
+    result = jobs.export_report_csv(spark, small_dir, out, method="by_vendor", start="2023-01-01", end="2023-12-31").collect()
     assert [r.file_name for r in result] == ["Export by_vendor 2023-01-01 to 2023-12-31.csv"]
     lines = read_csv(os.path.join(out, result[0].file_name))
     assert lines[0][:3] == ["Vendor ID", "Vendor Name", "Items Sold"]
     assert len(lines) - 1 == result[0].data_rows == jobs.report_by_vendor(spark, small_dir).count()
     # a rerun replaces the file
-    again = jobs.export_report_csv(spark, small_dir, out, method="by_vendor").collect()
+    again = jobs.export_report_csv(spark, small_dir, out, method="by_vendor", start="2023-01-01", end="2023-12-31").collect()
     assert again[0].data_rows == result[0].data_rows
     assert len(glob.glob(os.path.join(out, "*.csv"))) == 1
 
@@ -85,7 +87,7 @@ def test_file_name_format():
 def test_export_keeps_display_order_and_values(spark, small_dir, tmp_path):
     from bazaarlens.plans.display import display_by_vendor
 
-    result = jobs.export_report_csv(spark, small_dir, str(tmp_path), method="by_vendor").collect()
+    result = jobs.export_report_csv(spark, small_dir, str(tmp_path), method="by_vendor", start="2023-01-01", end="2023-12-31").collect()
     lines = read_csv(os.path.join(str(tmp_path), result[0].file_name))[1:]
     shown = display_by_vendor(jobs.report_by_vendor(spark, small_dir)).collect()
     assert [line[0] for line in lines] == [str(r.vendor_id) for r in shown]
@@ -94,3 +96,25 @@ def test_export_keeps_display_order_and_values(spark, small_dir, tmp_path):
         [r.total_sold or "", r.total_refunded or "", r.resulting_total_sold or "", r.vendor_payout or "",
          r.store_payout or ""] for r in shown
     ]
+
+
+def test_statements_follow_the_current_rows(spark, tmp_path):
+    """Made-up shop: a product name with a line break, then a vendor who sells nothing any more."""
+    day = T("2023-05-05 10:00:00")
+
+    def shop(vendors):
+        posts, items, meta, roles = [(1, 0, day, "shop_order", "wc-completed", 0)], [], [], []
+        for v in (1, 2):
+            posts.append((10 + v, v, day, "product", "publish", 0, f"Lamp\n{v}"))
+            roles.append((v, "wp_capabilities", 'a:1:{s:6:"vendor";b:1;}'))
+        for v in vendors:
+            posts.append((20 + v, v, day, "shop_order_vendor", "wc-completed", 1))
+            items.append((30 + v, 20 + v))
+            meta += [(30 + v, k, t) for k, t in (("_product_id", str(10 + v)), ("_qty", "1"), ("_line_total", "5"), ("_vendor_commission", "4"))]
+        return make_shop(spark, posts, items, meta, users=[(1, "Ann"), (2, "Bo")], usermeta=roles)
+
+    period = Period.of("2023-05-01", "2023-05-31")
+    run = lambda s, p=period: {tuple(r) for r in export.vendor_statements_export(s, p, str(tmp_path)).collect()}
+    assert run(shop([1, 2])) == {(1, 1), (2, 1)}
+    assert run(shop([2])) == {(2, 1)}
+    assert run(shop([2]), Period.of("2020-01-01", "2020-01-31")) == set()

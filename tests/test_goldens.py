@@ -6,7 +6,7 @@ Names, ids and amounts are made up for the tests.
 from __future__ import annotations
 
 import pytest
-from conftest import T, make_shop
+from small_shops import T, make_shop
 
 from bazaarlens.functions.dates import Period
 from bazaarlens.plans import reports

@@ -89,16 +89,21 @@ def test_snapshot_copies_every_row(spark, small_shop, tmp_path):
     assert again == result
 
 
-def test_pruned_and_unpruned_attribute_scans_agree(small_shop, monkeypatch):
-    from bazaarlens.operators import eav
-
-    pruned = {build.__name__: rows_of_spark(build(small_shop, PERIOD))
-              for build in (reports.report_by_product, reports.report_by_order)}
-    plan = reports.report_by_product(small_shop, PERIOD)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    monkeypatch.setattr(eav, "PRUNE_BROADCAST_LIMIT", 0)
-    for build in (reports.report_by_product, reports.report_by_order):
-        assert rows_of_spark(build(small_shop, PERIOD)) == pruned[build.__name__]
+def test_period_filters_attribute_rows_before_they_are_gathered(spark, small_shop):
+    """With and without broadcasts, the semi-join with the period's items lies below the gathering."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    results = []
+    for threshold in ("-1", "100m"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            report = reports.report_by_product(small_shop, PERIOD)
+            plan = report._jdf.queryExecution().optimizedPlan().toString().split("\n")
+            gathers = next(i for i, line in enumerate(plan) if "collect_set" in line)
+            assert any("LeftSemi, (order_item_id" in line for line in plan[gathers:])
+            results.append(rows_of_spark(report))
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert results[0] == results[1]
 
 
 def test_order_report_plan_reads_item_attributes_once(small_shop):

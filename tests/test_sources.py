@@ -9,14 +9,15 @@ from compare import rows_of_spark
 
 from bazaarlens.functions.dates import Period
 from bazaarlens.operators import dims, quality
-from bazaarlens.sources.shop import jdbc_table_options
+from bazaarlens.session import work_folder
+from bazaarlens.sources.shop import SCHEMAS, jdbc_table_options, with_declared_types
 
 
 def test_jdbc_options_split_by_id_ranges():
     # made-up connection details for the test
     opts = jdbc_table_options("jdbc:mysql://db.example.invalid/shop", "order_itemmeta", "wp_2_", "order_item_id",
                               1, 1000, 8, user="reader")
-    assert opts["dbtable"] == "wp_2_order_itemmeta"
+    assert opts["dbtable"] == "wp_2_woocommerce_order_itemmeta"
     assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == (
         "order_item_id", "1", "1000", "8")
     assert opts["user"] == "reader" and "password" not in opts
@@ -26,6 +27,20 @@ def test_jdbc_options_split_by_id_ranges():
         jdbc_table_options("jdbc:x", "posts", partition_column="ID")
 
 
+def test_declared_types_drop_time_zones(spark):
+    rows = spark.sql("select 1 as ID, 'ann' as user_login, 'a@b.invalid' as user_email, timestamp '2023-01-02 03:04:05' as user_registered, 'Ann' as display_name, 9 as more")
+    typed = with_declared_types(rows, "users")
+    assert typed.schema.simpleString() == spark.createDataFrame([], SCHEMAS["users"]).schema.simpleString()
+
+
+def test_shared_folder_is_needed_on_a_cluster():
+    assert work_folder("s3a://x/work/", "yarn", "w") == "s3a://x/work"
+    assert work_folder(None, "local[4]", "/tmp/w") == "/tmp/w/_work"
+    for master in ("yarn", "local-cluster[2,1,1024]", "spark://host:7077"):
+        with pytest.raises(RuntimeError):
+            work_folder(None, master, "/tmp/w")
+
+
 def test_prefix_changes_the_capability_key(small_shop):
     assert small_shop.capabilities_key == "wp_capabilities"
     second = small_shop.with_prefix("wp_2_")

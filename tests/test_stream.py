@@ -5,8 +5,10 @@ from __future__ import annotations
 from compare import rows_of_spark
 from pyspark.sql import functions as F
 
+from bazaarlens import jobs
 from bazaarlens.functions.dates import Period
 from bazaarlens.plans.reports import report_by_vendor
+from bazaarlens.sources.snapshot import snapshot_shop_tables
 from bazaarlens.streaming.vendor_stream import vendor_sales_stream
 
 
@@ -64,12 +66,25 @@ def test_stream_without_line_rows_publishes_an_empty_report(spark, small_shop, t
     assert result.columns[:2] == ["vendor_id", "vendor_name"]
 
 
-def test_landed_rows_are_kept_by_parent_order_month(spark, small_shop, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    small_shop.order_itemmeta.coalesce(1).write.parquet(incoming)
-    vendor_sales_stream(small_shop, incoming, str(tmp_path / "state"))
-    landed = spark.read.parquet(str(tmp_path / "state" / "landed"))
-    keys = {r[0] for r in landed.select("month_key").distinct().collect()}
-    assert "none" in keys and any(k[:4].isdigit() for k in keys)
-    # every item's rows sit under one month key
-    assert landed.groupBy("order_item_id").agg(F.countDistinct("month_key").alias("k")).where("k > 1").count() == 0
+def test_stream_follows_changes_of_orders(spark, small_shop, tmp_path):
+    """Orders complete, reopen and change month between runs, with and without new files."""
+    prepared = split_meta(spark, small_shop, str(tmp_path / "prepared"), 2)
+    incoming, state = str(tmp_path / "incoming"), str(tmp_path / "state")
+    is_order = F.col("post_type") == "shop_order"
+    status = lambda when, to: F.when(is_order & when, F.lit(to)).otherwise(F.col("post_status"))
+    odd = F.col("ID") % 2 == 1
+    posts = small_shop.posts
+    moved = posts.withColumn("post_date", F.when(is_order & odd, F.col("post_date") + F.expr("interval 40 days")).otherwise(F.col("post_date")))
+    for k, now in enumerate([posts.withColumn("post_status", status(odd, "wc-pending")), posts, moved.withColumn("post_status", status(~odd, "wc-on-hold"))]):
+        if k < 2:
+            move_in(spark, prepared[k], incoming)
+        shop = small_shop.with_tables(posts=now)
+        arrived = shop.with_tables(order_itemmeta=spark.read.parquet(incoming))
+        assert rows_of_spark(vendor_sales_stream(shop, incoming, state)) == rows_of_spark(report_by_vendor(arrived, Period()))
+
+
+def test_stream_job_reads_a_snapshot_folder(spark, small_shop, small_dir, tmp_path):
+    snapshot_shop_tables(small_shop, str(tmp_path / "lake"))
+    expected = rows_of_spark(report_by_vendor(small_shop, Period()))
+    assert rows_of_spark(jobs.vendor_sales_stream(spark, str(tmp_path / "lake"), str(tmp_path / "a"))) == expected
+    assert rows_of_spark(jobs.vendor_sales_stream(spark, small_dir, str(tmp_path / "b"))) == expected
