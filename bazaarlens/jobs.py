@@ -23,10 +23,10 @@ from bazaarlens.operators.eav import expand_counts
 from bazaarlens.plans import display as disp
 from bazaarlens.plans import export as exp
 from bazaarlens.plans import line_facts as facts
-from bazaarlens.plans import reports
-from bazaarlens.session import fresh_dir
+from bazaarlens.plans import reports, settlements
+from bazaarlens.session import fresh_dir, path_exists
 from bazaarlens.sources.shop import read_shop_parquet
-from bazaarlens.sources.snapshot import snapshot_shop_tables
+from bazaarlens.sources.snapshot import refresh_shop_tables, snapshot_shop_tables
 from bazaarlens.streaming.vendor_stream import vendor_sales_stream as run_vendor_stream
 
 STANDARD_START = "2023-01-01"
@@ -242,6 +242,21 @@ def report_by_order_all_time(spark: SparkSession, source: str) -> DataFrame:
     return reports.report_by_order(read_shop_parquet(spark, source), Period())
 
 
+def report_by_payment_method(spark: SparkSession, source: str, start=STANDARD_START, end=STANDARD_END) -> DataFrame:
+    """Orders, totals, fees, refunds and net sales per payment method."""
+    return reports.report_by_payment_method(read_shop_parquet(spark, source), _period(start, end))
+
+
+def order_vendor_reconciliation(spark: SparkSession, source: str, start=STANDARD_START, end=STANDARD_END) -> DataFrame:
+    """Why the order report and the product report disagree, per order."""
+    return settlements.order_vendor_reconciliation(read_shop_parquet(spark, source), _period(start, end))
+
+
+def vendor_settlements_monthly(spark: SparkSession, source: str, first_month=FIRST_MONTH, last_month=LAST_MONTH) -> DataFrame:
+    """What to pay each vendor every month, corrected for refunds of earlier months' orders."""
+    return settlements.vendor_settlements_monthly(read_shop_parquet(spark, source), first_month, last_month)
+
+
 def report_by_product_monthly(
     spark: SparkSession, source: str, first_month=FIRST_MONTH, last_month=LAST_MONTH
 ) -> DataFrame:
@@ -333,6 +348,11 @@ def vendor_statements_export(
     return exp.vendor_statements_export(read_shop_parquet(spark, source), _period(start, end), out_dir)
 
 
+def vendor_statements_refresh(spark: SparkSession, source: str, out_dir: str, start=STANDARD_START, end=STANDARD_END) -> DataFrame:
+    """Rewrite only the statements of vendors whose lines changed since the last export to ``out_dir``."""
+    return exp.vendor_statements_refresh(read_shop_parquet(spark, source), _period(start, end), out_dir)
+
+
 # --- data checks -------------------------------------------------------------------------
 
 
@@ -398,6 +418,11 @@ def shop_tables_snapshot(spark: SparkSession, source: str, lake_dir: str | None
     return snapshot_shop_tables(read_shop_parquet(spark, source), lake_dir)
 
 
+def shop_tables_refresh(spark: SparkSession, source: str, lake_dir: str) -> DataFrame:
+    """Bring an earlier lake copy up to date and list the changed entities."""
+    return refresh_shop_tables(read_shop_parquet(spark, source), lake_dir)
+
+
 def line_facts_build(spark: SparkSession, source: str, table_dir: str | None = None) -> DataFrame:
     """Persist all distinct sale and refund lines by order month."""
     table_dir = table_dir or fresh_dir(spark, "line-facts")
@@ -436,6 +461,6 @@ def vendor_sales_stream(spark: SparkSession, source: str, state_dir: str | None
     state_dir = state_dir or fresh_dir(spark, "vendor-stream")
     shop = read_shop_parquet(spark, source)
     table = f"{source.rstrip('/')}/order_itemmeta.parquet"
-    if facts.path_exists(spark, table, folder=True):
+    if path_exists(spark, table, folder=True):
         return run_vendor_stream(shop, table, state_dir)
     return run_vendor_stream(shop, source, state_dir, file_pattern="order_itemmeta.parquet")

@@ -330,6 +330,28 @@ def report_by_order(shop: Shop, period: Period = Period()) -> DataFrame:
     return expand_counts(rows)
 
 
+def report_by_payment_method(shop: Shop, period: Period = Period()) -> DataFrame:
+    """The order report summed per payment method title.
+
+    Titles that differ only in letter case or outer spaces are one method, shown
+    in the spelling that comes first; orders without a title value are one group.
+    Amounts are summed exactly before they are rounded to cents.
+    """
+    title = F.trim("payment_method")
+    # An order stored with repeated attributes counts as often as in the order report.
+    times = F.col("weight").cast("decimal(9,0)")
+    amount = lambda name: F.sum(F.col(name).try_cast("decimal(28,8)") * times)
+    sums = order_rows(shop, period).groupBy(F.lower(title).alias("method")).agg(
+        F.min(title).alias("payment_method"),
+        F.countDistinct("post_id").alias("orders"),
+        *[amount(name).alias(name) for name in ("order_total", "fee", "refund_grossed", "net_sale")],
+    )
+    return sums.select(
+        "payment_method", "orders", round2_exact("order_total").alias("order_total"), round2_exact("fee").alias("fee"),
+        round2_exact("refund_grossed").alias("refund_total"), round2_exact("net_sale").alias("net_sale"),
+    )
+
+
 # --- entry point ---------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ from bazaarlens.operators.sql import (
     PERIOD_FILTER,
     REFUND_LINES_WIDE_SQL,
     ROUND2,
+    SALE_LINES_DISTINCT_SQL,
     SALE_LINES_WIDE_SQL,
 )
 
@@ -218,3 +219,63 @@ EXPORT_REPORT_CSV_SQL = (
     f"FROM ({REPORT_BASIC_BY_PRODUCT_SQL}) r HAVING COUNT(*) > 0"
 )
 VENDOR_STATEMENT_ROWS_SQL = f"SELECT vendor_id, COUNT(*) AS data_rows FROM ({REPORT_BY_PRODUCT_SQL}) r GROUP BY vendor_id"
+
+_AMOUNT = "round_even(SUM(CAST({x} AS DECIMAL(38,8))), 2)::DOUBLE"
+REPORT_BY_PAYMENT_METHOD_SQL = (
+    "SELECT MIN(trim(payment_method)) AS payment_method, COUNT(DISTINCT post_id) AS orders, "
+    f"{_AMOUNT.format(x='order_total')} AS order_total, {_AMOUNT.format(x='fee')} AS fee, "
+    f"{_AMOUNT.format(x='refund_grossed')} AS refund_total, {_AMOUNT.format(x='net_sale')} AS net_sale "
+    f"FROM ({ORDER_ROWS_SQL}) o GROUP BY lower(trim(payment_method))"
+)
+
+# Products as the product report joins them, with the number of joined rows.
+_REPORTED_PRODUCTS = """SELECT p.ID AS product_id, v.vendor_id, v.vendor_name,
+    GREATEST((SELECT COUNT(*) FROM postmeta s WHERE s.post_id = p.ID AND s.meta_key = '_sku'), 1) * v.vendor_rows AS k
+  FROM posts p JOIN (SELECT u.ID AS vendor_id, MIN(u.display_name) AS vendor_name, COUNT(*) AS vendor_rows
+    FROM users u JOIN usermeta m ON m.user_id = u.ID
+    WHERE m.meta_key = 'wp_capabilities' AND m.meta_value ILIKE '%vendor%' GROUP BY u.ID) v ON v.vendor_id = p.post_author
+  WHERE p.post_type = 'product'"""
+
+_TOTAL = NUM.format(x="l.total")
+ORDER_VENDOR_RECONCILIATION_SQL = f"""
+WITH products AS ({_REPORTED_PRODUCTS}),
+own AS ({ORDER_PRODUCT_TOTALS_SQL}),
+wide AS (SELECT l.parent_post, SUM({_TOTAL}) AS amount FROM ({SALE_LINES_WIDE_SQL}) l GROUP BY l.parent_post),
+once AS (SELECT l.parent_post, SUM({_TOTAL}) AS amount, SUM({_TOTAL} * p.k) AS reported
+  FROM ({SALE_LINES_DISTINCT_SQL}) l LEFT JOIN products p ON p.product_id = TRY_CAST(l.product_id AS BIGINT) GROUP BY l.parent_post)
+SELECT o.ID AS post_id, COALESCE(own.product_total, 0) AS order_lines, COALESCE(wide.amount, 0) AS vendor_lines,
+  COALESCE(once.amount, 0) AS distinct_lines, COALESCE(once.reported, 0) AS reported,
+  COALESCE(own.product_total, 0) - COALESCE(once.reported, 0) AS gap
+FROM posts o LEFT JOIN own ON own.post_id = o.ID LEFT JOIN wide ON wide.parent_post = o.ID LEFT JOIN once ON once.parent_post = o.ID
+WHERE {_COMPLETED.replace("post_", "o.post_")} AND {PERIOD_FILTER.replace("post_", "o.post_")}"""
+
+# Every order month is evaluated again in each later month, with the refunds known by then.
+VENDOR_SETTLEMENTS_MONTHLY_SQL = f"""
+WITH products AS ({_REPORTED_PRODUCTS}),
+months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(DATE '2021-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)),
+parents AS (SELECT ID, CAST(date_trunc('month', post_date) AS DATE) AS month FROM posts
+  WHERE {_COMPLETED} AND post_date >= DATE '2021-01-01' AND post_date < DATE '2026-01-01'),
+sales AS (SELECT month, product_id, SUM({NUM.format(x="qty")}) AS qty, SUM({NUM.format(x="commission")}) AS commission
+  FROM (SELECT DISTINCT p.month, l.product_id, l.qty, l.total, l.commission, l.parent_post
+    FROM ({SALE_LINES_WIDE_SQL}) l JOIN parents p ON p.ID = l.parent_post) s GROUP BY month, product_id),
+refunds AS (SELECT p.month, l.product_id, l.qty, l.total, l.parent_post, CAST(date_trunc('month', r.post_date) AS DATE) AS filed
+  FROM ({REFUND_LINES_WIDE_SQL}) l JOIN parents p ON p.ID = l.parent_post
+  JOIN order_items i ON i.order_item_id = l.order_item_id JOIN posts r ON r.ID = i.order_id),
+known AS (SELECT month, settled, product_id, SUM({NUM.format(x="qty")}) AS qty
+  FROM (SELECT DISTINCT r.month, m.month AS settled, r.product_id, r.qty, r.total, r.parent_post
+    FROM refunds r JOIN months m ON m.month >= r.month AND (r.filed IS NULL OR r.filed <= m.month)) d GROUP BY month, settled, product_id),
+payouts AS (SELECT s.month, m.month AS settled, p.vendor_id,
+    SUM(CAST(CAST(s.commission AS DOUBLE) / NULLIF(CAST(s.qty AS DOUBLE), 0)
+      * CAST(p.k * s.qty - ABS(p.k * COALESCE(k.qty, 0)) AS DOUBLE) AS DECIMAL(38,10))) AS payout
+  FROM sales s JOIN months m ON m.month >= s.month JOIN products p ON p.product_id = TRY_CAST(s.product_id AS BIGINT)
+  LEFT JOIN known k ON k.month = s.month AND k.settled = m.month AND k.product_id = s.product_id
+  GROUP BY s.month, m.month, p.vendor_id),
+steps AS (SELECT *, COALESCE(payout, 0) - COALESCE(LAG(payout) OVER (PARTITION BY month, vendor_id ORDER BY settled), 0) AS step FROM payouts),
+present AS (SELECT month, product_id FROM sales UNION SELECT filed, product_id FROM refunds WHERE filed > month AND filed < DATE '2026-01-01'),
+vendors AS (SELECT DISTINCT a.month, p.vendor_id, p.vendor_name FROM present a JOIN products p ON p.product_id = TRY_CAST(a.product_id AS BIGINT)),
+sums AS (SELECT v.month, v.vendor_id, v.vendor_name,
+    round_even(COALESCE(SUM(CASE WHEN s.month = s.settled THEN s.step END), 0), 2) AS new_payout,
+    round_even(COALESCE(SUM(CASE WHEN s.month < s.settled THEN s.step END), 0), 2) AS late_correction
+  FROM vendors v LEFT JOIN steps s ON s.settled = v.month AND s.vendor_id = v.vendor_id GROUP BY v.month, v.vendor_id, v.vendor_name)
+SELECT month, vendor_id, vendor_name, CAST(new_payout AS DOUBLE) AS new_payout, CAST(late_correction AS DOUBLE) AS late_correction,
+  CAST(new_payout + late_correction AS DOUBLE) AS settlement FROM sums"""

@@ -73,3 +73,10 @@ def work_folder(checkpoint_dir: str | None, master: str, warehouse: str) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared work folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path_text: str, folder: bool = False) -> bool:
+    """Whether a path exists (as a folder, if asked)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path_text)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(path) and (not folder or files.getFileStatus(path).isDirectory())

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.operators.lines import LINE_KEYS
-from bazaarlens.plans.line_facts import path_exists, period_lines_from_facts, refresh_line_facts
+from bazaarlens.plans.line_facts import period_lines_from_facts, refresh_line_facts
 from bazaarlens.plans.reports import report_by_vendor
+from bazaarlens.session import path_exists
 from bazaarlens.sources.shop import SCHEMAS, Shop
 
 

@@ -72,6 +72,9 @@ CASES = [
     (jobs.shop_tables_snapshot, source_sql.SHOP_TABLE_COUNTS_SQL),
     (jobs.default_report_csv, report_sql.EXPORT_REPORT_CSV_SQL),
     (jobs.vendor_statements_export, report_sql.VENDOR_STATEMENT_ROWS_SQL),
+    (jobs.report_by_payment_method, report_sql.REPORT_BY_PAYMENT_METHOD_SQL),
+    (jobs.order_vendor_reconciliation, report_sql.ORDER_VENDOR_RECONCILIATION_SQL),
+    (jobs.vendor_settlements_monthly, report_sql.VENDOR_SETTLEMENTS_MONTHLY_SQL),
 ]
 
 # The reports, also run on the table copy with NULLs, repeated rows and repeated keys.
@@ -80,6 +83,7 @@ ODD_CASES = {
     jobs.report_by_order, jobs.report_by_product_monthly, jobs.report_by_vendor_monthly,
     jobs.shop_data_quality_report, jobs.display_by_product, jobs.display_by_order,
     jobs.report_by_vendor_monthly_from_line_facts, jobs.line_facts_build,
+    jobs.report_by_payment_method, jobs.order_vendor_reconciliation, jobs.vendor_settlements_monthly,
 }
 
 

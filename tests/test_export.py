@@ -118,3 +118,30 @@ def test_statements_follow_the_current_rows(spark, tmp_path):
     assert run(shop([1, 2])) == {(1, 1), (2, 1)}
     assert run(shop([2])) == {(2, 1)}
     assert run(shop([2]), Period.of("2020-01-01", "2020-01-31")) == set()
+
+
+def test_refresh_rewrites_only_changed_vendors(spark, tmp_path):
+    """Of three made-up vendors one sells more, one loses its only order, one stays as it was."""
+    when = T("2023-03-01 10:00:00")
+    roles = [(v, "wp_capabilities", '"vendor"') for v in (1, 2, 3)]
+
+    def shop(second_status: str, quantity: str):
+        products = [(10 + v, v, None, "product", "publish", 0, f"Thing {v}") for v in (1, 2, 3)]
+        orders = [(100 + v, 9, when, "shop_order", second_status if v == 2 else "wc-completed", 0) for v in (1, 2, 3)]
+        parts = [(200 + v, v, when, "shop_order_vendor", "wc-completed", 100 + v) for v in (1, 2, 3)]
+        meta = [(v, key, value) for v in (1, 2, 3) for key, value in (("_product_id", str(10 + v)), ("_qty", quantity if v == 1 else "1"), ("_line_total", "5"))]
+        return make_shop(spark, products + orders + parts, [(v, 200 + v) for v in (1, 2, 3)], meta, users=[(v, f"V{v}") for v in (1, 2, 3)], usermeta=roles)
+
+    period, folder = Period.of("2023-01-01", "2023-12-31"), str(tmp_path / "out")
+    files = lambda vendor: {p: p.stat().st_mtime_ns for p in (tmp_path / "out" / period.label() / f"vendor_id={vendor}").glob("part-*")}
+    export.vendor_statements_export(shop("wc-completed", "1"), period, folder)
+    kept = files(3)
+    changed = shop("wc-cancelled", "4")
+    found = export.vendor_statements_refresh(changed, period, folder)
+    assert {tuple(r) for r in found.collect()} == {(1, "written", 1), (2, "removed", None), (3, "kept", 1)}
+    assert kept and files(3) == kept
+    export.vendor_statements_export(changed, period, str(tmp_path / "fresh"))
+    for vendor in (1, 3):
+        fresh = next((tmp_path / "fresh" / period.label() / f"vendor_id={vendor}").glob("part-*"))
+        assert [p.read_bytes() for p in files(vendor)] == [fresh.read_bytes()]
+    assert {tuple(r) for r in export.vendor_statements_refresh(changed, period, folder).collect()} == {(1, "kept", 1), (3, "kept", 1)}

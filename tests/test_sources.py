@@ -6,11 +6,13 @@ import os
 
 import pytest
 from compare import rows_of_spark
+from small_shops import T, make_shop
 
 from bazaarlens.functions.dates import Period
 from bazaarlens.operators import dims, quality
 from bazaarlens.session import work_folder
-from bazaarlens.sources.shop import SCHEMAS, jdbc_table_options, with_declared_types
+from bazaarlens.sources.shop import SCHEMAS, TABLES, jdbc_table_options, read_shop_parquet, with_declared_types
+from bazaarlens.sources.snapshot import refresh_shop_tables, snapshot_shop_tables
 
 
 def test_jdbc_options_split_by_id_ranges():
@@ -75,3 +77,21 @@ def test_command_line_lists_jobs_and_checks_parameters():
         main(["vendor_dim", "--source", "unused", "--start", "2023-01-01", "--show", "1"])
     with pytest.raises(SystemExit):
         main(["report_by_vendor", "--source", "unused"])
+
+
+def test_refresh_brings_the_copy_up_to_date_and_lists_changes(spark, tmp_path):
+    when = T("2023-03-01 10:00:00")
+    post = lambda i, status: (i, 1, when, "shop_order", status, 0)
+    before = make_shop(spark, posts=[post(1, "wc-processing"), post(2, "wc-completed"), post(3, "x")], itemmeta=[(7, "a", "1"), (7, "a", "1"), (8, "b", None)], users=[(1, "Ann")])
+    now = make_shop(spark, posts=[post(1, "wc-completed"), post(2, "wc-completed"), post(4, "x")], itemmeta=[(7, "a", "1"), (8, "b", None), (None, "c", "2"), (8, "b", None)], users=[(1, "Ann")])
+    lake = str(tmp_path / "lake")
+    snapshot_shop_tables(before, lake)
+    changes = refresh_shop_tables(now, lake)
+    assert {tuple(r) for r in changes.collect()} == {
+        ("posts", 1, 1, 1), ("posts", 3, 0, 1), ("posts", 4, 1, 0),
+        ("order_itemmeta", 7, 0, 1), ("order_itemmeta", 8, 1, 0), ("order_itemmeta", None, 1, 0),
+    }
+    copy = read_shop_parquet(spark, lake)
+    for table in TABLES:
+        assert rows_of_spark(copy.table(table)) == rows_of_spark(now.table(table))
+    assert refresh_shop_tables(now, lake).count() == 0
