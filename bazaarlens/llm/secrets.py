@@ -9,6 +9,8 @@ for each length by false-discovery control over all strings of the corpus.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,32 @@ PLAIN_CHANGES = 0.05
 LARGEST_DEVIATION = 16.27
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sums of an array up to each element, by adding what lies 1, 2, 4, ... places before."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + F.lit(1.0))).cast("int"))
+    add = lambda sums, k: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2.0), k).cast("int")), F.lit(0)))
+    return F.aggregate(steps, numbers, add)
+
+
 def spans_of(text: str, kind: str, pattern: str) -> Column:
     """All matches of ``pattern`` in column ``text`` as (kind, start, end, value), in characters."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    # What lies before a match: the texts between matches so far, and the earlier matches.
-    length = lambda parts: F.aggregate(parts, F.lit(0), lambda n, part: n + F.length(part))
-    start = lambda i: length(F.slice(between, 1, i + 1)) + length(F.slice(found, 1, i))
-    begun = F.transform(found, lambda value, i: F.struct(start(i).alias("start"), value.alias("value")))
-    spans = F.transform(begun, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"), s["value"].alias("value")))
+    between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    # A match ends after all texts between matches and all matches up to here.
+    ends = running_sums(F.zip_with(between, found, lambda gap, value: F.coalesce(F.length(gap) + F.length(value), F.lit(0))))
+    spans = F.zip_with(found, ends, lambda value, end: F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
 
 
+def overlaps(span: Column, others: str) -> Column:
+    """Whether a span shares characters with one of column ``others``, sorted and apart from each other."""
+    steps = F.sequence(F.ceil(F.log2(F.size(others) + F.lit(1.0))).cast("int"), F.lit(0), F.lit(-1))
+    # Binary search for how many of them begin before the span's end; the last of these ends last.
+    further = lambda at, k: at + F.pow(F.lit(2.0), k).cast("int")
+    begun = F.aggregate(steps, F.lit(0), lambda at, k: F.when(F.get(others, further(at, k) - 1)["start"] < span["end"], further(at, k)).otherwise(at))
+    return F.coalesce(F.get(others, begun - 1)["end"] > span["start"], F.lit(False))
+
+
 def changes(value: Column) -> Column:
     """Places where a string changes between lower case, upper case, digits and signs."""
     return F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1
@@ -76,12 +92,13 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
     long_enough = lambda s: (s["kind"] != "assign") | (F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
     found = texts.select(
         "doc_id",
-        F.filter(F.concat(*(spans_of("text", kind, pattern) for kind, pattern in KNOWN_FORMS)), long_enough).alias("known"),
+        *[F.filter(spans_of("text", kind, pattern), long_enough).alias(kind) for kind, pattern in KNOWN_FORMS],
         spans_of("text", "random", STRINGS).alias("strings"),
     )
     # Longer strings show more: each doubling of the length is judged by itself.
     size = lambda s: F.floor(F.log2(F.length(s["value"]).cast("double"))).cast("int")
-    overlaps = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    known = [kind for kind, _ in KNOWN_FORMS]
+    is_known = lambda s: reduce(Column.__or__, [overlaps(s, kind) for kind in known])
     rated = found.withColumn("strings", F.transform("strings", lambda s: F.struct(s["start"], s["end"], s["value"], size(s).alias("size"), F.ceil(F.log10(F.greatest(plain_text_p(s["value"]), F.lit(1e-300)))).cast("int").alias("log_p"))))
     encoding = lambda v: (
         F.when(F.regexp_like(v, F.lit("^[0-9a-fA-F]+$")), deviation(F.lower(v), ALPHABETS["hex"]))
@@ -89,9 +106,9 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
         .otherwise(deviation(F.translate(v, "-_", "+/"), ALPHABETS["base64"]))
     )
     tested = cut(rated.select(
-        "doc_id", F.transform("known", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("known"),
+        "doc_id", F.transform(F.concat(*known), lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("known"),
         F.transform("strings", lambda s: F.struct(s["size"], s["log_p"])).alias("all"),
-        F.transform(F.filter("strings", lambda s: (s["log_p"] < 0) & ~overlaps(s) & (encoding(s["value"]) <= LARGEST_DEVIATION)), lambda s: F.struct(F.lit("random").alias("kind"), s["start"], s["end"], s["size"], s["log_p"])).alias("random"),
+        F.transform(F.filter("strings", lambda s: (s["log_p"] < 0) & ~is_known(s) & (encoding(s["value"]) <= LARGEST_DEVIATION)), lambda s: F.struct(F.lit("random").alias("kind"), s["start"], s["end"], s["size"], s["log_p"])).alias("random"),
     ))
     # Benjamini-Hochberg on powers of ten: the largest p whose count of strings keeps the false share.
     counts = tested.select(F.explode("all").alias("s")).groupBy("s.size", "s.log_p").count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -240,6 +241,16 @@ def test_secrets(docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_many_secrets_in_one_text(spark):
+    """Made-up log lines with a digest or token each; every place must be right, and the work near linear."""
+    dice = random.Random(4)
+    lines = [f"é {dice.getrandbits(128):032x} ok" if k % 3 else f"token={dice.getrandbits(128):032X}xyz" for k in range(6000)]
+    text = "\n".join(lines)
+    spans = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    starts = np.cumsum([0, *(len(x) + 1 for x in lines[:-1])]).tolist()
+    assert [tuple(s) for s in spans] == [("hex", a + 2, a + 34) if k % 3 else ("assign", a, a + 41) for k, a in enumerate(starts)]
+
+
 def plain_removal(rows: list[tuple]) -> Counter:
     first, texts = {}, [(substrings.LAST_ID if i is None else i, i, WORD.findall(t or "")) for i, t, *_ in rows]
     for order, _, words in texts:
