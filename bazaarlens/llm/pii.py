@@ -1,7 +1,7 @@
 """Find personal data: patterns propose spans, validators confirm, context scores.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are always
-reported when they pass their checks.  Further kinds are reported when their
+reported when they pass their checks, whatever their score.  Further kinds are reported when their
 score, raised by telling words nearby, reaches the threshold.
 """
 
@@ -34,6 +34,15 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_in(run: str) -> str:
+    """The longest beginning of a run of capitals and digits that is an account number, up to a space or the end."""
+    while len(run.replace(" ", "")) >= 15:
+        if mod97(run.replace(" ", "")):
+            return run
+        run = run.rpartition(" ")[0]
+    return ""
+
+
 _digits = re.compile(r"[0-9]").findall
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -42,11 +51,20 @@ BASE = {
     "card": (re.compile(r"[0-9]([\x20-]?[0-9])+"), "", lambda m: 12 <= len(d := "".join(_digits(m[0]))) <= 19 and luhn(d)),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), "+", lambda m: 9 <= len(_digits(m[0])) <= 15),
 }
-# Kinds beyond the base: pattern, check, own score, and words nearby that raise it.
+# Score of a checked base span by itself, and words nearby that raise it.
+BASE_SCORE = 0.8
+BASE_CONTEXT = {
+    "email": ("mail", "contact", "correo", "kontakt"),
+    "ip": ("ip", "server", "address", "host"),
+    "card": ("card", "visa", "credit", "karte", "tarjeta", "carte"),
+    "phone": ("phone", "tel", "call", "mobile", "fax"),
+}
+# Kinds beyond the base: pattern, what part of a match passes the check, own score, and words nearby that raise it.
+# Account numbers are looked up from each word, as the words after one may look like a part of it.
 MORE = {
-    "iban": (re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b"), lambda t: mod97(t.replace(" ", "")), 0.9, ("iban", "account", "konto", "cuenta", "compte")),
-    "ssn": (re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), lambda t: t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000", 0.4, ("ssn", "social security", "tax id")),
-    "phone_local": (re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"), lambda t: True, 0.4, ("phone", "tel", "call", "mobile", "telefon", "teléfono", "fax")),
+    "iban": (re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b))"), account_in, 0.9, ("iban", "account", "konto", "cuenta", "compte")),
+    "ssn": (re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), lambda t: t if t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000" else "", 0.4, ("ssn", "social security", "tax id")),
+    "phone_local": (re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"), lambda t: t, 0.4, ("phone", "tel", "call", "mobile", "telefon", "teléfono", "fax")),
 }
 CONTEXT_BONUS = 0.4
 KINDS = ("email", *BASE, *MORE)
@@ -70,19 +88,26 @@ def find_emails(text: str) -> list[Span]:
 def find_spans(text: str | None, threshold: float = 0.6, window: int = 40) -> list[Span]:
     """All spans of a text by start, then by the order of kinds above."""
     text = text or ""
+
+    def score(own: float, start: int, end: int, context: tuple[str, ...]) -> float:
+        near = text[max(0, start - window) : end + window].lower()
+        return min(own + CONTEXT_BONUS * any(w in near for w in context), 1.0)
+
     found = find_emails(text)
     if HAS_DIGIT.search(text):
         for kind, (pattern, needs, valid) in BASE.items():
             if needs in text:
                 found += [Span(kind, m.start(), m.end(), 1.0) for m in pattern.finditer(text) if valid(m)]
+    found = [s._replace(score=score(BASE_SCORE, s.start, s.end, BASE_CONTEXT[s.kind])) for s in found]
+    if HAS_DIGIT.search(text):
         covered = {i for s in found for i in range(s.start, s.end)}
-        for kind, (pattern, valid, own, context) in MORE.items():
+        for kind, (pattern, accepted, own, context) in MORE.items():
             for m in pattern.finditer(text):
-                near = text[max(0, m.start() - window) : m.end() + window].lower()
-                score = own + CONTEXT_BONUS * any(w in near for w in context)
-                if score >= threshold and valid(m[0]) and covered.isdisjoint(range(*m.span())):
-                    found.append(Span(kind, m.start(), m.end(), min(score, 1.0)))
-                    covered.update(range(*m.span()))
+                place = range(m.start(), m.start() + len(accepted(m[m.re.groups])))
+                rated = score(own, place.start, place.stop, context)
+                if place and rated >= threshold and covered.isdisjoint(place):
+                    found.append(Span(kind, place.start, place.stop, rated))
+                    covered.update(place)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

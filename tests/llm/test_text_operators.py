@@ -229,6 +229,14 @@ def test_personal_data(docs, no_docs):
     assert pii.find_personal_data(no_docs).count() == 0
 
 
+def test_account_numbers_and_context():
+    """Published example account numbers, with words after them that look like a part."""
+    text = "GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00 IS MINE, not GB83 WEST 1234 5698 7654 32 A"
+    assert [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"] == ["GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"]
+    alone, named = pii.find_spans("xx 4111 1111 1111 1111"), pii.find_spans("my card 4111 1111 1111 1111")
+    assert [s.kind for s in alone + named] == ["card", "card"] and alone[0].score < named[0].score
+
+
 def test_secrets(docs, no_docs):
     assign = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = {"assign": (assign, lambda m: len(m[2]) >= 6), "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24)}
