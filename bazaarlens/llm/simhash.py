@@ -97,14 +97,18 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def close_pairs(cells: np.ndarray, values: np.ndarray, visits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between values of equal cells (sorted) that differ in few bits; a visitor meets residents only."""
-    at, step, found = np.arange(len(cells)), 1, []
+    """Links between values of equal cells that differ in few bits.
+
+    Cells are sorted, residents first: each resident meets all that follow it in
+    its cell, so visitors never meet each other.
+    """
+    at, step, found = np.flatnonzero(~visits), 1, []
     while True:
         at = at[at + step < len(cells)]
         at = at[cells[at] == cells[at + step]]
         if not len(at):
             break
-        near = (np.bitwise_count(values[at] ^ values[at + step]) <= distance) & ~(visits[at] & visits[at + step])
+        near = np.bitwise_count(values[at] ^ values[at + step]) <= distance
         found.append(np.stack([values[at[near]], values[at[near] + step]]))
         if sum(x.shape[1] for x in found) > 1_000_000:
             found = [np.stack(spanning_links(*np.concatenate(found, 1)))]
@@ -133,7 +137,7 @@ def link_fingerprints(unique: DataFrame, distance: int, block: int = 4096) -> Da
     dealt = members.join(crowded, "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", F.pmod(F.hash("fingerprint"), "blocks"))
     # Every block meets each other block and itself.
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least("own", other) * F.col("blocks") + F.greatest("own", other))
-    met = dealt.select("cell", F.explode(meetings).alias("meeting"), "fingerprint", "visits").repartition("cell", "meeting").sortWithinPartitions("cell", "meeting")
+    met = dealt.select("cell", F.explode(meetings).alias("meeting"), "fingerprint", "visits").repartition("cell", "meeting").sortWithinPartitions("cell", "meeting", "visits")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links(rows: pd.DataFrame) -> pd.DataFrame:
