@@ -1,8 +1,8 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
 Sources get integer numbers of equal-token blocks by highest quotients, and
-pass them on to their shards (bounded groups of documents) the same way.  In a
-shard, documents stand in a seeded order; whole passes over the shard and one
+pass them on to their regions and these to their shards (bounded groups of
+shards and of documents) the same way.  In a shard, documents stand in a seeded order; whole passes over the shard and one
 seeded run of blocks make up its quota.
 """
 
@@ -54,6 +54,16 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
     return level.withColumn("target", F.least("cap", F.coalesce(common, F.col("fill")) * F.col("weight"))).drop("weight", "cap", "fill", "level")
 
 
+def share_blocks(parts: DataFrame, whole: Sequence[str], part: str) -> DataFrame:
+    """Replace the ``blocks`` of each whole by those of its parts, apportioned by their ``words``."""
+
+    def divide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(part)
+        return rows.assign(blocks=sainte_lague(rows["words"], int(rows["blocks"].iloc[0])))
+
+    return parts.groupBy(*whole).applyInPandas(divide, parts.schema)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -61,6 +71,7 @@ def mix_sources(
     most_repeats: int = 2,
     block_words: int = 32,
     shard_documents: int = 1000,
+    region_shards: int = 10_000,
     seed: int = 20240229,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -85,21 +96,20 @@ def mix_sources(
 
     quotas = cut(sources.groupBy().applyInPandas(to_sources, "source string, source_size long, documents long, target double, blocks long"))
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    dealt = rows.alias("r").join(quotas.alias("q"), F.col("r.source").eqNullSafe(F.col("q.source"))).select(
+    same_source = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    dealt = rows.alias("r").join(quotas.alias("q"), same_source("r", "q")).select(
         "r.doc_id", "r.source", "r.size", "q.source_size", "q.target", "q.blocks", order.alias("order"),
         F.pmod(F.xxhash64(order), F.ceil(F.col("documents") / shard_documents)).alias("shard"),
     )
 
-    def to_shards(shards: pd.DataFrame) -> pd.DataFrame:
-        shards = shards.sort_values("shard")
-        return shards.assign(quota=sainte_lague(shards["shard_size"], int(shards["blocks"].iloc[0])))
-
-    totals = dealt.groupBy("source", "shard", "blocks").agg(F.sum("size").alias("shard_size"))
-    shards = totals.groupBy("source").applyInPandas(to_shards, "source string, shard long, blocks long, shard_size long, quota long")
+    totals = dealt.groupBy("source", "blocks", F.floor(F.col("shard") / region_shards).alias("region"), "shard").agg(F.sum("size").alias("words"))
+    regions = share_blocks(totals.groupBy("source", "blocks", "region").agg(F.sum("words").alias("words")), ["source"], "region")
+    in_regions = totals.alias("t").join(regions.alias("g"), same_source("t", "g") & (F.col("t.region") == F.col("g.region")))
+    shards = share_blocks(in_regions.select("t.source", "t.region", "t.shard", "t.words", "g.blocks"), ["source", "region"], "shard")
     placed = dealt.withColumn("end", F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)))
     joined = placed.alias("p").join(
-        shards.select("source", "shard", "shard_size", "quota").alias("s"),
-        F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.shard") == F.col("s.shard")),
+        shards.select("source", "shard", F.col("words").alias("shard_size"), F.col("blocks").alias("quota")).alias("s"),
+        same_source("p", "s") & (F.col("p.shard") == F.col("s.shard")),
     ).select("p.*", "shard_size", "quota")
     # The shard's words form equal blocks; a run of `rest` blocks from a seeded one wraps around its end.
     blocks = F.greatest(F.round(F.col("shard_size") / block_words).cast("long"), F.lit(1))
