@@ -44,10 +44,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame | Sequence[tuple[str, str, str
     folder = F.regexp_extract("path", r"^(?s:.*)/", 0)
     table = rules.select("host", "path", "verdict", *_digests(F.col("host"), folder))
     labels, parts = F.split("host", r"\."), F.split("path", "/")
+    # No expression needs more labels or folders than the longest rule has; this bounds the work on very long URLs.
+    most_labels, most_parts = (n or 1 for n in rules.agg(F.max(F.size(labels)), F.max(F.size(parts))).first())
     expressions = (
         named.where("host != ''").select("host", "path").distinct()
-        .select("host", "path", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("suffix"))
-        .select("host", "path", "suffix", F.explode(F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))).alias("folder"))
+        .select("host", "path", F.explode(F.transform(F.sequence(F.greatest(F.size(labels) - most_labels + 1, F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("suffix"))
+        .select("host", "path", "suffix", F.explode(F.transform(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(most_parts)) - 1), lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))).alias("folder"))
         .select("host", "path", *_digests(F.col("suffix"), F.col("folder")))
     )
     fits = (F.col("e.short") == F.col("r.short")) & (F.col("e.digest") == F.col("r.digest")) & F.col("e.path").startswith(F.col("r.path"))

@@ -149,14 +149,14 @@ def test_mix_meets_its_targets(docs, no_docs):
     for _, text, _, source in ROWS:
         sizes[source] += len(WORD.findall(text or ""))
     target = plain_targets(sizes)
-    found = mixing.mix_sources(docs, shard_documents=7).collect()
+    found = mixing.mix_sources(docs, shard_documents=7, region_shards=2).collect()
     assert by_row((r.doc_id, r.source, r.size) for r in found) == Counter((r[0], r[3], len(WORD.findall(r[1] or ""))) for r in ROWS)
     for r in found:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(target[r.source]) and 0 <= r.taken <= 2 * r.size
         taken[r.source] += r.taken
     for source, words in taken.items():
         assert abs(words - target[source]) <= 0.02 * target[source] + 40
-    assert by_row(mixing.mix_sources(docs.repartition(3), shard_documents=7).collect()) == by_row(found)
+    assert by_row(mixing.mix_sources(docs.repartition(3), shard_documents=7, region_shards=2).collect()) == by_row(found)
     assert mixing.mix_sources(no_docs).count() == 0
 
 
@@ -182,7 +182,7 @@ def test_divergence():
 
 
 def test_url_rules(spark):
-    odd = [None, "", "no scheme/en/", "://", "http://", "http://NET/", "https://Example.NET/en/x?y#z", "http://example.net/english", "http://a.b.example.com/de/q", "http://example.com/de", "http://xexample.com/de/", "http://q.org/fr/", "http://org?/fr/", "ftp://x.net#/a", "http://x.net//", "http://a..net/x\ny", "http://www.example.net/en/", "http://www.example.net/en/"]
+    odd = [None, "", "no scheme/en/", "://", "http://", "http://NET/", "https://Example.NET/en/x?y#z", "http://example.net/english", "http://a.b.example.com/de/q", "http://example.com/de", "http://xexample.com/de/", "http://q.org/fr/", "http://org?/fr/", "ftp://x.net#/a", "http://x.net//", "http://a..net/x\ny", "http://www.example.net/en/", "http://www.example.net/en/", "http://" + "a." * 100_000 + "net/" + "en/" * 100_000]
     pages = spark.createDataFrame([(k // 2, u, "h") for k, u in enumerate(odd)], "page_id long, url string, host string")
     expected = Counter()
     for k, url in enumerate(odd):
