@@ -21,7 +21,19 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 KNOWN_FORMS = (("assign", ASSIGN), ("access", r"AKIA[A-Z0-9]{16,}"), ("hex", r"[0-9a-f]{24,}"))
 STRINGS = r"[A-Za-z0-9+/_-]{20,}"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ALPHABETS = {"hex": DIGITS + LOWER[:6], "base32": UPPER + "234567", "base64": UPPER + LOWER + DIGITS + "+/"}
+# Encodings by the characters that occur: a string is tested against the first that has them all.
+# Mixed-case letters need some length before a narrow alphabet tells them from joined words.
+ENCODINGS = (
+    ("[0-9a-fA-F]+", DIGITS + LOWER[:6]),
+    ("[A-Z2-7]+", UPPER + "234567"),
+    ("[a-z2-7]+", LOWER + "234567"),
+    ("[A-Z0-9]+", UPPER + DIGITS),
+    ("[a-z0-9]+", LOWER + DIGITS),
+    ("[A-Za-z]{64,}", UPPER + LOWER),
+    ("[1-9A-HJ-NP-Za-km-z]{64,}", "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"),
+    ("[A-Za-z0-9]+", UPPER + LOWER + DIGITS),
+    (".+", UPPER + LOWER + DIGITS + "+/"),
+)
 # Share of neighbouring characters in plain text that change between cases, digits and signs.
 PLAIN_CHANGES = 0.05
 # Squared test values that random strings exceed once in a thousand (three degrees of freedom).
@@ -81,6 +93,12 @@ def deviation(value: Column, alphabet: str) -> Column:
     return F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2.0)) + runs * runs + serial * serial
 
 
+def encoded_deviation(value: Column) -> Column:
+    """How far ``value`` is from random over the alphabet of its likely encoding."""
+    plain = F.when(F.regexp_like(value, F.lit("^[0-9a-fA-F]+$")), F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    return F.coalesce(*[F.when(F.regexp_like(value, F.lit(f"^{pattern}$")), deviation(plain, alphabet)) for pattern, alphabet in ENCODINGS])
+
+
 def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, spans (kind, start, end) by start, then kind.
 
@@ -100,15 +118,10 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
     known = [kind for kind, _ in KNOWN_FORMS]
     is_known = lambda s: reduce(Column.__or__, [overlaps(s, kind) for kind in known])
     rated = found.withColumn("strings", F.transform("strings", lambda s: F.struct(s["start"], s["end"], s["value"], size(s).alias("size"), F.ceil(F.log10(F.greatest(plain_text_p(s["value"]), F.lit(1e-300)))).cast("int").alias("log_p"))))
-    encoding = lambda v: (
-        F.when(F.regexp_like(v, F.lit("^[0-9a-fA-F]+$")), deviation(F.lower(v), ALPHABETS["hex"]))
-        .when(F.regexp_like(v, F.lit("^[A-Z2-7]+$")), deviation(v, ALPHABETS["base32"]))
-        .otherwise(deviation(F.translate(v, "-_", "+/"), ALPHABETS["base64"]))
-    )
     tested = cut(rated.select(
         "doc_id", F.transform(F.concat(*known), lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("known"),
         F.transform("strings", lambda s: F.struct(s["size"], s["log_p"])).alias("all"),
-        F.transform(F.filter("strings", lambda s: (s["log_p"] < 0) & ~is_known(s) & (encoding(s["value"]) <= LARGEST_DEVIATION)), lambda s: F.struct(F.lit("random").alias("kind"), s["start"], s["end"], s["size"], s["log_p"])).alias("random"),
+        F.transform(F.filter("strings", lambda s: (s["log_p"] < 0) & ~is_known(s) & (encoded_deviation(s["value"]) <= LARGEST_DEVIATION)), lambda s: F.struct(F.lit("random").alias("kind"), s["start"], s["end"], s["size"], s["log_p"])).alias("random"),
     ))
     # Benjamini-Hochberg on powers of ten: the largest p whose count of strings keeps the false share.
     counts = tested.select(F.explode("all").alias("s")).groupBy("s.size", "s.log_p").count()

@@ -249,6 +249,18 @@ def test_secrets(docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_random_keys_of_every_alphabet(spark):
+    """Made-up keys: nearly all are found, whatever alphabet and length they have."""
+    dice = random.Random(9)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = {"lower": lower + digits, "upper": upper + digits, "base32": upper + "234567", "lower base32": lower + "234567", "letters": lower + upper, "base62": lower + upper + digits, "base64": lower + upper + digits + "+/"}
+    keys = [(f"{name} {size}", "".join(dice.choices(alphabet, k=size))) for name, alphabet in alphabets.items() for size in (64, 100, 300) for _ in range(60)]
+    keys += [(f"{name} 32", "".join(dice.choices(alphabets[name], k=32))) for name in ("lower", "upper", "base62", "base64") for _ in range(60)]
+    found = secrets.find_secrets(spark.createDataFrame(keys, "doc_id string, text string").repartition(4)).collect()
+    share = Counter(r.doc_id for r in found if r.spans)
+    assert {name: n for name in dict(keys) if (n := share[name]) < 54} == {}
+
+
 def test_many_secrets_in_one_text(spark):
     """Made-up log lines with a digest or token each; every place must be right, and the work near linear."""
     dice = random.Random(4)
