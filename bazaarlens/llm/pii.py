@@ -100,8 +100,13 @@ def find_spans(text: str | None, threshold: float = 0.6, window: int = 40) -> li
                 found += [Span(kind, m.start(), m.end(), 1.0) for m in pattern.finditer(text) if valid(m)]
     found = [s._replace(score=score(BASE_SCORE, s.start, s.end, BASE_CONTEXT[s.kind])) for s in found]
     if HAS_DIGIT.search(text):
-        covered = {i for s in found for i in range(s.start, s.end)}
+        # Digits of other kinds pass for a card number by chance, so base spans hide none of them.
+        # A local phone number inside an international one is the same number.
+        international = {i for s in found if s.kind == "phone" for i in range(s.start, s.end)}
+        covered = set()
         for kind, (pattern, accepted, own, context) in MORE.items():
+            if kind == "phone_local":
+                covered |= international
             for m in pattern.finditer(text):
                 place = range(m.start(), m.start() + len(accepted(m[m.re.groups])))
                 rated = score(own, place.start, place.stop, context)

@@ -237,6 +237,14 @@ def test_account_numbers_and_context():
     assert [s.kind for s in alone + named] == ["card", "card"] and alone[0].score < named[0].score
 
 
+def test_other_kinds_stand_beside_card_numbers():
+    """Made-up numbers whose digits also pass the check of card numbers."""
+    kinds = lambda text: [(s.kind, text[s.start : s.end]) for s in pii.find_spans(text)]
+    assert kinds("GB64 NWBK 3796 4596 5861 68") == [("iban", "GB64 NWBK 3796 4596 5861 68"), ("card", "3796 4596 5861 68")]
+    assert kinds("ssn 123-45-6789 0003") == [("card", "123-45-6789 0003"), ("ssn", "123-45-6789")]
+    assert kinds("call +1 555-123-4567") == [("phone", "+1 555-123-4567")]
+
+
 def test_secrets(docs, no_docs):
     assign = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = {"assign": (assign, lambda m: len(m[2]) >= 6), "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24)}
