@@ -2,12 +2,14 @@
 
 Texts are compressed in rounds.  Each round names pairs of neighbouring symbols
 by a hash of what they stand for, and merges those whose left symbol falls into
-one half of all names and whose right symbol into the other.  Runs of one symbol
-never merge and are named once.  Names depend on content alone, so all tasks give
-equal passages the same symbols inside, without exchanging names.  After the last
-round, every passage of the wanted length holds a symbol border with enough of
-the passage on both sides.  Border names that two documents share reveal
-candidates; the names of whole windows, sent only for these, verify them.
+one half of all names and whose right symbol into the other.  Equal symbols never
+merge, so runs of one symbol stay as they are: a name for a whole run would leave
+passages inside it without a border.  Names depend on content alone, so all tasks
+give equal passages the same symbols inside, without exchanging names.  After the
+last round, every passage of the wanted length holds a symbol border with enough of
+the passage on both sides.  A border is named by the words next to it.  Border names
+that two documents share reveal candidates; the names of whole windows, sent only
+for these, verify them.
 """
 
 from __future__ import annotations
