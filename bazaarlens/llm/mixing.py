@@ -76,6 +76,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target, taken.
 
@@ -83,8 +84,12 @@ def mix_sources(
     mix takes from the document, repeats counted, at most ``most_repeats`` times
     its size.  Sources take the weights in turn by name, null last.  The result
     depends only on rows and seed.  An empty table gives no rows.
+    ``row_col`` names a column that orders rows with equal ids and sizes; the
+    result then has it too, as ``row``.
     """
+    row = ["row"] if row_col else []
     rows = cut(docs.select(
+        *[F.col(row_col).alias(name) for name in row],
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ))
@@ -98,7 +103,7 @@ def mix_sources(
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     same_source = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
     dealt = rows.alias("r").join(quotas.alias("q"), same_source("r", "q")).select(
-        "r.doc_id", "r.source", "r.size", "q.source_size", "q.target", "q.blocks", order.alias("order"),
+        "r.doc_id", "r.source", "r.size", "q.source_size", "q.target", "q.blocks", *row, order.alias("order"),
         F.pmod(F.xxhash64(order), F.ceil(F.col("documents") / shard_documents)).alias("shard"),
     )
 
@@ -106,7 +111,7 @@ def mix_sources(
     regions = share_blocks(totals.groupBy("source", "blocks", "region").agg(F.sum("words").alias("words")), ["source"], "region")
     in_regions = totals.alias("t").join(regions.alias("g"), same_source("t", "g") & (F.col("t.region") == F.col("g.region")))
     shards = share_blocks(in_regions.select("t.source", "t.region", "t.shard", "t.words", "g.blocks"), ["source", "region"], "shard")
-    placed = dealt.withColumn("end", F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)))
+    placed = dealt.withColumn("end", F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size", *row).rowsBetween(Window.unboundedPreceding, 0)))
     joined = placed.alias("p").join(
         shards.select("source", "shard", F.col("words").alias("shard_size"), F.col("blocks").alias("quota")).alias("s"),
         same_source("p", "s") & (F.col("p.shard") == F.col("s.shard")),
@@ -120,4 +125,4 @@ def mix_sources(
     laid = laid.withColumn("first", F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.col("n")))
     laid = laid.withColumn("low", edge(F.col("first"))).withColumn("high", edge(F.col("first") + F.col("rest")))
     taken = F.col("passes") * F.col("size") + within(F.col("low"), F.least("high", "shard_size")) + within(F.lit(0), F.col("high") - F.col("shard_size"))
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *row)
