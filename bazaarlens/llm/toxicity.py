@@ -41,23 +41,42 @@ def beginnings(text: str | None, known: dict | None = None) -> Counter:
     return Counter(f for w in words for f in {w[:n] for n in LENGTHS} if f in known)
 
 
-def fit_thresholds(features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Entries:
+    """The entries other than zero of a matrix."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def by_row(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+
+    def by_column(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * weights[self.rows], self.shape[1])
+
+
+def fit_thresholds(features: np.ndarray | Entries, grades: np.ndarray, penalty: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by gradient steps on the cumulative-link likelihood."""
+    if isinstance(features, np.ndarray):
+        rows, columns = np.nonzero(features)
+        features = Entries(rows, columns, features[rows, columns], features.shape)
     top = int(grades.max()) if len(grades) else 0
     share = np.array([(grades <= k).mean() for k in range(top)])
     weights, cuts = np.zeros(features.shape[1]), np.log(share / (1 - share))
     speeds = [np.zeros_like(weights), np.zeros_like(cuts)]
-    # Rare features take longer steps; as many as stand together in a text share one.
-    crowd = (features > 0).sum(1).max(initial=1)
-    reach = np.maximum((features**2).mean(0), 1e-4) * min(crowd, 20)
+    # Rare features take longer steps; those that stand together in a text share one, which keeps the steps stable.
+    sizes = Entries(features.rows, features.columns, np.abs(features.values), features.shape)
+    reach = np.maximum(sizes.by_column(sizes.by_row(np.ones(features.shape[1]))) / len(grades) / 8, 1e-4)
     bounds = lambda c: np.concatenate([[-np.inf], c, [np.inf]])
     for _ in range(steps):
-        score = features @ weights
+        score = features.by_row(weights)
         upper, lower = (1 / (1 + np.exp(np.clip(score - bounds(cuts)[grades + k], -40, 40))) for k in (1, 0))
         upper, lower = np.where(grades == top, 1, upper), np.where(grades == 0, 0, lower)
         inside = np.maximum(upper - lower, 1e-12)
         up, down = upper * (1 - upper) / inside, lower * (1 - lower) / inside
-        slope = features.T @ (down - up) / len(grades) - penalty * weights
+        slope = features.by_column(down - up) / len(grades) - penalty * weights
         shift = np.array([up[grades == k].sum() - down[grades == k + 1].sum() for k in range(top)]) / len(grades)
         for speed, gradient, value in zip(speeds, (slope / reach, shift), (weights, cuts)):
             speed *= 0.9
@@ -67,13 +86,13 @@ def fit_thresholds(features: np.ndarray, grades: np.ndarray, penalty: float = 1e
     return weights, cuts
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_features: int = 400, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SeverityModel:
     """Fit on at most ``most_labelled`` labelled documents, chosen by a hash of their ids.
 
-    Labels above 0 are toxic.  Features are the word beginnings that set toxic
-    documents apart most clearly.  Where labels only say toxic or not, a toxic
-    text's grade follows how often such beginnings occur in it: up to 2, 5, or
-    more times.  Without toxic examples the model has no features and finds
+    Labels above 0 are toxic.  Features are all word beginnings that clearly set
+    toxic documents apart.  Where labels only say toxic or not, a toxic
+    text's grade follows how often beginnings that stand mostly in toxic texts
+    occur in it: up to 2, 5, or more times.  Without toxic examples the model has no features and finds
     nothing toxic.
     """
     ids = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
@@ -95,7 +114,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
     # Log odds with half a document added, in units of their standard error.
     clean, odds = F.col("all") - F.col("toxic"), lambda n, of: F.log((n + 0.5) / (of - n + 0.5))
     lead = (odds(F.col("toxic"), toxic) - odds(clean, every - toxic)) / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (clean + 0.5))
-    chosen = counted.withColumn("lead", lead).where("lead > 3").orderBy(F.desc("lead"), "feature").limit(most_features).collect()
+    chosen = counted.withColumn("lead", lead).where("lead > 3").orderBy("feature").collect()
     known = {r["feature"]: i for i, r in enumerate(chosen)}
 
     def count_known(batch) -> list:
@@ -105,12 +124,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
         return [batch.column("label"), pa.array([[known[f] for f in x] for x in found], pa.list_(pa.int32())), pa.array([[*x.values()] for x in found], pa.list_(pa.int32()))]
 
     rows = map_batches(texts, count_known, "label int, features array<int>, counts array<int>").collect()
-    matrix = np.zeros((len(rows), len(known)))
-    for i, row in enumerate(rows):
-        matrix[i, row["features"]] = np.log1p(row["counts"])
+    owners = np.repeat(np.arange(len(rows)), [len(r["features"]) for r in rows])
+    columns, counts = (np.fromiter((x for r in rows for x in r[name]), np.int64, len(owners)) for name in ("features", "counts"))
+    matrix = Entries(owners, columns, np.log1p(counts), (len(rows), len(known)))
     grades = np.array([r["label"] for r in rows])
     if grades.max() == 1:
-        hits = np.array([sum(r["counts"]) for r in rows])
+        telling = np.array([2 * r["toxic"] > r["all"] for r in chosen], float)
+        hits = np.bincount(owners, counts * telling[columns], len(rows))
         grades = np.where(grades > 0, 1 + (hits > 2 * len(LENGTHS)) + (hits > 5 * len(LENGTHS)), 0)
     weights, cuts = fit_thresholds(matrix, np.unique(grades, return_inverse=True)[1])
     return SeverityModel({f: float(weights[i]) for f, i in known.items()}, tuple(map(float, cuts)))

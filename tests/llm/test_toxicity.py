@@ -37,6 +37,18 @@ def test_held_out_documents(spark):
     assert list(model.thresholds) == sorted(model.thresholds)
 
 
+def test_rarer_insults_are_kept_beside_many_common_ones(spark):
+    """Made-up insults: 150 common ones with three beginnings each, and a rarer one."""
+    dice = random.Random(6)
+    word = lambda letters: "".join(dice.choice(letters) for _ in range(9))
+    plain, common = [word("aeioulnrst") for _ in range(300)], [word("bdfgkmpvwz") for _ in range(150)]
+    texts = [" ".join(dice.choices(plain, k=30) + (dice.sample(common, 40) if i % 2 else [])) for i in range(400)]
+    texts = [x + " quaxelhub" * (i % 10 == 1) for i, x in enumerate(texts)]
+    docs = odd_documents(spark, [(i, x, "en", "web") for i, x in enumerate(texts)])
+    model = toxicity.fit_severity(docs, spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"))
+    assert "quaxelhu" in model.weights and len(model.weights) > 400
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     nothing = toxicity.fit_severity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
