@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from bazaarlens.session import shared_dir
@@ -23,6 +25,41 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def lower_words_of(text: str | None) -> list[bytes]:
+    """The same with A-Z lower-cased and every other character as it is."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+
+
+class WordHashes(dict):
+    """XXH64 of words, never 0; each word is hashed once while the table has room."""
+
+    def __init__(self, seed: int = 0, room: int = 1_000_000) -> None:
+        self.seed, self.room = seed, room
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.room:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word, self.seed) or 1
+        return value
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Batches of sorted rows, cut anew so that rows with equal ``keys`` lie in one batch."""
+    held = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        ends = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
+        if held and ends.all() and (held[-1][keys].iloc[-1] == batch[keys].iloc[-1]).all():
+            held.append(batch)
+            continue
+        if held or not ends.all():
+            yield pd.concat([*held, batch[~ends]], ignore_index=True)
+        held = [batch[ends]]  # it may go on in the next batch
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def cut(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared checkpoint folder and go on from that copy."""
     shared_dir(frame.sparkSession)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import bpe, exact_dedup, mixing, pii, quality, secrets, simhash, substrings, toxicity, urls
+from bazaarlens.llm import bpe, exact_dedup, minhash, mixing, phrases, pii, quality, search, secrets, simhash, substrings, toxicity, urls
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,18 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of secrets in each document."""
     found = secrets.find_secrets(_documents(spark, folder))
     return found.select("doc_id", *span_digest(F.col("spans"), ("assign", "access", "hex")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share at least 80 % of their word pairs, directly or over others, and the one of each group that stays."""
+    return minhash.similar_documents(_documents(spark, folder), shingle=2, percent=80)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, by the terms they share."""
+    return search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), top=20)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most telling phrases of two or three words."""
+    return phrases.mine_phrases(_documents(spark, folder), least=10, contained=50, top=2000)
