@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bazaarlens.session import shared_dir
 
@@ -78,3 +80,26 @@ def map_batches(frame: DataFrame, per_batch: Callable[[pa.RecordBatch], list], s
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=names)
 
     return frame.mapInArrow(run, schema)
+
+
+class CompactFilter:
+    """A bitmap that tells tasks which rows a later join cannot need, so that they are not shuffled.
+
+    Each key sets one of at most 2^``largest`` bits.  All keys pass, and some
+    others do; the join that follows decides.  With more keys than bits the
+    filter lets most rows through, but never takes more room.
+    """
+
+    def __init__(self, keys: DataFrame, column: str, largest: int = 27) -> None:
+        self.bits = min(largest, max(6, (16 * keys.count()).bit_length()))
+        place = F.shiftrightunsigned(F.xxhash64(column), 64 - self.bits)
+        one = F.lit(1).cast("long")
+        words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", one, F.pmod(place, F.lit(64)).cast("int"))).alias("bits")).toPandas()
+        bitmap = np.zeros(max(1, 1 << self.bits >> 6), np.int64)
+        bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+        self.bitmap = keys.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    def passes(self, keys: list[bytes]) -> np.ndarray:
+        """Which keys may be among those of the filter."""
+        places = np.array([xxhash.xxh64_intdigest(k, 42) for k in keys], np.uint64) >> np.uint64(64 - self.bits)
+        return (self.bitmap.value[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)

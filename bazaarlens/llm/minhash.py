@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.common import WordHashes, cut, lower_words_of, map_batches, whole_groups
+from bazaarlens.llm.common import CompactFilter, WordHashes, cut, lower_words_of, map_batches, whole_groups
 from bazaarlens.llm.components import connected_components
 
 # Values that a sketch retains.
@@ -208,11 +208,15 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_c
 
     groups = connected_components(met.mapInPandas(estimate, "a long, b long"))
 
+    wanted = cut(nodes.select("name", "node", "size").join(groups.withColumnRenamed("root", "group"), "node"))
+    grouped = CompactFilter(wanted, "name")
+
     def full_sets(batch) -> list:
-        sets = sets_of(batch)
-        return [[xxhash.xxh3_128_digest(s.tobytes()) for s in sets], [s.tobytes() for s in sets]]
+        sets = [s.tobytes() for s in sets_of(batch)]
+        names = [xxhash.xxh3_128_digest(s) for s in sets]
+        some = np.flatnonzero(grouped.passes(names))
+        return [pa.array([names[k] for k in some], pa.binary()), pa.array([sets[k] for k in some], pa.binary())]
 
-    wanted = nodes.select("name", "node", "size").join(groups.withColumnRenamed("root", "group"), "node")
     sets = map_batches(texts.select("text"), full_sets, "name binary, shingles binary").join(wanted, "name")
     candidates = cut(sets.groupBy("group", "node", "size").agg(F.first("shingles").alias("shingles")))
 
