@@ -371,9 +371,12 @@ def eav_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     return quality.eav_duplicate_keys(read_shop_parquet(spark, source))
 
 
-def unparsable_meta_values(spark: SparkSession, source: str) -> DataFrame:
-    """Number-valued attributes whose text is not a clean number."""
-    return quality.unparsable_meta_values(read_shop_parquet(spark, source))
+def unparsable_meta_values(spark: SparkSession, source: str, review_dir: str | None = None) -> DataFrame:
+    """Number-valued attributes whose text is not a clean number, kept aside for review in a folder of their own."""
+    rows = quality.unparsable_meta_values(read_shop_parquet(spark, source))
+    target = f"{review_dir.rstrip('/')}/unparsable-{exp.run_version()}" if review_dir else fresh_dir(spark, "unparsable")
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def orphan_order_items(spark: SparkSession, source: str) -> DataFrame:

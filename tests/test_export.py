@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
 from small_shops import T, make_shop
 
 from bazaarlens import jobs
@@ -62,11 +63,33 @@ def test_empty_report_writes_no_file(spark, small_dir, tmp_path):
     assert glob.glob(str(tmp_path / "*.csv")) == []
 
 
+def test_a_report_that_became_empty_is_no_longer_current(spark, tmp_path):
+    post = (1, 9, T("2023-05-01 10:00:00"), "shop_order", "wc-completed", 0)
+    attributes = [(1, "_payment_method_title", "Card"), (1, "_order_total", "5")]
+    dates = {"method": "by_order", "start": "2023-01-01", "end": "2023-12-31"}
+    export.export_report_csv(make_shop(spark, [post], postmeta=attributes), str(tmp_path), **dates)
+    name = "Export by_order 2023-01-01 to 2023-12-31.csv"
+    assert export.current_exports(spark, str(tmp_path)).collect() == [(name, 1)]
+    reopened = (*post[:4], "wc-processing", 0)
+    assert export.export_report_csv(make_shop(spark, [reopened], postmeta=attributes), str(tmp_path), **dates).count() == 0
+    assert export.current_exports(spark, str(tmp_path)).count() == 0
+    assert export.current_exports(spark, str(tmp_path / "unused")).count() == 0
+
+
+def test_large_reports_keep_their_order_over_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 7).orderBy(F.desc("id"))
+    assert export.write_csv_file(rows, ["Number"], str(tmp_path / "out.csv"), str(tmp_path / "staging")) == 20_000
+    assert [r[0] for r in read_csv(tmp_path / "out.csv")] == ["Number", *map(str, range(19_999, -1, -1))]
+
+
 def test_vendor_statements_one_file_per_vendor(spark, small_shop, tmp_path):
     period = Period.of("2023-01-01", "2023-12-31")
     result = {r.vendor_id: r.data_rows for r in export.vendor_statements_export(small_shop, period, str(tmp_path)).collect()}
     expected = dict(report_by_product(small_shop, period).groupBy("vendor_id").count().collect())
     assert result == expected
+    current = export.current_statements(spark, period, str(tmp_path)).collect()
+    assert {r.vendor_id: r.data_rows for r in current} == expected
+    assert all(glob.glob(f"{r.folder}/*.txt") for r in current)
     labels = [label for _, label in PRODUCT_LABELS]
     display = {r.product_id: r for r in display_by_product(report_by_product(small_shop, period)).collect()}
     for vendor_id, count in expected.items():

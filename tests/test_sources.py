@@ -8,6 +8,7 @@ import pytest
 from compare import rows_of_spark
 from small_shops import T, make_shop
 
+from bazaarlens import jobs
 from bazaarlens.functions.dates import Period
 from bazaarlens.operators import dims, quality
 from bazaarlens.session import work_folder
@@ -95,3 +96,9 @@ def test_refresh_brings_the_copy_up_to_date_and_lists_changes(spark, tmp_path):
     for table in TABLES:
         assert rows_of_spark(copy.table(table)) == rows_of_spark(now.table(table))
     assert refresh_shop_tables(now, lake).count() == 0
+
+
+def test_unclean_numbers_are_kept_aside(spark, odd_dir, tmp_path):
+    found = jobs.unparsable_meta_values(spark, odd_dir, str(tmp_path))
+    kept = spark.read.parquet(*map(str, tmp_path.glob("unparsable-*")))
+    assert found.count() == kept.count() > 0
