@@ -23,10 +23,11 @@ from bazaarlens.operators.eav import expand_counts
 from bazaarlens.plans import display as disp
 from bazaarlens.plans import export as exp
 from bazaarlens.plans import line_facts as facts
-from bazaarlens.plans import reports, settlements
+from bazaarlens.plans import claims, customers, patterns, payments, reports, settlements
 from bazaarlens.session import fresh_dir, path_exists
 from bazaarlens.sources.shop import read_shop_parquet
 from bazaarlens.sources.snapshot import refresh_shop_tables, snapshot_shop_tables
+from bazaarlens.streaming.refund_alerts import refund_alerts_stream as run_refund_alerts
 from bazaarlens.streaming.vendor_stream import vendor_sales_stream as run_vendor_stream
 
 STANDARD_START = "2023-01-01"
@@ -257,6 +258,52 @@ def vendor_settlements_monthly(spark: SparkSession, source: str, first_month=FIR
     return settlements.vendor_settlements_monthly(read_shop_parquet(spark, source), first_month, last_month)
 
 
+def vendor_payment_runs(spark: SparkSession, source: str, out_dir: str | None = None, first_month=FIRST_MONTH, last_month=LAST_MONTH) -> DataFrame:
+    """What each vendor is paid every month and where to, with debts carried forward; writes the payment lists."""
+    out_dir = out_dir or fresh_dir(spark, "payment-runs")
+    return payments.vendor_payment_runs(read_shop_parquet(spark, source), out_dir, first_month, last_month)
+
+
+def missing_commission_claims(spark: SparkSession, source: str) -> DataFrame:
+    """Vendor lines stored without a usable commission, with the amount owed at the rate in force."""
+    return claims.missing_commission_claims(read_shop_parquet(spark, source))
+
+
+def refund_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Money paid back against refunded lines, per refunded order."""
+    return claims.refund_reconciliation(read_shop_parquet(spark, source))
+
+
+def sales_subtotals(spark: SparkSession, source: str, first_month=FIRST_MONTH, last_month=LAST_MONTH) -> DataFrame:
+    """Sales by month, vendor and payment method with every subtotal."""
+    return patterns.sales_subtotals(read_shop_parquet(spark, source), first_month, last_month)
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Sets of products that customers often buy in one order."""
+    return patterns.products_bought_together(read_shop_parquet(spark, source))
+
+
+def vendor_sales_breaks(spark: SparkSession, source: str, start="2021-01-01", end="2025-12-31") -> DataFrame:
+    """Days on which a vendor's level of daily orders changed lastingly."""
+    return patterns.vendor_sales_breaks(read_shop_parquet(spark, source), start, end)
+
+
+def customer_retention_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers of each first-order month come back in later months."""
+    return customers.customer_retention_monthly(read_shop_parquet(spark, source))
+
+
+def vendor_customer_kpis(spark: SparkSession, source: str, summary_dir: str | None = None) -> DataFrame:
+    """Customers and typical order values per vendor for months, quarters, years and all time."""
+    return customers.vendor_customer_kpis(read_shop_parquet(spark, source), summary_dir or fresh_dir(spark, "vendor-months"))
+
+
+def customer_spelling_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Billing e-mails that probably belong to one customer."""
+    return customers.customer_spelling_matches(read_shop_parquet(spark, source))
+
+
 def report_by_product_monthly(
     spark: SparkSession, source: str, first_month=FIRST_MONTH, last_month=LAST_MONTH
 ) -> DataFrame:
@@ -462,8 +509,17 @@ def report_by_vendor_monthly_from_line_facts(
 def vendor_sales_stream(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
     """The all-time vendor report kept current while item attribute rows stream in."""
     state_dir = state_dir or fresh_dir(spark, "vendor-stream")
-    shop = read_shop_parquet(spark, source)
-    table = f"{source.rstrip('/')}/order_itemmeta.parquet"
-    if path_exists(spark, table, folder=True):
-        return run_vendor_stream(shop, table, state_dir)
-    return run_vendor_stream(shop, source, state_dir, file_pattern="order_itemmeta.parquet")
+    folder, pattern = _incoming(spark, source, "order_itemmeta")
+    return run_vendor_stream(read_shop_parquet(spark, source), folder, state_dir, file_pattern=pattern)
+
+
+def refund_alerts_stream(spark: SparkSession, source: str, state_dir: str | None = None, hours: float = 48) -> DataFrame:
+    """Refunds made unusually soon after their order, found while posts stream in."""
+    folder, pattern = _incoming(spark, source, "posts")
+    return run_refund_alerts(spark, folder, state_dir or fresh_dir(spark, "refund-alerts"), hours, file_pattern=pattern)
+
+
+def _incoming(spark: SparkSession, source: str, table: str) -> tuple[str, str | None]:
+    """Where a stream finds a table's files: the folder, and their name if other tables lie there too."""
+    folder = f"{source.rstrip('/')}/{table}.parquet"
+    return (folder, None) if path_exists(spark, folder, folder=True) else (source, f"{table}.parquet")

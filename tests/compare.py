@@ -20,6 +20,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value, places: int):
+    if isinstance(value, list):
+        return tuple(_norm(v, places) for v in value)
     if value is None:
         return None
     if isinstance(value, bool):
