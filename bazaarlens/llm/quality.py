@@ -2,30 +2,28 @@
 
 A document's histograms of character classes and of common words are compared
 with those of its language over the whole corpus by Jensen-Shannon distance.
-Histograms of few characters or words say little, so each comparison has a
-minimum length under which it does not count against a document.
+Which words are common is learned from the corpus too, for every language that has
+enough documents.  Histograms of few characters or words say little, so each
+comparison has a minimum length under which it does not count against a document.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.common import cut, map_batches, words_of
 
 SYMBOLS = "#*$%&|<>"
-# Frequent function words of the languages that references are built for.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im", "nicht"),
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "be", "by", "on"),
-    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no", "una"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par"),
-}
-LISTED = sorted({w for words in COMMON_WORDS.values() for w in words})
+# Words that stand for a language, and their least share of its words in some part of the corpus.
+COMMON_WORDS = 16
+COMMON_SHARE = 0.005
 WORD_NOISE = 1.5
 CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other")
 
@@ -41,7 +39,6 @@ def _class_table() -> np.ndarray:
 
 
 _TABLE = _class_table()
-_COMMON = {w: i for i, w in enumerate(LISTED)}
 _BLANK = re.compile(r"[\x20\x09-\x0D]*")
 
 
@@ -50,10 +47,40 @@ def character_histogram(text: str) -> np.ndarray:
     return np.bincount(_TABLE[np.minimum(codes, len(_TABLE) - 1)], minlength=len(CLASSES))
 
 
-def common_word_histogram(words: list[str]) -> np.ndarray:
-    """Counts of the listed words and, last, of all others."""
-    found = np.bincount([i for i in map(_COMMON.get, words) if i is not None], minlength=len(LISTED)).tolist()
-    return np.array([*found, len(words) - sum(found)])
+def plain_words(text: str | None) -> list[str]:
+    """Lower-case words without punctuation at their ends or inside."""
+    return re.sub(r"[.,;:!?]", " ", (text or "").lower()).split()
+
+
+def common_word_histogram(words: list[str], common: dict[str, int]) -> list[int]:
+    """Counts of the common words and, last, of all others."""
+    found = np.bincount([i for i in map(common.get, words) if i is not None], minlength=COMMON_WORDS).tolist()
+    return [*found, len(words) - sum(found)]
+
+
+def common_words(texts: DataFrame, least_documents: int) -> dict[str, dict[str, int]]:
+    """The numbered common words of each language with ``least_documents`` or more.
+
+    Every part of the corpus counts all its words and reports those that make up
+    ``COMMON_SHARE`` of a language there, so only few words leave a task.
+    """
+
+    def count(batch) -> list:
+        words = defaultdict(Counter)
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            words[lang].update(plain_words(text))
+        found = [(lang, w, n) for lang, counts in words.items() for w, n in counts.items() if n >= COMMON_SHARE * counts.total()]
+        return [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+
+    known = texts.where("lang is not null")
+    large = known.groupBy("lang").count().where(F.col("count") >= least_documents)
+    counted = map_batches(known.select("lang", "text"), count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    ranked = counted.join(large, "lang", "left_semi").withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    found: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in ranked.collect():
+        found[row["lang"]][row["word"]] = row["place"] - 1
+    return dict(found)
 
 
 def repeated_window_words(words: list[bytes]) -> int:
@@ -71,7 +98,7 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def text_measures(text: str | None) -> list:
+def text_measures(text: str | None, common: dict[str, int]) -> list:
     text = text or ""
     words = words_of(text)
     lines = [x for x in text.split("\n") if not _BLANK.fullmatch(x)]
@@ -79,7 +106,7 @@ def text_measures(text: str | None) -> list:
     return [
         len(words), sum(len(w.decode("utf-8", "surrogatepass")) for w in words) if not text.isascii() else sum(map(len, words)),
         sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_window_words(words),
-        histogram.tolist(), common_word_histogram(re.sub(r"[.,;:!?]", " ", text.lower()).split()).tolist(),
+        histogram.tolist(), common_word_histogram(plain_words(text), common),
     ]
 
 
@@ -91,49 +118,81 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((part(p) + part(np.broadcast_to(q, p.shape))) / 2, 0, 1))
 
 
+def divergence(batch: pa.RecordBatch, references: dict[str, dict[str, np.ndarray]]) -> np.ndarray:
+    """Two rows: each document's distance from its language in characters and in common words; NaN without a reference."""
+    langs = np.array([x if x in references else "" for x in batch.column("lang").to_pylist()])
+    distances = np.full((len(HISTOGRAMS), len(langs)), np.nan)
+    for k, column in enumerate(HISTOGRAMS):
+        counts = np.array(batch.column(column).to_pylist(), float)
+        for lang in {*langs.tolist()} & {*references}:
+            distances[k, langs == lang] = jensen_shannon(counts[langs == lang], references[lang][column])
+    return distances
+
+
+# Columns of counts and how many each holds.
+HISTOGRAMS = {"characters": len(CLASSES), "common": COMMON_WORDS + 1}
+
+
+def learn_references(measured: DataFrame, langs: list[str]) -> dict[str, dict[str, np.ndarray]]:
+    """The histograms of each language, summed over the half of its documents that are most like all of them.
+
+    So junk and texts under a wrong language don't shift what counts as usual.
+    """
+    known = measured.where(F.col("lang").isin(*langs)).select("lang", *HISTOGRAMS)
+
+    def summed(rows: DataFrame) -> dict[str, dict[str, np.ndarray]]:
+        sums = [F.array(*(F.sum(F.col(c)[i]) for i in range(n))).alias(c) for c, n in HISTOGRAMS.items()]
+        return {r["lang"]: {c: np.array(r[c]) for c in HISTOGRAMS} for r in rows.groupBy("lang").agg(*sums).collect()}
+
+    first = summed(known)
+    schema = "lang string, characters array<long>, common array<long>, distance double"
+    placed = map_batches(known, lambda batch: [*(batch.column(c) for c in ("lang", *HISTOGRAMS)), divergence(batch, first).sum(axis=0)], schema)
+    middle = placed.groupBy("lang").agg(F.percentile_approx("distance", 0.5).alias("middle"))
+    return summed(placed.join(middle, "lang").where("distance <= middle"))
+
+
 def score_quality(
     docs: DataFrame,
     most_character_distance: float = 0.22,
     most_word_distance: float = 0.15,
     least_characters: int = 200,
     least_words: int = 100,
+    least_documents: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
     """One row per document: doc_id, counts, base_failed, character_distance, word_distance, kept.
 
-    References are the summed histograms of all documents of each language in
-    COMMON_WORDS.  A document of another or no language is held against its
-    nearest reference.  Null texts count as empty and fail the word minimum.
+    References are learned from all documents of a language.  Those in a language of
+    fewer than ``least_documents``, or of none, are judged by the plain counts alone
+    and have no distances.  Each row is judged by itself, also when rows repeat.  Null
+    texts count as empty and fail the word minimum; an empty table gives no rows; other
+    columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+    common = common_words(texts, least_documents)
+
     def measure(batch) -> list:
-        return [batch.column("doc_id"), batch.column("lang"), *map(list, zip(*map(text_measures, batch.column("text").to_pylist())))]
+        langs = batch.column("lang")
+        held = [common.get(lang, {}) for lang in langs.to_pylist()]
+        return [batch.column("doc_id"), langs, *map(list, zip(*map(text_measures, batch.column("text").to_pylist(), held)))]
 
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, lang string, {', '.join(f'{c} long' for c in counts)}, characters array<long>, common array<long>"
     measured = cut(map_batches(texts, measure, schema))
-    # One row for each language listed above, whatever the corpus holds.
-    sums = [F.array(*(F.sum(F.col(c)[i]) for i in range(n))).alias(c) for c, n in (("characters", len(CLASSES)), ("common", len(LISTED) + 1))]
-    references = {r["lang"]: (np.array(r["characters"]), np.array(r["common"])) for r in measured.where(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).collect()}
+    references = learn_references(measured, [*common])
 
     def judge(batch) -> list:
-        langs = np.array([x if x in references else "" for x in batch.column("lang").to_pylist()])
-        distances = []
-        for k, column in enumerate(("characters", "common")):
-            hists = np.array(batch.column(column).to_pylist(), float)
-            each = {lang: jensen_shannon(hists, reference[k]) for lang, reference in references.items()}
-            each[""] = np.min([*each.values(), np.ones(len(hists))], axis=0)
-            distances.append(np.select([langs == lang for lang in each], [*each.values()]))
+        distances = divergence(batch, references)
         columns = {c: batch.column(c).to_numpy() for c in counts}
         failed = (columns["n_words"] < 50) | (100 * columns["n_repeat_words"] > 50 * columns["n_words"])
         size = np.array([sum(x) for x in batch.column("characters").to_pylist()])
         # Few words stray from any reference by chance, in proportion to 1 / sqrt(n).
         chance = WORD_NOISE / np.sqrt(np.maximum(columns["n_words"], 1))
         strange = (distances[0] > most_character_distance) & (size >= least_characters) | (distances[1] - chance > most_word_distance) & (columns["n_words"] >= least_words)
-        return [batch.column("doc_id"), *columns.values(), failed, *distances, ~failed & ~strange]
+        return [batch.column("doc_id"), *columns.values(), failed, *(pa.array(d, from_pandas=True) for d in distances), ~failed & ~strange]
 
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in counts)}, base_failed boolean, character_distance double, word_distance double, kept boolean"
     return map_batches(measured, judge, schema)
