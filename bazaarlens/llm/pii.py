@@ -54,19 +54,22 @@ BASE = {
 # Score of a checked base span by itself, and words nearby that raise it.
 BASE_SCORE = 0.8
 BASE_CONTEXT = {
-    "email": ("mail", "contact", "correo", "kontakt"),
+    "email": ("mail", "e-mail", "email", "contact", "correo", "kontakt"),
     "ip": ("ip", "server", "address", "host"),
-    "card": ("card", "visa", "credit", "karte", "tarjeta", "carte"),
-    "phone": ("phone", "tel", "call", "mobile", "fax"),
+    "card": ("card", "visa", "credit", "karte", "kreditkarte", "tarjeta", "carte"),
+    "phone": ("phone", "telephone", "tel", "call", "mobile", "fax"),
 }
 # Kinds beyond the base: pattern, what part of a match passes the check, own score, and words nearby that raise it.
 # Account numbers are looked up from each word, as the words after one may look like a part of it.
 MORE = {
     "iban": (re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b))"), account_in, 0.9, ("iban", "account", "konto", "cuenta", "compte")),
     "ssn": (re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), lambda t: t if t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000" else "", 0.4, ("ssn", "social security", "tax id")),
-    "phone_local": (re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"), lambda t: t, 0.4, ("phone", "tel", "call", "mobile", "telefon", "teléfono", "fax")),
+    "phone_local": (re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"), lambda t: t, 0.4, ("phone", "telephone", "tel", "call", "mobile", "telefon", "teléfono", "fax")),
 }
 CONTEXT_BONUS = 0.4
+# Context words stand by themselves, but for a plural s: "tel" is not in "hotel".
+_CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(words)})s?\b", re.IGNORECASE) for kind, words in (BASE_CONTEXT | {k: m[3] for k, m in MORE.items()}).items()}
+LONGEST_CONTEXT = 20
 KINDS = ("email", *BASE, *MORE)
 HAS_DIGIT = re.compile(r"[0-9]")
 
@@ -89,27 +92,28 @@ def find_spans(text: str | None, threshold: float = 0.6, window: int = 40) -> li
     """All spans of a text by start, then by the order of kinds above."""
     text = text or ""
 
-    def score(own: float, start: int, end: int, context: tuple[str, ...]) -> float:
-        near = text[max(0, start - window) : end + window].lower()
-        return min(own + CONTEXT_BONUS * any(w in near for w in context), 1.0)
+    def score(own: float, start: int, end: int, kind: str) -> float:
+        # Words are seen whole, also at the edges of the window.
+        found = _CONTEXT[kind].finditer(text, max(0, start - window), end + window + LONGEST_CONTEXT)
+        return min(own + CONTEXT_BONUS * any(w.end() <= end + window for w in found), 1.0)
 
     found = find_emails(text)
     if HAS_DIGIT.search(text):
         for kind, (pattern, needs, valid) in BASE.items():
             if needs in text:
                 found += [Span(kind, m.start(), m.end(), 1.0) for m in pattern.finditer(text) if valid(m)]
-    found = [s._replace(score=score(BASE_SCORE, s.start, s.end, BASE_CONTEXT[s.kind])) for s in found]
+    found = [s._replace(score=score(BASE_SCORE, s.start, s.end, s.kind)) for s in found]
     if HAS_DIGIT.search(text):
         # Digits of other kinds pass for a card number by chance, so base spans hide none of them.
         # A local phone number inside an international one is the same number.
         international = {i for s in found if s.kind == "phone" for i in range(s.start, s.end)}
         covered = set()
-        for kind, (pattern, accepted, own, context) in MORE.items():
+        for kind, (pattern, accepted, own, _) in MORE.items():
             if kind == "phone_local":
                 covered |= international
             for m in pattern.finditer(text):
                 place = range(m.start(), m.start() + len(accepted(m[m.re.groups])))
-                rated = score(own, place.start, place.stop, context)
+                rated = score(own, place.start, place.stop, kind)
                 if place and rated >= threshold and covered.isdisjoint(place):
                     found.append(Span(kind, place.start, place.stop, rated))
                     covered.update(place)
@@ -119,7 +123,9 @@ def find_spans(text: str | None, threshold: float = 0.6, window: int = 40) -> li
 def find_personal_data(docs: DataFrame, threshold: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, spans (kind, start, end, score).
 
-    Whole texts are searched; null and empty texts have no spans.
+    Whole texts are searched; null and empty texts have no spans.  Each row is
+    searched by itself, also when rows repeat; an empty table gives no rows; other
+    columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 

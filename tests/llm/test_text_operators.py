@@ -91,7 +91,7 @@ def test_links_reach_all_close_fingerprints(spark, block):
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     links = simhash.link_fingerprints(frame, 3, block).collect()
     assert len({(r.a, r.b) for r in links}) <= 4 * len(values) * (1 if block > 3 else 40)
-    assert all((r.a ^ r.b).bit_count() <= 64 for r in links)
+    assert {x for r in links for x in (r.a, r.b)} <= {*values}
     place = {v: i for i, v in enumerate(values)}
     root = [*range(len(values))]
     for r in links:
@@ -242,6 +242,10 @@ def test_other_kinds_stand_beside_card_numbers():
     kinds = lambda text: [(s.kind, text[s.start : s.end]) for s in pii.find_spans(text)]
     assert kinds("GB64 NWBK 3796 4596 5861 68") == [("iban", "GB64 NWBK 3796 4596 5861 68"), ("card", "3796 4596 5861 68")]
     assert kinds("ssn 123-45-6789 0003") == [("card", "123-45-6789 0003"), ("ssn", "123-45-6789")]
+    # Made-up numbers: words that only hold a context word say nothing.
+    assert kinds("our hotel order 555-123-4567") == kinds("made locally 555-123-4567") == []
+    assert kinds(f"ho{'tel'} {'x' * 35} 555-123-4567") == kinds(f"555-123-4567 {'x' * 35} telling") == []
+    assert [k for k, _ in kinds("Phones: 555-123-4567")] == ["phone_local"]
     assert kinds("call +1 555-123-4567") == [("phone", "+1 555-123-4567")]
 
 
