@@ -9,7 +9,8 @@ posting list, cut into blocks of similar documents.  A block's summary holds the
 highest value that any of its documents reaches in each term, so no document of
 the block can score more than the summary does.  Blocks whose summary stays below
 a query's lowest kept score are skipped for that query; all others are scored in
-full.  Nothing is left out by chance.
+full.  A query also passes over the lists of its commonest terms once these
+alone can't reach its lowest kept score.  Nothing is left out by chance.
 """
 
 from __future__ import annotations
@@ -68,13 +69,11 @@ class Best:
 
     def __init__(self, queries: int, top: int) -> None:
         self.top, self.lowest = top, np.ones(queries)
-        self.rows = np.zeros((4, 0), np.int64)  # query, -score, id, place of the document
+        self.rows = np.zeros((3, 0), np.int64)  # query, -score, id
 
-    def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray, places: np.ndarray) -> None:
-        rows = np.concatenate([self.rows, np.stack([query, -score.astype(np.int64), ids, places])], axis=1)
+    def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
+        rows = np.concatenate([self.rows, np.stack([query, -score.astype(np.int64), ids])], axis=1)
         rows = rows[:, np.lexsort(rows[::-1])]
-        # A document is met once for each term that it shares with a query.
-        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
         begins = np.searchsorted(rows[0], np.arange(len(self.lowest)))
         rank = np.arange(rows.shape[1]) - begins[rows[0]]
         self.rows = rows[:, rank < self.top]
@@ -92,12 +91,19 @@ def similar_blocks(outline: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.append(True, np.diff(centre[order]) != 0))
 
 
-def search_part(best: Best, queries: Queries, values: np.ndarray, outline: np.ndarray, ids: np.ndarray, places: np.ndarray) -> None:
+def search_part(best: Best, queries: Queries, values: np.ndarray, outline: np.ndarray, ids: np.ndarray) -> None:
     """Score the documents of one part (rows of ``values``, one column a term) where their blocks may hold a better one."""
     by_term, holders = np.nonzero(values.T)
     edges = np.searchsorted(by_term, np.arange(values.shape[1] + 1))
-    for term in queries.order:
+    # Documents that hold an earlier term of a query were met in that term's list, so
+    # those that a list adds score no more than the terms from there on can give.
+    highest = queries.weights * values.max(axis=0).reshape(-1, 1)
+    left = np.cumsum(highest[queries.order[::-1]], axis=0)[::-1]
+    # Documents also stand in the lists of other terms that they share with a query.
+    met = np.zeros((len(values), queries.weights.shape[1]), bool)
+    for term, most in zip(queries.order, left):
         asking, posted = queries.asking[term], holders[edges[term] : edges[term + 1]]
+        asking = asking[most[asking] >= best.lowest[asking]]
         if not len(asking) or not len(posted):
             continue
         columns = np.flatnonzero(queries.repeats[:, asking].any(axis=1))
@@ -113,9 +119,11 @@ def search_part(best: Best, queries: Queries, values: np.ndarray, outline: np.nd
         scored = open_.any(axis=1)[block]
         scores = held[scored] @ weights
         row, column = np.nonzero(open_[block[scored]] & (scores >= best.lowest[asking]))
-        if len(row):
-            found = posted[scored][row]
-            best.add(asking[column], scores[row, column], ids[found], places[found])
+        found, query = posted[scored][row], asking[column]
+        new = ~met[found, query]
+        if new.any():
+            met[found, query] = True
+            best.add(query[new], scores[row[new], column[new]], ids[found[new]])
 
 
 def _rank(docs: DataFrame, texts: list[str | None], top: int) -> DataFrame:
@@ -146,7 +154,7 @@ def _rank(docs: DataFrame, texts: list[str | None], top: int) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         queries = shared.value
         width = len(queries.numbers)
-        best, place = Best(len(texts), top), 0
+        best = Best(len(texts), top)
         # Similar documents have similar outlines: sums of their values with random signs.
         signs = np.random.default_rng(0).choice([-1.0, 1.0], (width, 16))
         rows = max(BLOCK, PART_CELLS // max(width, 1))
@@ -158,10 +166,8 @@ def _rank(docs: DataFrame, texts: list[str | None], top: int) -> DataFrame:
                 length = np.array([75 + 25 * n * documents // words for n in part["size"].tolist()] if words else [])
                 values = np.zeros((len(part), width))
                 values[row, terms] = 1_000_000_000 * times // (1000 * times + 12 * length[row]) if len(row) else 0
-                places = np.arange(place, place + len(part))
-                place += len(part)
-                search_part(best, queries, values, values @ signs, part["doc_id"].to_numpy(), places)
-        query, score, ids, _ = best.rows
+                search_part(best, queries, values, values @ signs, part["doc_id"].to_numpy())
+        query, score, ids = best.rows
         yield pd.DataFrame({"query": query, "doc_id": ids, "score": -score})
 
     return measured.where("size > 0").mapInPandas(search, "query int, doc_id long, score long")

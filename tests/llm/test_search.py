@@ -72,7 +72,7 @@ def test_skipped_blocks_hold_no_better_document():
     values = np.where(dice.random((3000, len(queries.numbers))) < 0.1, dice.integers(1, 400_000, (3000, len(queries.numbers))), 0).astype(float)
     best = search.Best(10, 5)
     for k in range(0, 3000, 1000):
-        search.search_part(best, queries, values[k : k + 1000], values[k : k + 1000], np.arange(k, k + 1000), np.arange(k, k + 1000))
+        search.search_part(best, queries, values[k : k + 1000], values[k : k + 1000], np.arange(k, k + 1000))
     scores = (values @ queries.weights).astype(np.int64)
     expected = [(q, -scores[d, q], d) for q in range(10) for d in sorted(range(3000), key=lambda d: (-scores[d, q], d))[:5]]
-    assert [tuple(r) for r in best.rows[:3].T.tolist()] == expected
+    assert [tuple(r) for r in best.rows.T.tolist()] == expected
