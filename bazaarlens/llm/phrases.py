@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from bazaarlens.llm.common import WordHashes, cut
 
 # Words that a task adds up at a time, and bytes of text whose edges one group holds.
-TASK_WORDS = 1_000_000
-GROUP_BYTES = 8 << 20
+TASK_WORDS = 400_000
+GROUP_BYTES = 4 << 20
 
 # A byte that UTF-8 never uses marks the ends of pieces; A-Z are lower-cased.
 END = b"\xff"
@@ -139,7 +139,7 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 if lang not in hashes:
-                    hashes[lang] = WordHashes(xxhash.xxh64_intdigest(lang))
+                    hashes[lang] = WordHashes(xxhash.xxh64_intdigest(lang), 100_000)
                 held[lang] += pieces_of([text])
                 if sum(map(len, held.values())) >= TASK_WORDS:
                     yield flush()
