@@ -69,7 +69,8 @@ def common_words(texts: DataFrame, least_documents: int) -> dict[str, dict[str,
         words = defaultdict(Counter)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             words[lang].update(plain_words(text))
-        found = [(lang, w, n) for lang, counts in words.items() for w, n in counts.items() if n >= COMMON_SHARE * counts.total()]
+        least = {lang: COMMON_SHARE * counts.total() for lang, counts in words.items()}
+        found = [(lang, w, n) for lang, counts in words.items() for w, n in counts.items() if n >= least[lang]]
         return [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
 
     known = texts.where("lang is not null")
