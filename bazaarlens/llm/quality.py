@@ -149,7 +149,8 @@ def learn_references(measured: DataFrame, langs: list[str]) -> dict[str, dict[st
     schema = "lang string, characters array<long>, common array<long>, distance double"
     placed = map_batches(known, lambda batch: [*(batch.column(c) for c in ("lang", *HISTOGRAMS)), divergence(batch, first).sum(axis=0)], schema)
     middle = placed.groupBy("lang").agg(F.percentile_approx("distance", 0.5).alias("middle"))
-    return summed(placed.join(middle, "lang").where("distance <= middle"))
+    # One row for each language, as in the references themselves.
+    return summed(placed.join(F.broadcast(middle), "lang").where("distance <= middle"))
 
 
 def score_quality(
