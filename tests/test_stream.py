@@ -57,6 +57,18 @@ def test_stream_one_batch_equals_many(spark, small_shop, tmp_path):
     assert rows_of_spark(one) == rows_of_spark(many)
 
 
+def test_report_is_published_after_each_batch(spark, small_shop, tmp_path):
+    incoming, state = str(tmp_path / "incoming"), tmp_path / "state"
+    for path in split_meta(spark, small_shop, str(tmp_path / "prepared"), 2):
+        move_in(spark, path, incoming)
+    result = vendor_sales_stream(small_shop, incoming, str(state), max_files_per_trigger=1)
+    versions = [rows_of_spark(spark.read.parquet(str(v))) for v in sorted((state / "result").glob("version=*"))]
+    assert len(versions) == 3 and versions[0] != versions[1] == versions[2] == rows_of_spark(result)
+    # Each version is the report over the rows that had arrived by then.
+    first = spark.read.parquet(str(state / "landed" / "batch_id=0"))
+    assert versions[0] == rows_of_spark(report_by_vendor(small_shop.with_tables(order_itemmeta=first), Period()))
+
+
 def test_stream_without_line_rows_publishes_an_empty_report(spark, small_shop, tmp_path):
     incoming = str(tmp_path / "incoming")
     shipping_only = small_shop.order_itemmeta.where(F.col("meta_key") == "method_id")
