@@ -1,11 +1,12 @@
 """Exact duplicates through counting quotient filters.
 
 Each text's 64-bit fingerprint is split into a quotient (its high bits) and a
-remainder.  Every task folds its fingerprints into a filter: per quotient, the
-sorted remainders with their counts.  Filters merge without loss by merging the
-sorted remainders of equal quotients.  Fingerprints counted more than once send
-their documents' bytes to verification; all others are unique without their
-texts ever being shuffled or compared.
+remainder.  Every partition folds its fingerprints into one filter: per quotient,
+the sorted remainders with their counts.  Filters merge without loss by merging
+the sorted remainders of equal quotients.  Fingerprints counted more than once send
+their documents' bytes to verification.  A bitmap of these fingerprints, of bounded
+size, keeps the texts of nearly all other documents out of the shuffle; beyond some
+hundred million repeated texts it lets more of them through, and results stay the same.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.common import cut, map_batches
+from bazaarlens.llm.common import CompactFilter, cut, map_batches
 
 # Fingerprints that one quotient of the merged filter holds on average.
 RUN_LENGTH = 200_000
@@ -35,24 +37,26 @@ def _fingerprint(data: bytes) -> int:
 
 
 def build_filter(fingerprints: DataFrame, quotient_bits: int) -> DataFrame:
-    """One counting filter per batch: (quotient, sorted remainders, their counts)."""
+    """One counting filter per partition: (quotient, sorted remainders, their counts)."""
+    remainder_bits = np.uint64(64 - quotient_bits)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values, counts = np.unique(batch["fingerprint"].to_numpy().astype(np.int64).view(np.uint64), return_counts=True)
-            quotients = (values >> np.uint64(64 - quotient_bits)).astype(np.int64)
-            found, begins = np.unique(quotients, return_index=True)
-            ends = [*begins[1:], len(values)]
-            yield pd.DataFrame({
-                "quotient": found,
-                "remainders": [values[a:b].tobytes() for a, b in zip(begins, ends)],
-                "counts": [counts[a:b].astype(np.int64).tobytes() for a, b in zip(begins, ends)],
-            })
+        held = [batch["fingerprint"].to_numpy(np.int64).view(np.uint64) for batch in batches]
+        if not held:
+            return
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        found, begins = np.unique(values >> remainder_bits, return_index=True)
+        remainders = values & np.uint64((1 << int(remainder_bits)) - 1)
+        yield pd.DataFrame({
+            "quotient": found.astype(np.int64),
+            "remainders": [x.tobytes() for x in np.split(remainders, begins[1:])],
+            "counts": [x.astype(np.int64).tobytes() for x in np.split(counts, begins[1:])],
+        })
 
     return fingerprints.mapInPandas(fold, "quotient long, remainders binary, counts binary")
 
 
-def merge_filters(filters: DataFrame) -> DataFrame:
+def merge_filters(filters: DataFrame, quotient_bits: int) -> DataFrame:
     """Merge filters by quotient; returns the fingerprints counted more than once."""
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
@@ -61,7 +65,8 @@ def merge_filters(filters: DataFrame) -> DataFrame:
         order = np.argsort(remainders, kind="stable")
         values, begins = np.unique(remainders[order], return_index=True)
         totals = np.add.reduceat(counts[order], begins)
-        return pd.DataFrame({"fingerprint": values[totals > 1].view(np.int64), "copies": totals[totals > 1]})
+        quotient = np.uint64(runs["quotient"].iloc[0]) << np.uint64(64 - quotient_bits)
+        return pd.DataFrame({"fingerprint": (values[totals > 1] | quotient).view(np.int64), "copies": totals[totals > 1]})
 
     return filters.groupBy("quotient").applyInPandas(merge, "fingerprint long, copies long")
 
@@ -83,11 +88,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kind = texts.schema["doc_id"].dataType.simpleString()
     digests = cut(map_batches(texts, digest, f"doc_id {kind}, fingerprint long, text_sha256 string").withColumn("row", F.monotonically_increasing_id()))
     quotient_bits = max(4, int(np.ceil(np.log2(digests.count() / RUN_LENGTH + 1))))
-    repeated = merge_filters(build_filter(digests.select("fingerprint"), quotient_bits))
+    repeated = cut(merge_filters(build_filter(digests.select("fingerprint"), quotient_bits), quotient_bits))
+    may_repeat = CompactFilter(repeated.select(F.col("fingerprint").cast("string")), "fingerprint")
 
     def bytes_of(batch) -> list:
         data = [_normalised(x) for x in batch.column("text").to_pylist()]
-        return [[_fingerprint(x) for x in data], [hashlib.sha256(x).hexdigest() for x in data], data]
+        prints = [_fingerprint(x) for x in data]
+        passed = np.flatnonzero(may_repeat.passes([str(x).encode() for x in prints]))
+        data = [data[i] for i in passed]
+        return [pa.array([prints[i] for i in passed], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in data], pa.string()), pa.array(data, pa.binary())]
 
     # Byte verification: grouping by the bytes themselves compares them; partial
     # aggregation leaves one copy of a text per task before the shuffle.

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.common import map_batches
+from bazaarlens.llm.common import cut, map_batches
 
 LETTERS = re.compile(r"\w+")
 LENGTHS = (4, 5, 8)
@@ -97,7 +97,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
     """
     ids = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
     sample = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))  # two numbers for each of a bounded number of rows
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(sample, "doc_id").select("label", "text")
+    # A bounded number of texts, kept so that each step below reads them and not all documents.
+    texts = cut(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(sample, "doc_id").select("label", "text"))
 
     def list_features(batch) -> list:
         import pyarrow as pa
