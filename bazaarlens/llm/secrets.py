@@ -2,14 +2,16 @@
 
 Everything here is built-in Spark functions.  Long unbroken strings are tested
 against the alphabet of their likely encoding: chi-squared uniformity, runs and
-serial correlation must all look random.  They must also change between letter
-cases and digits more often than plain text does; how often is enough is set
-for each length by false-discovery control over all strings of the corpus.
+serial correlation must all look random.  A last serial test asks the reverse,
+whether plain text could look like this: the chance that letters follow each
+other as in the words of the corpus bounds the p-value.  False-discovery control
+over all strings of the corpus sets how small it must be for each length.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +24,23 @@ KNOWN_FORMS = (("assign", ASSIGN), ("access", r"AKIA[A-Z0-9]{16,}"), ("hex", r"[
 STRINGS = r"[A-Za-z0-9+/_-]{20,}"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings by the characters that occur: a string is tested against the first that has them all.
-# Mixed-case letters need some length before a narrow alphabet tells them from joined words.
 ENCODINGS = (
     ("[0-9a-fA-F]+", DIGITS + LOWER[:6]),
+    ("[A-Z]+", UPPER),
+    ("[a-z]+", LOWER),
     ("[A-Z2-7]+", UPPER + "234567"),
     ("[a-z2-7]+", LOWER + "234567"),
     ("[A-Z0-9]+", UPPER + DIGITS),
     ("[a-z0-9]+", LOWER + DIGITS),
-    ("[A-Za-z]{64,}", UPPER + LOWER),
+    ("[A-Za-z]+", UPPER + LOWER),
     ("[1-9A-HJ-NP-Za-km-z]{64,}", "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"),
     ("[A-Za-z0-9]+", UPPER + LOWER + DIGITS),
     (".+", UPPER + LOWER + DIGITS + "+/"),
 )
-# Share of neighbouring characters in plain text that change between cases, digits and signs.
-PLAIN_CHANGES = 0.05
+# Names such as sk_live_ stand before a key; what follows the last sign is then also tested by itself.
+AFTER_NAME = "[A-Za-z0-9]{16,}$"
+# Share of letters in plain text that may follow each other in any way, as in abbreviations.
+ANY_LETTER = 0.05
 # Squared test values that random strings exceed once in a thousand (three degrees of freedom).
 LARGEST_DEVIATION = 16.27
 
@@ -66,17 +71,39 @@ def overlaps(span: Column, others: str) -> Column:
     return F.coalesce(F.get(others, begun - 1)["end"] > span["start"], F.lit(False))
 
 
-def changes(value: Column) -> Column:
-    """Places where a string changes between lower case, upper case, digits and signs."""
-    return F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1
+def letter_scores(texts: DataFrame) -> dict[str, float]:
+    """Log odds of each letter after another (or a space, at a word's start): random letters against the words of ``texts``.
 
-
-def plain_text_p(value: Column) -> Column:
-    """Bound on the chance that plain text changes as often as ``value`` (Chernoff)."""
-    steps = (F.length(value) - 1).cast("double")
-    share = F.least(changes(value) / steps, F.lit(0.999999))
-    log_chance = -steps * (share * F.log(share / PLAIN_CHANGES) + (1 - share) * F.log((1 - share) / (1 - PLAIN_CHANGES)))
-    return F.when(share > PLAIN_CHANGES, F.exp(log_chance)).otherwise(1.0)
+    Counts cover all words but the long strings that are to be judged.
+    """
+    words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z0-9+/_-]+")).alias("word")).where("length(word) between 1 and 19").groupBy("word").count()
+    spaced = F.concat(F.lit(" "), F.regexp_replace("word", "[^a-z]", " "))
+    pairs = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.substr(spaced, i, F.lit(2)))).alias("pair"), "count")
+    counts = {r["pair"]: r["n"] for r in pairs.groupBy("pair").agg(F.sum("count").alias("n")).collect()}  # 27 x 27 pairs at most
+    scores = {}
+    for first in " " + LOWER:
+        seen = [counts.get(first + c, 0) + 1 for c in LOWER]
+        shares = [(1 - ANY_LETTER) * n / sum(seen) + ANY_LETTER / len(LOWER) for n in seen]
+        scores |= {first + c: -log(share * len(LOWER)) for c, share in zip(LOWER, shares)}
+    return scores
+
+
+def plain_text_log_p(value: Column, scores: dict[str, float]) -> Column:
+    """Power of ten that bounds the chance of plain text to look as random as ``value``.
+
+    The bound is the likelihood ratio of plain to random letters.  Digits, signs
+    and capitals after small letters begin a new word and tell nothing themselves,
+    so words joined by them stay plain.
+    """
+    letters = LOWER + UPPER
+    follows = lambda a, b: " " if a == " " or (a in LOWER and b in UPPER) else a.lower()
+    table = [[0.0, *(scores[follows(a, b) + b.lower()] for b in letters)] for a in " " + letters]
+    places = F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)), lambda c: F.instr(F.lit(letters), c))
+    steps = F.zip_with(F.concat(F.array(F.lit(0)), places), places, lambda a, b: a * len(table) + b)
+    odds = F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.coalesce(F.get(F.lit([x for row in table for x in row]), step), F.lit(0.0)))
+    # Random hexadecimal digits have six letters to choose from.
+    few = F.when(F.regexp_like(value, F.lit("^[0-9a-fA-F]+$")), F.regexp_count(value, F.lit("[a-fA-F]")) * log(len(LOWER) / 6)).otherwise(0.0)
+    return F.greatest(F.least(F.ceil(-(odds + few) / log(10)), F.lit(0)), F.lit(-300)).cast("int")
 
 
 def deviation(value: Column, alphabet: str) -> Column:
@@ -99,12 +126,21 @@ def encoded_deviation(value: Column) -> Column:
     return F.coalesce(*[F.when(F.regexp_like(value, F.lit(f"^{pattern}$")), deviation(plain, alphabet)) for pattern, alphabet in ENCODINGS])
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a string, or what follows a name at its start, passes the randomness tests."""
+    key = F.regexp_extract(value, AFTER_NAME, 0)
+    return (encoded_deviation(value) <= LARGEST_DEVIATION) | ((F.length(key) > 0) & (F.length(key) < F.length(value)) & (encoded_deviation(key) <= LARGEST_DEVIATION))
+
+
 def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, spans (kind, start, end) by start, then kind.
 
     Kinds are assign, access and hex for known forms, random for strings found by
     the tests alone, outside known forms.  At most ``false_share`` of the latter
-    are expected to be plain text.  Null and empty texts have no spans.
+    are expected to be plain text.  What plain text looks like is learned from the
+    words of ``docs``, so a table of few words gives few random spans.  Null and
+    empty texts have no spans, an empty table gives no rows, repeated rows are
+    judged one by one, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     long_enough = lambda s: (s["kind"] != "assign") | (F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
@@ -117,11 +153,12 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
     size = lambda s: F.floor(F.log2(F.length(s["value"]).cast("double"))).cast("int")
     known = [kind for kind, _ in KNOWN_FORMS]
     is_known = lambda s: reduce(Column.__or__, [overlaps(s, kind) for kind in known])
-    rated = found.withColumn("strings", F.transform("strings", lambda s: F.struct(s["start"], s["end"], s["value"], size(s).alias("size"), F.ceil(F.log10(F.greatest(plain_text_p(s["value"]), F.lit(1e-300)))).cast("int").alias("log_p"))))
+    scores = letter_scores(texts)
+    rated = found.withColumn("strings", F.transform("strings", lambda s: F.struct(s["start"], s["end"], s["value"], size(s).alias("size"), plain_text_log_p(s["value"], scores).alias("log_p"))))
     tested = cut(rated.select(
         "doc_id", F.transform(F.concat(*known), lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("known"),
         F.transform("strings", lambda s: F.struct(s["size"], s["log_p"])).alias("all"),
-        F.transform(F.filter("strings", lambda s: (s["log_p"] < 0) & ~is_known(s) & (encoded_deviation(s["value"]) <= LARGEST_DEVIATION)), lambda s: F.struct(F.lit("random").alias("kind"), s["start"], s["end"], s["size"], s["log_p"])).alias("random"),
+        F.transform(F.filter("strings", lambda s: (s["log_p"] < 0) & ~is_known(s) & looks_random(s["value"])), lambda s: F.struct(F.lit("random").alias("kind"), s["start"], s["end"], s["size"], s["log_p"])).alias("random"),
     ))
     # Benjamini-Hochberg on powers of ten: the largest p whose count of strings keeps the false share.
     counts = tested.select(F.explode("all").alias("s")).groupBy("s.size", "s.log_p").count()

@@ -261,16 +261,29 @@ def test_secrets(docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
-def test_random_keys_of_every_alphabet(spark):
-    """Made-up keys: nearly all are found, whatever alphabet and length they have."""
+def test_random_keys_of_every_alphabet(spark, small_dir):
+    """Made-up keys among real texts: nearly all are found, and strings joined from words are not."""
     dice = random.Random(9)
     lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-    alphabets = {"lower": lower + digits, "upper": upper + digits, "base32": upper + "234567", "lower base32": lower + "234567", "letters": lower + upper, "base62": lower + upper + digits, "base64": lower + upper + digits + "+/"}
-    keys = [(f"{name} {size}", "".join(dice.choices(alphabet, k=size))) for name, alphabet in alphabets.items() for size in (64, 100, 300) for _ in range(60)]
-    keys += [(f"{name} 32", "".join(dice.choices(alphabets[name], k=32))) for name in ("lower", "upper", "base62", "base64") for _ in range(60)]
-    found = secrets.find_secrets(spark.createDataFrame(keys, "doc_id string, text string").repartition(4)).collect()
+    alphabets = {
+        "lower": lower + digits, "upper": upper + digits, "base32": upper + "234567", "lower base32": lower + "234567",
+        "letters": lower + upper, "base62": lower + upper + digits, "base64": lower + upper + digits + "+/", "upper hex": "ABCDEF" + digits,
+    }
+    keys = [(f"{name} {size}", "".join(dice.choices(alphabet, k=size))) for name, alphabet in alphabets.items() for size in (32, 64, 100, 300) for _ in range(60)]
+    keys += [("named 24", "sk_test_" + "".join(dice.choices(lower + digits, k=24))) for _ in range(60)]
+    texts = spark.read.parquet(f"{small_dir}/documents.parquet").select("text")
+    words = sorted({w for r in texts.collect() for w in re.findall("[a-z]{3,12}", r.text or "")})
+    number, word = lambda: str(dice.randrange(100)), lambda: dice.choice(words)
+    plain = [("plain", make()) for _ in range(500) for make in (
+        lambda: "".join(word() + number() for _ in range(6)),
+        lambda: "".join(word().capitalize() for _ in range(6)),
+        lambda: f"/2024/{dice.randrange(10, 13)}/{dice.randrange(10, 29)}/" + "-".join(word() for _ in range(5)),
+    )]
+    rows = spark.createDataFrame(keys + plain, "doc_id string, text string").repartition(4)
+    found = secrets.find_secrets(rows.unionByName(texts.selectExpr("'text' as doc_id", "text"))).where("doc_id != 'text'").collect()
     share = Counter(r.doc_id for r in found if r.spans)
     assert {name: n for name in dict(keys) if (n := share[name]) < 54} == {}
+    assert share["plain"] <= 0.01 * share.total()
 
 
 def test_many_secrets_in_one_text(spark):
