@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 from collections import Counter
 
 import duckdb
@@ -58,3 +59,11 @@ def assert_same_rows(df, con, sql: str, places: int = 6) -> None:
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}; "
             f"missing from spark {missing}; unexpected in spark {extra}"
         )
+
+
+def shuffled_rows(frame) -> int:
+    """Run a DataFrame and count the rows that its shuffles carried."""
+    frame.collect()
+    plan = frame.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    final = plan.split("== Initial Plan ==")[0]
+    return sum(int(float(n)) for n in re.findall(r"ShuffleQueryStage[^\n]*rowCount=([0-9.E+]+)", final))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import rows_of_spark
+from compare import rows_of_spark, shuffled_rows
+from pyspark.sql import functions as F
 from small_shops import T, make_shop
 
 from bazaarlens import jobs
@@ -13,7 +14,7 @@ from bazaarlens.functions.dates import Period
 from bazaarlens.operators import dims, quality
 from bazaarlens.session import work_folder
 from bazaarlens.sources.shop import SCHEMAS, TABLES, jdbc_table_options, read_shop_parquet, with_declared_types
-from bazaarlens.sources.snapshot import refresh_shop_tables, snapshot_shop_tables
+from bazaarlens.sources.snapshot import changed_entities, refresh_shop_tables, snapshot_shop_tables
 
 
 def test_jdbc_options_split_by_id_ranges():
@@ -102,3 +103,11 @@ def test_unclean_numbers_are_kept_aside(spark, odd_dir, tmp_path):
     found = jobs.unparsable_meta_values(spark, odd_dir, str(tmp_path))
     kept = spark.read.parquet(*map(str, tmp_path.glob("unparsable-*")))
     assert found.count() == kept.count() > 0
+
+
+def test_only_rows_near_a_change_are_shuffled(spark):
+    before = spark.range(-1000, 1000).select(F.col("id").alias("post_id"), F.lit("a").alias("meta_key"), F.col("id").cast("string").alias("meta_value"))
+    now = before.withColumn("meta_value", F.when(F.col("post_id").isin(-7, 500), "new").otherwise(F.col("meta_value")))
+    changes = changed_entities(now, before)
+    assert {tuple(r) for r in changes.collect()} == {(-7, 1, 1), (500, 1, 1)}
+    assert 0 < shuffled_rows(changes) < 100
