@@ -6,7 +6,9 @@ writes every check's rows for review and returns one count per check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,16 @@ from bazaarlens.operators.lines import (
     completed_orders,
     sale_lines_distinct,
 )
+from bazaarlens.session import stored
 from bazaarlens.sources.shop import COMPLETED, ORDER, PRODUCT, REFUND, Shop
 
 NUMBER_KEYS = (QTY, LINE_TOTAL, COMMISSION)
 ORDER_TOTAL = "_order_total"
 PAYMENT_TITLE = "_payment_method_title"
 
+# Up to so many ids (some 100 MB in memory) are sent to every task rather than joined by a shuffle.
+BROADCAST_IDS = 4_000_000
+
 
 def meta_number_parse(shop: Shop) -> DataFrame:
     """Number-valued item attributes with the number the reports read from their text."""
@@ -44,10 +50,28 @@ def money_text_format(shop: Shop) -> DataFrame:
     return totals.select("post_id", "meta_value", amount.alias("amount"), money_text(amount).alias("text"))
 
 
+def may_repeat_keys(meta: DataFrame, entity: str) -> DataFrame:
+    """Ids of the entities that may store a key more than once (column ``suspect``; 0 also stands for NULL).
+
+    An entity is cleared if it has no more rows than different keys.  The most frequent
+    keys have a bit each, so one number per entity tells which it holds; all rarer keys
+    share a bit, which can only add suspects.
+    """
+    counted = meta.where(F.col("meta_key").isNotNull()).groupBy("meta_key").count()
+    frequent = [r.meta_key for r in counted.orderBy(F.desc("count"), "meta_key").limit(63).collect()]
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, frequent)).cast("array<string>"), F.col("meta_key")), F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    held = meta.groupBy(entity).agg(F.count(F.lit(1)).alias("rows"), F.bit_or(bit).alias("keys"))
+    suspects = stored(held.where(F.col("rows") > F.bit_count("keys")).select(F.coalesce(entity, F.lit(0)).alias("suspect")), "may-repeat")
+    return F.broadcast(suspects) if suspects.count() <= BROADCAST_IDS else suspects
+
+
 def eav_duplicate_keys(shop: Shop) -> DataFrame:
     """(table, entity, key) stored more than once, with row and distinct-value counts."""
 
     def dupes(df: DataFrame, table: str, entity: str) -> DataFrame:
+        suspects = may_repeat_keys(df, entity)
+        df = df.join(suspects, F.coalesce(entity, F.lit(0)) == F.col("suspect"), "left_semi")
         # Count each stored value first (copies collapse map-side), then per key.
         per_value = df.groupBy(entity, "meta_key", "meta_value").agg(F.count(F.lit(1)).alias("copies"))
         return (
@@ -58,11 +82,10 @@ def eav_duplicate_keys(shop: Shop) -> DataFrame:
                     "distinct_values")
         )
 
-    return (
-        dupes(shop.order_itemmeta, "order_itemmeta", "order_item_id")
-        .unionByName(dupes(shop.postmeta, "postmeta", "post_id"))
-        .unionByName(dupes(shop.usermeta, "usermeta", "user_id"))
-    )
+    tables = [("order_itemmeta", "order_item_id"), ("postmeta", "post_id"), ("usermeta", "user_id")]
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:  # the searches for suspects run side by side
+        found = list(pool.map(lambda t: dupes(shop.table(t[0]), *t), tables))
+    return reduce(DataFrame.unionByName, found)
 
 
 def unparsable_meta_values(shop: Shop) -> DataFrame:
@@ -151,20 +174,21 @@ def late_refunds(shop: Shop) -> DataFrame:
     )
 
 
-def quality_checks(shop: Shop, period: Period) -> dict[str, tuple[DataFrame, str | None]]:
-    """Every check's offending rows, and the column summed for its count (None: rows)."""
+def quality_checks(shop: Shop, period: Period) -> dict[str, tuple[Callable[[], DataFrame], str | None]]:
+    """For every check a function giving its offending rows, and the column summed for its count (None: rows)."""
     return {
-        "eav_duplicate_keys": (eav_duplicate_keys(shop), None),
-        "unparsable_meta_values": (unparsable_meta_values(shop), None),
-        "orphan_order_items": (orphan_order_items(shop), None),
-        "report_excluded_sales": (report_excluded_sales(shop, period), "lines"),
-        "report_excluded_orders": (report_excluded_orders(shop, period), None),
-        "vendor_role_mismatch": (vendor_role_mismatch(shop), None),
-        "late_refunds": (late_refunds(shop), None),
+        "eav_duplicate_keys": (lambda: eav_duplicate_keys(shop), None),
+        "unparsable_meta_values": (lambda: unparsable_meta_values(shop), None),
+        "orphan_order_items": (lambda: orphan_order_items(shop), None),
+        "report_excluded_sales": (lambda: report_excluded_sales(shop, period), "lines"),
+        "report_excluded_orders": (lambda: report_excluded_orders(shop, period), None),
+        "vendor_role_mismatch": (lambda: vendor_role_mismatch(shop), None),
+        "late_refunds": (lambda: late_refunds(shop), None),
     }
 
 
-def _keep_for_review(rows: DataFrame, summed: str | None, path: str) -> int:
+def _keep_for_review(check: Callable[[], DataFrame], summed: str | None, path: str) -> int:
+    rows = check()
     rows.write.mode("overwrite").parquet(path)
     written = rows.sparkSession.read.parquet(path)
     value = written.agg(F.sum(summed)).first()[0] if summed else written.count()
@@ -184,8 +208,8 @@ def shop_data_quality_report(shop: Shop, period: Period, review_dir: str) -> Dat
     base = review_dir.rstrip("/")
     with ThreadPoolExecutor(max_workers=len(checks)) as pool:
         futures = {
-            name: pool.submit(_keep_for_review, rows, summed, f"{base}/{name}")
-            for name, (rows, summed) in checks.items()
+            name: pool.submit(_keep_for_review, check, summed, f"{base}/{name}")
+            for name, (check, summed) in checks.items()
         }
         counts = [(name, future.result()) for name, future in futures.items()]
     return spark.createDataFrame(counts, "check_name string, offending bigint")

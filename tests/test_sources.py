@@ -111,3 +111,21 @@ def test_only_rows_near_a_change_are_shuffled(spark):
     changes = changed_entities(now, before)
     assert {tuple(r) for r in changes.collect()} == {(-7, 1, 1), (500, 1, 1)}
     assert 0 < shuffled_rows(changes) < 100
+
+
+def test_repeated_keys_are_found_among_any_number_of_keys(spark):
+    """Seventy keys, so some are rare; ids and values may be missing."""
+    rows = [(i, f"key{k}", "v") for i in range(20) for k in range(i, 70)]
+    repeated = [(3, "key3", "v"), (4, "key69", "w"), (4, "key69", None), (None, "a", "1"), (None, "a", "1"), (None, "b", None), (0, "key0", "v")]
+    found = quality.eav_duplicate_keys(make_shop(spark, itemmeta=rows + repeated, usermeta=[(1, "a", None), (1, "a", None), (2, "a", "x")]))
+    assert {tuple(r) for r in found.collect()} == {
+        ("order_itemmeta", 3, "key3", 2, 1), ("order_itemmeta", 4, "key69", 3, 2), ("order_itemmeta", None, "a", 2, 1),
+        ("order_itemmeta", 0, "key0", 2, 1), ("usermeta", 1, "a", 2, 0),
+    }
+
+
+def test_attributes_of_entities_without_repeated_keys_are_not_shuffled(spark):
+    rows = [(i, key, str(i)) for i in range(300) for key in ("a", "b", "c")]
+    found = quality.eav_duplicate_keys(make_shop(spark, itemmeta=[*rows, (5, "a", "5")]))
+    assert found.count() == 1
+    assert 0 < shuffled_rows(found) < 20
