@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators.lines import LINE_KEYS
 from bazaarlens.plans.export import run_version
-from bazaarlens.plans.line_facts import months_of_items, period_lines_from_facts, refresh_line_facts
+from bazaarlens.plans.line_facts import line_inputs, months_of_items, period_lines_from_facts, refresh_line_facts
 from bazaarlens.plans.reports import report_by_vendor
 from bazaarlens.session import path_exists
 from bazaarlens.sources.shop import SCHEMAS, Shop
@@ -56,17 +56,23 @@ def vendor_sales_stream(
             return shop.with_tables(order_itemmeta=spark.createDataFrame([], schema))
         return shop.with_tables(order_itemmeta=spark.read.schema(schema + ", batch_id bigint").parquet(landed_dir).drop("batch_id"))
 
-    def publish(months: list | None) -> None:
-        lines, changed = refresh_line_facts(landed(), f"{state}/lines", months)
+    def publish(arrived: DataFrame | None) -> None:
+        # The items with their orders are joined once, to find, compare and rebuild the months.
+        inputs = line_inputs(shop).persist()
+        try:
+            months = None if arrived is None else months_of_items(shop, arrived)
+            lines, changed = refresh_line_facts(landed(), f"{state}/lines", months)
+        finally:
+            inputs.unpersist()
         # Names shown may change without any line, so the last publication of a run never waits for one.
-        if changed or months is None:
+        if changed or arrived is None:
             report = report_by_vendor(shop, lines=period_lines_from_facts(shop, lines))
             report.write.parquet(f"{state}/result/{VERSION}={run_version()}")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         folder = f"{landed_dir}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(folder)
-        publish(months_of_items(shop, spark.read.schema(SCHEMAS["order_itemmeta"]).parquet(folder)))
+        publish(spark.read.schema(SCHEMAS["order_itemmeta"]).parquet(folder))
 
     rows.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     publish(None)
