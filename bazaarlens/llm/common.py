@@ -85,13 +85,13 @@ def map_batches(frame: DataFrame, per_batch: Callable[[pa.RecordBatch], list], s
 class CompactFilter:
     """A bitmap that tells tasks which rows a later join cannot need, so that they are not shuffled.
 
-    Each key sets one of at most 2^``largest`` bits.  All keys pass, and some
-    others do; the join that follows decides.  With more keys than bits the
+    Each key sets one of at most 2^``largest`` bits.  All keys pass, and of the
+    others one in ``sparse`` at most; the join that follows decides.  With more keys than bits the
     filter lets most rows through, but never takes more room.
     """
 
-    def __init__(self, keys: DataFrame, column: str, largest: int = 27) -> None:
-        self.bits = min(largest, max(6, (16 * keys.count()).bit_length()))
+    def __init__(self, keys: DataFrame, column: str, largest: int = 27, sparse: int = 16) -> None:
+        self.bits = min(largest, max(6, (sparse * keys.count()).bit_length()))
         place = F.shiftrightunsigned(F.xxhash64(column), 64 - self.bits)
         one = F.lit(1).cast("long")
         words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", one, F.pmod(place, F.lit(64)).cast("int"))).alias("bits")).toPandas()

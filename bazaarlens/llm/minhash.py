@@ -6,8 +6,8 @@ so do, but for a probability of ``MISS``, enough of the smallest values of their
 union.  That gives three steps, each on what the one before left over:
 
 1. Inverted lists.  Each retained value lists its documents.  As similar
-   documents share many values, each needs to stand only in its rarest lists,
-   which leaves common shingles out.
+   documents share many values, each needs to stand only in the lists of its
+   first few, passing over values that are common in the whole table.
 2. Within a list, the union of two sketches estimates the similarity.
 3. Documents joined by estimates meet with all their shingles, which decide.
 
@@ -33,6 +33,8 @@ from bazaarlens.llm.components import connected_components
 RETAINED = 64
 # Largest probability that a link is missed because two sketches happen to disagree.
 MISS = 1e-9
+# A value that more sketches retain is common.
+COMMON = 250
 # Members of an inverted list, and shingles of a group of candidates, that a task holds at a time.
 LIST_BLOCK = 4096
 SHINGLE_BLOCK = 1_000_000
@@ -55,15 +57,58 @@ def shingle_set(words: list[bytes], shingle: int, hashes: WordHashes) -> np.ndar
 
 
 def least_shared(percent: int, retained: int = RETAINED) -> int:
-    """How many of the union's smallest values two similar sets share, but for a probability of ``MISS``."""
+    """How many of the union's ``retained`` smallest values two similar sets share.
+
+    They share fewer with a probability of ``MISS`` at most for all numbers up to ``RETAINED`` together.
+    """
     share, total, k = percent / 100, 0.0, 0
     while True:
         total += comb(retained, k) * share**k * (1 - share) ** (retained - k)
-        if total > MISS:
+        if total > MISS / RETAINED:
             return k
         k += 1
 
 
+def padded(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches as the rows of a table, filled up with ``NO_VALUE``."""
+    table = np.full((len(sketches), RETAINED), NO_VALUE)
+    for row, values in zip(table, sketches):
+        row[: len(values)] = values
+    return table
+
+
+def rounded(values: np.ndarray) -> np.ndarray:
+    """32-bit values in 16 bits: the 12 leading digits and their place, which keeps the order.
+
+    Values that become equal can only make two sketches look more similar.
+    """
+    places = np.maximum(np.frexp(values.astype(np.float64))[1] - 12, 0).astype(np.uint32)
+    return (places * np.uint32(2048) + (values >> places)).astype(np.uint16)
+
+
+def chosen_values(sketches: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which values of each sketch to list it under, so that similar sets meet in a list.
+
+    ``counts`` says how many sketches retain a value if it is common, else 0.
+    Of two similar sets either both fit into their sketches or both have at least
+    ``percent`` of ``RETAINED`` shingles; each case has a rule, and sets between
+    follow both.
+    """
+    place = np.arange(RETAINED)
+    held = np.minimum(sizes, RETAINED)[:, None]
+    real, common = place < held, counts > 0
+    rarity = np.argsort(np.argsort(np.where(real, counts, np.iinfo(np.int64).max), axis=1, kind="stable"), axis=1)
+    # Whole sets share ``percent`` of either, so one of these rarest values.
+    whole = (sizes <= RETAINED)[:, None] & (rarity <= held + (-percent * held // 100))
+    # Go on until the first values hold fewer common ones than similar sets share of them:
+    # then they share another, too.  Where that never happens, the rarest are left.
+    least = np.array([least_shared(percent, k + 1) for k in place])
+    enough = np.cumsum(common & real, axis=1) < least
+    first = ~common & (place <= enough.argmax(axis=1)[:, None])
+    large = (100 * sizes >= percent * RETAINED)[:, None] & np.where(enough.any(axis=1)[:, None], first, rarity <= held - least[-1])
+    return real & (whole | large)
+
+
 def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``root`` names each item's group by its smallest item; join the groups of ``a`` and ``b``."""
     while len(a):
@@ -82,7 +127,7 @@ def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def similar_sketches(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether each row of ``a`` and ``b`` may belong to similar sets, by the smallest values of their union.
 
-    Below ``RETAINED`` values the union is complete and the answer exact.
+    Below ``RETAINED`` values the union is complete and the answer exact, but for rounded values.
     """
     values = np.sort(np.concatenate([a, b], axis=1), axis=1)
     real = values != NO_VALUE
@@ -96,13 +141,10 @@ def similar_sketches(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 def links_by_estimate(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that join all members of inverted lists whose sketches may belong to similar sets."""
-    lists = rows["value"].to_numpy() * 1_000_003 + rows["meeting"].to_numpy()
+    lists = rows["value"].to_numpy(np.int64) * 1_000_003 + rows["meeting"].to_numpy()
     nodes, first, place = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
     sizes = rows["size"].to_numpy()[first]
-    sketches = np.full((len(nodes), RETAINED), NO_VALUE)
-    for k, marks in enumerate(rows["marks"].iloc[first]):
-        marks = np.frombuffer(marks, np.uint32)
-        sketches[k, : len(marks)] = marks
+    sketches = padded([np.frombuffer(marks, np.uint16) for marks in rows["marks"].iloc[first]])
     root, at, step, found = np.arange(len(nodes)), np.arange(len(rows)), 1, []
     while True:
         at = at[at + step < len(rows)]
@@ -146,27 +188,32 @@ def similar_sets(sets: list[np.ndarray], percent: int, together: int = 16) -> np
         open_[asked] = False
 
 
-def in_blocks(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
-    """Deal the ``node`` rows of heavy groups into blocks; every two blocks of a group have a ``meeting``.
-
-    Rows come sorted by group and meeting, so that a task reads them as a stream.
-    """
-    heavy = members.groupBy(group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks")).where("blocks > 1")
-    dealt = members.join(heavy, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the ``node`` rows of a group into its number of ``blocks``; every two blocks of a group have a ``meeting``."""
     own = F.pmod(F.hash("node"), "blocks")
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    return dealt.withColumn("meeting", F.explode(meetings)).drop("blocks").repartition(group, "meeting").sortWithinPartitions(group, "meeting")
+    return members.withColumn("meeting", F.explode(meetings)).drop("blocks")
+
 
+def inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
+    """(value, meeting, node): the sketches in lists of which similar ones have one in common; lists of one are left out."""
+    common = nodes.select(F.explode("sketch").alias("value")).groupBy("value").count().where(F.col("count") > COMMON).toPandas().sort_values("value")
+    # Ends with a value that no sketch holds, so that every search finds a place.
+    table = nodes.sparkSession.sparkContext.broadcast((np.append(common["value"].to_numpy(np.int64), 2**32), np.append(common["count"].to_numpy(np.int64), 0)))
 
-def inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """(value, node): each sketch in as many of its rarest lists as similar ones must have one of in common."""
-    values = sketches.select("node", F.size("sketch").alias("retained"), F.explode("sketch").alias("value"))
-    shared = values.join(values.groupBy("value").count().where("count > 1"), "value")
-    rarest = shared.groupBy("node", "retained").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("lists"))
-    # A small set's partner has a small union, all of which the sketches hold.
-    needed = F.when(F.col("retained") * 100 < percent * RETAINED, F.ceil(F.col("retained") * percent / 100)).otherwise(least_shared(percent))
-    kept = (F.size("lists") - needed + 1).cast("int")
-    return rarest.where(kept > 0).select(F.explode(F.slice("lists", F.lit(1), kept)["value"]).alias("value"), "node")
+    def choose(batch) -> list:
+        sketches = padded([np.array(x, np.int32).view(np.uint32) for x in batch.column("sketch").to_pylist()])
+        values, numbers = table.value
+        signed = sketches.view(np.int32).astype(np.int64)
+        at = np.searchsorted(values, signed)
+        counts = np.where(values[at] == signed, numbers[at], 0)
+        row, place = np.nonzero(chosen_values(sketches, batch.column("size").to_numpy(), counts, percent))
+        return [signed[row, place].astype(np.int32), batch.column("node").to_numpy()[row], (-(-counts[row, place] // LIST_BLOCK)).astype(np.int32)]
+
+    listed = cut(map_batches(nodes.select("node", "size", "sketch"), choose, "value int, node long, blocks int"))
+    rare = listed.where("blocks = 0")
+    several = rare.join(rare.groupBy("value").count().where("count > 1"), "value", "left_semi").withColumn("blocks", F.lit(1))
+    return in_blocks(several.union(listed.where("blocks > 0")))
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,6 +228,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_c
     other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    id_mark = lambda column: F.xxhash64(column).cast("string").cast("binary")
     hashes = WordHashes()
 
     def sets_of(batch) -> list[np.ndarray]:
@@ -189,18 +237,21 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_c
     def measure(batch) -> list:
         sets = sets_of(batch)
         names = pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
-        sketches = pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64()))
-        return [batch.column("doc_id"), [len(s) for s in sets], names, sketches, [(s[:RETAINED] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]]
+        sketches = pa.array([(s[:RETAINED] >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))
+        return [batch.column("doc_id"), [len(s) for s in sets], names, sketches]
+
+    def mark(batch) -> list:
+        return [batch.column("node"), batch.column("size"), [rounded(np.array(x, np.int32).view(np.uint32)).tobytes() for x in batch.column("sketch").to_pylist()]]
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    measured = cut(map_batches(texts, measure, f"doc_id {kind}, n_shingles long, name binary, sketch array<long>, marks binary"))
+    measured = cut(map_batches(texts, measure, f"doc_id {kind}, n_shingles long, name binary, sketch array<int>"))
 
     # Documents with equal sets are one node.
     nodes = cut(measured.where("n_shingles > 0").groupBy("name").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("marks").alias("marks")
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
     ).withColumn("node", F.monotonically_increasing_id()))
-    lists = in_blocks(cut(inverted_lists(nodes, percent)).withColumn("one", F.lit(1)), "value", "one", LIST_BLOCK)
-    met = lists.select("value", "meeting", "node").join(nodes.select("node", "size", "marks"), "node").repartition("value", "meeting").sortWithinPartitions("value", "meeting", "size")
+    marked = map_batches(nodes.select("node", "size", "sketch"), mark, "node long, size long, marks binary")
+    met = inverted_lists(nodes, percent).join(marked, "node").repartition("value", "meeting").sortWithinPartitions("value", "meeting", "size")
 
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["value", "meeting"]):
@@ -208,17 +259,19 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_c
 
     groups = connected_components(met.mapInPandas(estimate, "a long, b long"))
 
-    wanted = cut(nodes.select("name", "node", "size").join(groups.withColumnRenamed("root", "group"), "node"))
-    grouped = CompactFilter(wanted, "name")
+    # One document of each node brings the full set.
+    wanted = cut(nodes.join(groups.withColumnRenamed("root", "group"), "node").select("name", "node", "size", "group", F.concat("name", id_mark("first_id")).alias("bearer")))
+    bearers = CompactFilter(wanted, "bearer", sparse=64)
 
     def full_sets(batch) -> list:
         sets = [s.tobytes() for s in sets_of(batch)]
         names = [xxhash.xxh3_128_digest(s) for s in sets]
-        some = np.flatnonzero(grouped.passes(names))
+        some = np.flatnonzero(bearers.passes([name + mark for name, mark in zip(names, batch.column("mark").to_pylist())]))
         return [pa.array([names[k] for k in some], pa.binary()), pa.array([sets[k] for k in some], pa.binary())]
 
-    sets = map_batches(texts.select("text"), full_sets, "name binary, shingles binary").join(wanted, "name")
-    candidates = cut(sets.groupBy("group", "node", "size").agg(F.first("shingles").alias("shingles")))
+    sets = map_batches(texts.select("text", id_mark("doc_id").alias("mark")), full_sets, "name binary, shingles binary").groupBy("name").agg(F.first("shingles").alias("shingles"))
+    blocks = wanted.groupBy("group").agg(F.ceil(F.sum("size") / SHINGLE_BLOCK).cast("int").alias("blocks"))
+    candidates = in_blocks(wanted.select("name", "node", "group").join(blocks, "group")).join(sets, "name").repartition("group", "meeting").sortWithinPartitions("group", "meeting")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["group", "meeting"]):
@@ -228,7 +281,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_c
                 linked = root != np.arange(len(root))
                 yield pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
-    links = in_blocks(candidates, "group", "size", SHINGLE_BLOCK).select("group", "meeting", "node", "shingles").mapInPandas(verify, "a long, b long")
+    links = candidates.select("group", "meeting", "node", "shingles").mapInPandas(verify, "a long, b long")
     rooted = nodes.select("node", "name", "copies", "first_id").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("members")).where("members > 1")
     # A table of its own, so that Spark can split the rows of a large group in the last join.

@@ -64,6 +64,43 @@ def test_heavy_groups_are_split_without_losing_links(spark, monkeypatch):
     assert Counter(map(tuple, found.collect())) == plain_result(rows, 2, 80)
 
 
+def test_common_values_lose_no_links(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "COMMON", 6)
+    monkeypatch.setattr(minhash, "LIST_BLOCK", 4)
+    rows = edited_copies(6)
+    found = minhash.similar_documents(odd_documents(spark, rows), 2, 80)
+    assert Counter(map(tuple, found.collect())) == plain_result(rows, 2, 80)
+
+
+def test_documents_stand_in_few_lists_however_many_values_they_share(spark):
+    dice = np.random.default_rng(7)
+    nodes = [(k, 400, np.sort(dice.choice(1000, minhash.RETAINED, replace=False)).tolist()) for k in range(200)]
+    lists = minhash.inverted_lists(spark.createDataFrame(nodes, "node long, size long, sketch array<int>"), 80)
+    assert 200 * 10 < lists.count() <= 200 * 16
+
+
+@pytest.mark.parametrize("share", [0, 0.1, 0.4, 0.7, 1])
+def test_similar_sets_meet_in_a_list(share):
+    dice = np.random.default_rng(8)
+    for size in (3, 6, 20, 45, 58, 64, 66, 72, 80, 200, 1000):
+        for _ in range(40):
+            union = np.sort(dice.choice(2**32 - 2, size, replace=False).astype(np.uint32))
+            counts = np.where(dice.random(size) < share, dice.integers(300, 9000, size), 0)
+            apart, side = dice.permutation(size) < size // 5, dice.random(size) < dice.random()
+            met = []
+            for held in (~apart | side, ~apart | ~side):
+                sketch, seen = minhash.padded([union[held][: minhash.RETAINED]]), np.zeros((1, minhash.RETAINED), np.int64)
+                seen[0, : min(held.sum(), minhash.RETAINED)] = counts[held][: minhash.RETAINED]
+                met.append(sketch[minhash.chosen_values(sketch, np.array([held.sum()]), seen, 80)])
+            assert np.intersect1d(*met).size
+
+
+def test_rounded_values_keep_their_order():
+    values = np.unique(np.append(np.arange(10_000), np.random.default_rng(9).integers(0, 2**32, 10_000))).astype(np.uint32)
+    assert (np.diff(minhash.rounded(values).astype(int)) >= 0).all()
+    assert minhash.rounded(values[-1:]) > 40_000
+
+
 def test_similar_sets_share_enough_of_their_smallest_values():
     dice = np.random.default_rng(4)
     for size in (20, 100, 1000):
